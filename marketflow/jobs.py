@@ -118,3 +118,92 @@ def category_sales_approx(spark: SparkSession, root: str) -> DataFrame:
 def pipeline_counters(spark: SparkSession, root: str) -> DataFrame:
     p = OrderPipeline(spark, root)
     return batch_metrics(p.decoded, p.enriched, p.invalid, batch_id=0)
+
+
+# Stored-table checks ------------------------------------------------------
+
+def _stored_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    from .tables import LOAD_ORDER, read_table
+    return {name: read_table(spark, root, name) for name in LOAD_ORDER}
+
+
+def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
+    from .operators.checks import check_all
+    return check_all(_stored_tables(spark, root), "unique")
+
+
+def null_count_report(spark: SparkSession, root: str) -> DataFrame:
+    from .operators.checks import check_all
+    return check_all(_stored_tables(spark, root), "not_null")
+
+
+def dangling_reference_report(spark: SparkSession, root: str) -> DataFrame:
+    from .operators.checks import check_all
+    return check_all(_stored_tables(spark, root), "foreign_keys")
+
+
+def overlong_text_report(spark: SparkSession, root: str) -> DataFrame:
+    from .operators.checks import check_all
+    return check_all(_stored_tables(spark, root), "length")
+
+
+def order_history_with_defaults(spark: SparkSession, root: str) -> DataFrame:
+    """Order history as an incoming file without the total columns, filled
+    with their declared defaults."""
+    from .operators.checks import apply_defaults
+    from .tables import table_path
+    incoming = spark.read.parquet(table_path(root, "order_history")).select(
+        "order_id", "customer_id", "order_date", "status", "payment_status")
+    return apply_defaults(incoming, "order_history")
+
+
+# Lookups and order history ---------------------------------------------------
+
+def stock_tax_rates(spark: SparkSession, root: str) -> DataFrame:
+    from .operators.lookups import listing_tax_rate
+    t = _stored_tables(spark, root)
+    return listing_tax_rate(t["warehouse_inventory"], t["seller_products"], t["products"],
+                            t["categories"])
+
+
+def product_offers(spark: SparkSession, root: str) -> DataFrame:
+    from .operators.lookups import offers_by_product
+    from .tables import read_table
+    return offers_by_product(read_table(spark, root, "seller_products"))
+
+
+def listing_stock(spark: SparkSession, root: str) -> DataFrame:
+    from .operators.lookups import stock_rows_by_listing
+    from .tables import read_table
+    return stock_rows_by_listing(read_table(spark, root, "warehouse_inventory"))
+
+
+FULFILMENT_SEED = 42
+
+
+def fulfilment_picks(spark: SparkSession, root: str) -> DataFrame:
+    from .operators.lookups import fulfilment_pick
+    from .tables import read_table
+    return fulfilment_pick(OrderPipeline(spark, root).valid,
+                           read_table(spark, root, "warehouse_inventory"), FULFILMENT_SEED)
+
+
+def taxed_order_items(spark: SparkSession, root: str) -> DataFrame:
+    from .operators.orders import order_item_tax
+    t = _stored_tables(spark, root)
+    return order_item_tax(t["order_items"], t["seller_products"], t["products"], t["categories"])
+
+
+def first_received_orders(spark: SparkSession, root: str) -> DataFrame:
+    from .operators.orders import first_received
+    from .operators.rules import classify, split_valid
+    from .sources.events import decode_events
+    records = read_records(spark, root)
+    decoded = decode_events(records, ["kafka_partition", "kafka_offset", "kafka_timestamp"])
+    valid = split_valid(classify(decoded))[0].drop("reason")
+    return first_received(valid)
+
+
+def faulted_events(spark: SparkSession, root: str) -> DataFrame:
+    from .operators.orders import inject_faults
+    return inject_faults(OrderPipeline(spark, root).valid.drop("reason"), seed=42)

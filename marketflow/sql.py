@@ -218,3 +218,223 @@ SELECT CAST(0 AS BIGINT) AS batch_id,
   (SELECT COUNT(*) FROM enriched) AS enriched_events,
   (SELECT COUNT(*) FROM classified WHERE reason IS NOT NULL) AS invalid_events,
   """ + _pct("(SELECT COUNT(*) FROM enriched)", "(SELECT COUNT(*) FROM decoded)") + """ AS enriched_pct"""
+
+
+# Stored-table checks --------------------------------------------------------
+
+_KEYS = [("categories", "category_id"), ("brands", "brand_id"), ("sellers", "seller_id"),
+         ("warehouses", "warehouse_id"), ("customers", "customer_id"),
+         ("return_reasons", "reason_id"), ("products", "product_id"),
+         ("seller_products", "seller_product_id"),
+         ("warehouse_inventory", "warehouse_inventory_id"), ("order_history", "order_id"),
+         ("order_items", "order_item_id")]
+
+CHECK_UNIQUE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({c} AS VARCHAR) AS key_value, "
+    f"COUNT(*) AS occurrences FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING COUNT(*) > 1"
+    for t, c in _KEYS + [("products", "sku")])
+
+_REQUIRED = [
+    ("categories", ["category_id", "category_name", "department", "gst_percentage"]),
+    ("brands", ["brand_id", "brand_name"]), ("sellers", ["seller_id", "seller_name"]),
+    ("warehouses", ["warehouse_id", "warehouse_name"]), ("customers", ["customer_id"]),
+    ("return_reasons", ["reason_id", "reason"]),
+    ("products", ["product_id", "sku", "product_name", "cost_price", "mrp"]),
+    ("seller_products", ["seller_product_id", "selling_price"]),
+    ("warehouse_inventory", ["warehouse_inventory_id", "stock_quantity"]),
+    ("order_history", ["order_id", "order_date", "status", "payment_status"]),
+    ("order_items", ["order_item_id", "quantity", "unit_price"])]
+
+CHECK_NOT_NULL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+    f"CAST(COUNT(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_count FROM {t}"
+    for t, cols in _REQUIRED for c in cols)
+
+_REFERENCES = [
+    ("products", "product_id", "brand_id", "brands", "brand_id"),
+    ("products", "product_id", "category_id", "categories", "category_id"),
+    ("seller_products", "seller_product_id", "seller_id", "sellers", "seller_id"),
+    ("seller_products", "seller_product_id", "product_id", "products", "product_id"),
+    ("warehouse_inventory", "warehouse_inventory_id", "warehouse_id", "warehouses", "warehouse_id"),
+    ("warehouse_inventory", "warehouse_inventory_id", "seller_product_id", "seller_products",
+     "seller_product_id"),
+    ("order_history", "order_id", "customer_id", "customers", "customer_id"),
+    ("order_items", "order_item_id", "order_id", "order_history", "order_id"),
+    ("order_items", "order_item_id", "seller_product_id", "seller_products", "seller_product_id"),
+    ("order_items", "order_item_id", "warehouse_inventory_id", "warehouse_inventory",
+     "warehouse_inventory_id")]
+
+CHECK_FOREIGN_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(x.{k} AS BIGINT) AS child_id, "
+    f"CAST(x.{c} AS BIGINT) AS missing_value FROM {t} x WHERE x.{c} IS NOT NULL "
+    f"AND NOT EXISTS (SELECT 1 FROM {p} y WHERE y.{pk} = x.{c})"
+    for t, k, c, p, pk in _REFERENCES)
+
+_LENGTHS = [
+    ("categories", "category_id", "category_name", 100), ("categories", "category_id", "department", 100),
+    ("brands", "brand_id", "brand_name", 100), ("brands", "brand_id", "country", 100),
+    ("sellers", "seller_id", "seller_name", 255), ("sellers", "seller_id", "city", 100),
+    ("sellers", "seller_id", "state", 100), ("sellers", "seller_id", "country", 100),
+    ("warehouses", "warehouse_id", "warehouse_name", 255), ("warehouses", "warehouse_id", "city", 100),
+    ("warehouses", "warehouse_id", "state", 100), ("warehouses", "warehouse_id", "country", 100),
+    ("customers", "customer_id", "first_name", 100), ("customers", "customer_id", "last_name", 100),
+    ("customers", "customer_id", "gender", 20), ("customers", "customer_id", "city", 100),
+    ("customers", "customer_id", "state", 100), ("customers", "customer_id", "country", 100),
+    ("customers", "customer_id", "pincode", 10), ("customers", "customer_id", "membership", 20),
+    ("return_reasons", "reason_id", "reason", 255), ("return_reasons", "reason_id", "refund_type", 20),
+    ("products", "product_id", "sku", 50), ("products", "product_id", "product_name", 255),
+    ("order_history", "order_id", "status", 20), ("order_history", "order_id", "payment_status", 20)]
+
+CHECK_TYPES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({k} AS BIGINT) AS row_id, "
+    f"CAST(length({c}) AS INTEGER) AS actual_length, {n} AS max_length FROM {t} "
+    f"WHERE length({c}) > {n}"
+    for t, k, c, n in _LENGTHS)
+
+APPLY_DEFAULTS_SQL = """
+SELECT order_id, customer_id, order_date, status, payment_status,
+       CAST(0 AS DECIMAL(12,2)) AS total_before_tax, CAST(0 AS DECIMAL(12,2)) AS tax_amount,
+       CAST(0 AS DECIMAL(12,2)) AS total_amount
+FROM order_history"""
+
+# Lookups and order history ----------------------------------------------------
+
+LISTING_TAX_RATE_SQL = """
+SELECT wi.warehouse_inventory_id, wi.seller_product_id, sp.product_id, p.category_id, c.gst_percentage
+FROM warehouse_inventory wi
+LEFT JOIN seller_products sp ON sp.seller_product_id = wi.seller_product_id
+LEFT JOIN products p ON p.product_id = sp.product_id
+LEFT JOIN categories c ON c.category_id = p.category_id"""
+
+OFFERS_BY_PRODUCT_SQL = """
+SELECT product_id,
+  list({'seller_product_id': seller_product_id, 'seller_id': seller_id, 'selling_price': selling_price}
+       ORDER BY seller_product_id NULLS FIRST, seller_id NULLS FIRST, selling_price NULLS FIRST) AS listings,
+  COUNT(*) AS listing_count, MIN(selling_price) AS min_price
+FROM seller_products WHERE product_id IS NOT NULL GROUP BY product_id"""
+
+STOCK_ROWS_BY_LISTING_SQL = """
+SELECT seller_product_id,
+  list({'warehouse_inventory_id': warehouse_inventory_id, 'warehouse_id': warehouse_id,
+        'stock_quantity': stock_quantity}
+       ORDER BY warehouse_inventory_id NULLS FIRST, warehouse_id NULLS FIRST, stock_quantity NULLS FIRST) AS stock,
+  COUNT(*) AS stock_rows, CAST(SUM(stock_quantity) AS BIGINT) AS total_stock
+FROM warehouse_inventory WHERE seller_product_id IS NOT NULL GROUP BY seller_product_id"""
+
+_TAXED_ITEMS_CTE = """
+taxed AS (
+  SELECT oi.order_item_id, oi.order_id, oi.seller_product_id, oi.warehouse_inventory_id, oi.quantity,
+         oi.unit_price, c.gst_percentage,
+         CAST(oi.quantity * oi.unit_price AS DECIMAL(12,2)) AS sub
+  FROM order_items oi
+  LEFT JOIN seller_products sp ON sp.seller_product_id = oi.seller_product_id
+  LEFT JOIN products p ON p.product_id = sp.product_id
+  LEFT JOIN categories c ON c.category_id = p.category_id
+),
+lines AS (
+  SELECT *, CAST(round(sub * gst_percentage / 100, 2) AS DECIMAL(12,2)) AS tax FROM taxed
+)"""
+
+ORDER_ITEM_TAX_SQL = "WITH " + _TAXED_ITEMS_CTE + """
+SELECT order_item_id, order_id, seller_product_id, warehouse_inventory_id, quantity, unit_price,
+       gst_percentage, tax AS tax_amount, sub AS subtotal_before_tax,
+       CAST(sub + tax AS DECIMAL(12,2)) AS subtotal_after_tax
+FROM lines"""
+
+ORDER_TOTALS_SQL = "WITH " + _TAXED_ITEMS_CTE + """,
+sums AS (
+  SELECT order_id, SUM(sub) AS b, SUM(tax) AS t, SUM(CAST(sub + tax AS DECIMAL(12,2))) AS a
+  FROM lines GROUP BY order_id
+),
+orders AS (SELECT DISTINCT order_id, customer_id, order_date, status, payment_status FROM order_history)
+SELECT o.order_id, o.customer_id, o.order_date, o.status, o.payment_status,
+       CAST(COALESCE(s.b, 0) AS DECIMAL(12,2)) AS total_before_tax,
+       CAST(COALESCE(s.t, 0) AS DECIMAL(12,2)) AS tax_amount,
+       CAST(COALESCE(s.a, 0) AS DECIMAL(12,2)) AS total_amount
+FROM orders o LEFT JOIN sums s ON s.order_id = o.order_id"""
+
+ORDER_DEDUP_SQL = "WITH " + CLASSIFIED_CTE + """
+SELECT kafka_partition, kafka_offset, kafka_timestamp, """ + _EVENT_COLS + """
+FROM classified WHERE reason IS NULL
+QUALIFY row_number() OVER (PARTITION BY order_id
+                           ORDER BY kafka_timestamp, kafka_partition, kafka_offset) = 1"""
+
+INJECT_FAULTS_SQL = "WITH " + CLASSIFIED_CTE + """,
+v AS (
+  SELECT *, ('0x' || substr(md5('42|fault|' || CAST(order_id AS VARCHAR)), 1, 8))::BIGINT % 55 AS m
+  FROM classified WHERE reason IS NULL
+),
+f AS (SELECT *, CASE WHEN m <= 10 THEN CAST(m AS INTEGER) END AS fault FROM v)
+SELECT kafka_partition, kafka_offset, fault,
+  CASE WHEN fault = 0 THEN NULL WHEN fault = 1 THEN order_id - 1 ELSE order_id END AS order_id,
+  CASE WHEN fault = 2 THEN -1 ELSE customer_id END AS customer_id,
+  CASE WHEN fault = 3 THEN -1 ELSE seller_product_id END AS seller_product_id,
+  CASE WHEN fault = 4 THEN -1 ELSE warehouse_inventory_id END AS warehouse_inventory_id,
+  CASE WHEN fault = 5 THEN -2 ELSE quantity END AS quantity,
+  CASE WHEN fault = 6 THEN -100.0 ELSE selling_price END AS selling_price,
+  CASE WHEN fault = 7 THEN -500.0 ELSE amount END AS amount,
+  CASE WHEN fault = 9 THEN 'CANCELLED' WHEN fault = 10 THEN 'PLACED' ELSE status END AS status,
+  CASE WHEN fault = 9 THEN 'PAID' WHEN fault = 10 THEN 'REFUNDED' ELSE payment_status END AS payment_status,
+  CASE WHEN fault = 8 THEN TIMESTAMP '2035-01-01 10:00:00' ELSE "timestamp" END AS "timestamp"
+FROM f"""
+
+ENRICHMENT_MISSES_SQL = "WITH " + CLASSIFIED_CTE + """,
+v AS (SELECT * FROM classified WHERE reason IS NULL),
+cu AS (SELECT DISTINCT customer_id FROM customers),
+sp AS (SELECT DISTINCT seller_product_id, seller_id, product_id FROM seller_products),
+se AS (SELECT DISTINCT seller_id FROM sellers),
+pr AS (SELECT DISTINCT product_id, brand_id, category_id FROM products),
+br AS (SELECT DISTINCT brand_id FROM brands),
+ca AS (SELECT DISTINCT category_id FROM categories),
+wi AS (SELECT DISTINCT warehouse_inventory_id, warehouse_id FROM warehouse_inventory),
+wh AS (SELECT DISTINCT warehouse_id FROM warehouses),
+walk AS (
+  SELECT v.customer_id AS k_cust, cu.customer_id AS h_cust,
+         v.seller_product_id AS k_sp, sp.seller_product_id AS h_sp,
+         sp.seller_id AS k_se, se.seller_id AS h_se,
+         sp.product_id AS k_pr, pr.product_id AS h_pr,
+         pr.brand_id AS k_br, br.brand_id AS h_br,
+         pr.category_id AS k_ca, ca.category_id AS h_ca,
+         v.warehouse_inventory_id AS k_wi, wi.warehouse_inventory_id AS h_wi,
+         wi.warehouse_id AS k_wh, wh.warehouse_id AS h_wh
+  FROM v
+  LEFT JOIN cu ON cu.customer_id = v.customer_id
+  LEFT JOIN sp ON sp.seller_product_id = v.seller_product_id
+  LEFT JOIN se ON se.seller_id = sp.seller_id
+  LEFT JOIN pr ON pr.product_id = sp.product_id
+  LEFT JOIN br ON br.brand_id = pr.brand_id
+  LEFT JOIN ca ON ca.category_id = pr.category_id
+  LEFT JOIN wi ON wi.warehouse_inventory_id = v.warehouse_inventory_id
+  LEFT JOIN wh ON wh.warehouse_id = wi.warehouse_id
+)
+SELECT * FROM (
+  SELECT
+    COUNT(*) FILTER (WHERE k_cust IS NOT NULL AND h_cust IS NULL) AS customers,
+    COUNT(*) FILTER (WHERE k_sp IS NOT NULL AND h_sp IS NULL) AS seller_products,
+    COUNT(*) FILTER (WHERE k_se IS NOT NULL AND h_se IS NULL) AS sellers,
+    COUNT(*) FILTER (WHERE k_pr IS NOT NULL AND h_pr IS NULL) AS products,
+    COUNT(*) FILTER (WHERE k_br IS NOT NULL AND h_br IS NULL) AS brands,
+    COUNT(*) FILTER (WHERE k_ca IS NOT NULL AND h_ca IS NULL) AS categories,
+    COUNT(*) FILTER (WHERE k_wi IS NOT NULL AND h_wi IS NULL) AS warehouse_inventory,
+    COUNT(*) FILTER (WHERE k_wh IS NOT NULL AND h_wh IS NULL) AS warehouses
+  FROM walk
+) UNPIVOT (missed_events FOR dimension IN (customers, seller_products, sellers, products, brands,
+                                           categories, warehouse_inventory, warehouses))"""
+
+STRICT_CLASSIFY_SQL = "WITH " + CLASSIFIED_CTE + """
+SELECT """ + _RECORD_COLS + """, COALESCE(reason, CASE
+    WHEN status IS NULL THEN 'MISSING_STATUS'
+    WHEN payment_status IS NULL THEN 'MISSING_PAYMENT_STATUS'
+    WHEN NOT isfinite(selling_price) OR NOT isfinite(amount) THEN 'NON_FINITE_MONEY'
+    WHEN "timestamp" > kafka_timestamp + INTERVAL 1 HOUR THEN 'FUTURE_TIMESTAMP'
+    WHEN abs(amount - quantity * selling_price) > 0.01 THEN 'AMOUNT_MISMATCH'
+    WHEN NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = classified.customer_id)
+      THEN 'UNKNOWN_CUSTOMER'
+    WHEN NOT EXISTS (SELECT 1 FROM seller_products s WHERE s.seller_product_id = classified.seller_product_id)
+      THEN 'UNKNOWN_LISTING'
+    WHEN NOT EXISTS (SELECT 1 FROM warehouse_inventory w
+                     WHERE w.warehouse_inventory_id = classified.warehouse_inventory_id
+                       AND w.seller_product_id = classified.seller_product_id)
+      THEN 'UNKNOWN_STOCK'
+  END) AS reason
+FROM classified"""

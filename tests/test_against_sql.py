@@ -24,6 +24,19 @@ CASES = {
     "data_quality": (jobs.data_quality, sql.MART_DATA_QUALITY_SQL),
     "error_ranking": (jobs.rejection_ranking, sql.ERROR_SUMMARY_SQL),
     "counters": (jobs.pipeline_counters, sql.BATCH_METRICS_SQL),
+    "strict": (jobs.strictly_classified_events, sql.STRICT_CLASSIFY_SQL),
+    "misses": (jobs.enrichment_misses, sql.ENRICHMENT_MISSES_SQL),
+    "unique": (jobs.duplicate_key_report, sql.CHECK_UNIQUE_SQL),
+    "not_null": (jobs.null_count_report, sql.CHECK_NOT_NULL_SQL),
+    "foreign_keys": (jobs.dangling_reference_report, sql.CHECK_FOREIGN_KEYS_SQL),
+    "lengths": (jobs.overlong_text_report, sql.CHECK_TYPES_SQL),
+    "defaults": (jobs.order_history_with_defaults, sql.APPLY_DEFAULTS_SQL),
+    "tax_rate": (jobs.stock_tax_rates, sql.LISTING_TAX_RATE_SQL),
+    "offers": (jobs.product_offers, sql.OFFERS_BY_PRODUCT_SQL),
+    "stock": (jobs.listing_stock, sql.STOCK_ROWS_BY_LISTING_SQL),
+    "item_tax": (jobs.taxed_order_items, sql.ORDER_ITEM_TAX_SQL),
+    "dedup": (jobs.first_received_orders, sql.ORDER_DEDUP_SQL),
+    "faults": (jobs.faulted_events, sql.INJECT_FAULTS_SQL),
 }
 
 
