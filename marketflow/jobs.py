@@ -207,3 +207,139 @@ def first_received_orders(spark: SparkSession, root: str) -> DataFrame:
 def faulted_events(spark: SparkSession, root: str) -> DataFrame:
     from .operators.orders import inject_faults
     return inject_faults(OrderPipeline(spark, root).valid.drop("reason"), seed=42)
+
+
+# Landing tables, published marts and the stream ---------------------------
+
+def _landing(spark: SparkSession, purpose: str):
+    from .session import fresh_location
+    from .sinks.landing import Landing
+    return Landing(spark, fresh_location(spark, purpose))
+
+
+def bronze_landing(spark: SparkSession, root: str) -> DataFrame:
+    """All decoded events landed as batch 0 of an empty bronze table, read back."""
+    from .sinks.landing import bronze_rows
+    landing = _landing(spark, "bronze")
+    decoded = OrderPipeline(spark, root).decoded
+    if not decoded.isEmpty():
+        landing.write_batch("bronze", bronze_rows(decoded), 0)
+    return landing.read("bronze")
+
+
+def silver_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Enriched valid events landed as batch 0 of an empty silver table, read back."""
+    from .sinks.landing import silver_rows
+    landing = _landing(spark, "silver")
+    enriched = OrderPipeline(spark, root).enriched
+    if not enriched.isEmpty():
+        landing.write_batch("silver", silver_rows(enriched), 0)
+    return landing.read("silver")
+
+
+def dead_letter_landing(spark: SparkSession, root: str, received_at=None) -> DataFrame:
+    """Rejected events landed with reason and arrival time as batch 0, read back."""
+    from .sinks.landing import dead_letter_rows
+    landing = _landing(spark, "dead-letter")
+    invalid = OrderPipeline(spark, root).invalid
+    if not invalid.isEmpty():
+        landing.write_batch("dead_letter", dead_letter_rows(invalid, received_at), 0)
+    return landing.read("dead_letter")
+
+
+def _published_counts(landing, tables: list[str], name_column: str = "table_name") -> DataFrame:
+    from functools import reduce
+    from pyspark.sql import functions as F
+    frames = [landing.read_mart(t).select(F.lit(t).alias(name_column),
+                                          F.count(F.lit(1)).alias("row_count")) for t in tables]
+    return reduce(DataFrame.unionByName, frames)
+
+
+def _mart_tables() -> list[str]:
+    from .operators.marts import MARTS, PUBLISHED
+    return [MARTS[n].table for n in PUBLISHED] + ["analytics_data_quality"]
+
+
+def republished_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the marts of an early slice of the topic, then overwrite them
+    with the marts of the whole topic; report rows per table after that."""
+    from pyspark.sql import functions as F
+    from .plans.batch import publish_marts
+    landing = _landing(spark, "marts")
+    early = OrderPipeline(spark, root, records=read_records(spark, root)
+                          .where(F.col("kafka_offset") < 1000))
+    publish_marts(landing, early.enriched, early.classified)
+    full = OrderPipeline(spark, root)
+    publish_marts(landing, full.enriched, full.classified)
+    return _published_counts(landing, _mart_tables())
+
+
+def history_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Build all eight marts over the whole topic, publish each, and report
+    the rows written per published table.
+
+    Decoding and enrichment run once: the enriched rows are written to the
+    silver table and every mart reads that table back.
+    """
+    from pyspark.sql import functions as F
+    from .plans.batch import publish_marts
+    from .sinks.landing import silver_rows
+    landing = _landing(spark, "history")
+    p = OrderPipeline(spark, root)
+    landing.write_batch("silver", silver_rows(p.enriched), 0)
+    silver = landing.read("silver").drop("batch_id")
+    publish_marts(landing, silver, p.classified)
+    return _published_counts(landing, _mart_tables(), "mart_name") \
+        .withColumnRenamed("row_count", "rows_written").select("mart_name", F.col("rows_written").cast("long"))
+
+
+def replayed_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Land the whole topic as batch 0 twice; the replay must change nothing."""
+    from functools import reduce
+    from pyspark.sql import functions as F
+    from .plans.batch import process_batch
+    landing = _landing(spark, "replay")
+    p = OrderPipeline(spark, root)
+    for _ in range(2):
+        process_batch(p.records, 0, p.enricher, landing, marts="none")
+    frames = [landing.read(t).select(F.lit(t).alias("table_name"),
+                                     F.count(F.lit(1)).alias("row_count"))
+              for t in ["bronze", "silver", "dead_letter"]]
+    return reduce(DataFrame.unionByName, frames)
+
+
+def _stream_run(spark: SparkSession, root: str, marts: str, max_files_per_trigger=None):
+    from .session import fresh_location
+    from .streaming.job import OrderStreamJob
+    from .streaming.sources import record_files, topic_dump_glob
+    from .tables import read_dimensions
+    out = fresh_location(spark, "order-stream")
+    job = OrderStreamJob(spark, read_dimensions(spark, root), out, f"{out}/_checkpoint", marts=marts)
+    job.run_available(record_files(spark, topic_dump_glob(root), max_files_per_trigger))
+    return job
+
+
+def streamed_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Run the streaming order job over the topic dump; return silver."""
+    job = _stream_run(spark, root, "batch")
+    return job.landing.read("silver").drop("batch_id")
+
+
+def streamed_latest_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Run the streaming order job; report rows per published mart after the
+    last micro-batch (each mart describes that batch alone)."""
+    job = _stream_run(spark, root, "batch")
+    return _published_counts(job.landing, _mart_tables())
+
+
+def streamed_records(spark: SparkSession, root: str) -> DataFrame:
+    """Deliver the topic dump through a streaming source into an
+    exactly-once file sink, and read what was delivered."""
+    from .session import fresh_location
+    from .streaming.sources import record_files, topic_dump_glob
+    out = fresh_location(spark, "records")
+    query = (record_files(spark, topic_dump_glob(root)).writeStream.format("parquet")
+             .option("path", f"{out}/data").option("checkpointLocation", f"{out}/_checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return spark.read.parquet(f"{out}/data")
