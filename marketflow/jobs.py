@@ -343,3 +343,39 @@ def streamed_records(spark: SparkSession, root: str) -> DataFrame:
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return spark.read.parquet(f"{out}/data")
+
+
+# Loads, exports and order history ----------------------------------------
+
+def listings_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Export listings as one sorted headered CSV and read it back with line
+    numbers (1 = first line after the header)."""
+    from pyspark.sql import functions as F
+    from .session import fresh_location
+    from .sources.files import read_csv_typed, with_line_numbers, write_csv
+    from .tables import TABLES, read_table
+    path = fresh_location(spark, "listings-csv")
+    listings = read_table(spark, root, "seller_products")
+    order = [F.col(c).asc_nulls_last() for c in ("product_id", "seller_id", "seller_product_id")]
+    write_csv(listings, path, order_by=order, single_file=True)
+    back = read_csv_typed(spark, path, TABLES["seller_products"])
+    return with_line_numbers(back).select("line", *TABLES["seller_products"].names)
+
+
+def master_data_load(spark: SparkSession, root: str, reset: bool = True) -> DataFrame:
+    """Load the eleven stored tables parents first with every check; report
+    rows loaded per table tried."""
+    from .plans.load import load_all, load_report
+    from .session import fresh_location
+    target = fresh_location(spark, "master-load")
+    results = load_all(spark, _stored_tables(spark, root), target, reset=reset)
+    return load_report(spark, results)
+
+
+def order_totals_job(spark: SparkSession, root: str) -> DataFrame:
+    """Tax order lines, total them per order, write both tables; return orders."""
+    from .plans.history import fill_order_totals
+    from .session import fresh_location
+    t = _stored_tables(spark, root)
+    return fill_order_totals(t["order_history"], t["order_items"], t["seller_products"],
+                             t["products"], t["categories"], fresh_location(spark, "order-totals"))

@@ -47,17 +47,36 @@ def estimated_row_bytes(df: DataFrame) -> int:
     return width
 
 
+def broadcast_bound(df: DataFrame, budget_bytes: int = BROADCAST_BYTES) -> int:
+    """Most rows of ``df`` that fit the broadcast budget."""
+    return max(1, budget_bytes // estimated_row_bytes(df))
+
+
+def fits_broadcast(frames: list[DataFrame], budget_bytes: int = BROADCAST_BYTES) -> list[bool]:
+    """Prove, for each DataFrame, whether its row count is within its bound.
+
+    All proofs run as one job: each is a bounded count (``limit(bound + 1)``)
+    evaluated as a scalar subquery, which stops reading once the bound is
+    passed, so it stays cheap on a large table.
+    """
+    if not frames:
+        return []
+    spark = frames[0].sparkSession
+    bounds = [broadcast_bound(df, budget_bytes) for df in frames]
+    counts = [df.limit(b + 1).select(F.count(F.lit(1))).scalar().alias(f"c{i}")
+              for i, (df, b) in enumerate(zip(frames, bounds))]
+    row = spark.range(1).select(*counts).first()
+    return [row[i] <= b for i, b in enumerate(bounds)]
+
+
 def bounded_broadcast(df: DataFrame, budget_bytes: int = BROADCAST_BYTES) -> tuple[DataFrame, bool]:
     """Mark ``df`` for broadcast when it provably has few enough rows.
 
-    The proof is a bounded count (``limit(bound + 1).count()``), which stops
-    reading once the bound is passed, so it stays cheap on a large table.
     Streaming DataFrames are returned unchanged.
     """
     if df.isStreaming:
         return df, False
-    bound = max(1, budget_bytes // estimated_row_bytes(df))
-    if df.limit(bound + 1).count() <= bound:
+    if fits_broadcast([df], budget_bytes)[0]:
         return F.broadcast(df), True
     return df, False
 
@@ -66,7 +85,9 @@ def left_lookup(facts: DataFrame, dim: DataFrame, keys: list[str],
                 broadcast: bool | None = None) -> DataFrame:
     """Left join ``dim`` on ``keys``, keeping the facts' column order.
 
-    ``broadcast=None`` decides by ``bounded_broadcast``; True/False force it.
+    ``broadcast=None`` decides by ``bounded_broadcast``; True marks the
+    dimension for broadcast (the caller has proven its size); False leaves
+    the choice to Spark's planner and adaptive execution.
     """
     if broadcast is None:
         dim, _ = bounded_broadcast(dim)
@@ -83,15 +104,15 @@ def listing_profile(seller_products: DataFrame, sellers: DataFrame, products: Da
     prod = (products.select("product_id", "product_name", "sku",
                             F.col("weight_kg").cast("double").alias("weight_kg"),
                             "brand_id", "category_id"))
-    prod = left_lookup(prod, brands.select("brand_id", "brand_name"), ["brand_id"])
+    prod = left_lookup(prod, brands.select("brand_id", "brand_name"), ["brand_id"], False)
     prod = left_lookup(prod, categories.select("category_id", "category_name", "department"),
-                       ["category_id"])
+                       ["category_id"], False)
     listing = seller_products.select(F.col("seller_product_id").cast("int").alias("seller_product_id"),
                                      "seller_id", "product_id")
     listing = left_lookup(listing, sellers.select(
         "seller_id", "seller_name", F.col("seller_rating").cast("double").alias("seller_rating")),
-        ["seller_id"])
-    listing = left_lookup(listing, prod, ["product_id"])
+        ["seller_id"], False)
+    listing = left_lookup(listing, prod, ["product_id"], False)
     return listing.select("seller_product_id", "seller_name", "seller_rating", "product_name",
                           "sku", "weight_kg", "brand_name", "category_name", "department")
 
@@ -101,7 +122,7 @@ def stock_profile(warehouse_inventory: DataFrame, warehouses: DataFrame) -> Data
         F.col("warehouse_inventory_id").cast("int").alias("warehouse_inventory_id"), "warehouse_id")
     stock = left_lookup(stock, warehouses.select(
         "warehouse_id", "warehouse_name", F.col("city").alias("warehouse_city"),
-        F.col("state").alias("warehouse_state")), ["warehouse_id"])
+        F.col("state").alias("warehouse_state")), ["warehouse_id"], False)
     return stock.drop("warehouse_id")
 
 
@@ -130,10 +151,13 @@ class Enricher:
         self._decided: dict[str, DataFrame] | None = None
 
     def _profiles(self) -> dict[str, DataFrame]:
+        """The profiles, each marked for broadcast when proven small (one job)."""
         if self._decided is None:
-            self._decided = {name: bounded_broadcast(df)[0] for name, df in
-                             [("customers", self.customers), ("listings", self.listings),
-                              ("stock", self.stock)]}
+            named = [("customers", self.customers), ("listings", self.listings),
+                     ("stock", self.stock)]
+            fits = fits_broadcast([df for _, df in named])
+            self._decided = {name: (F.broadcast(df) if ok else df)
+                             for (name, df), ok in zip(named, fits)}
         return self._decided
 
     def enrich(self, valid: DataFrame, carry: list[str] | None = None) -> DataFrame:

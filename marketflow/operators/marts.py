@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -155,11 +156,19 @@ def merge_partials(parts: DataFrame, mart: Mart) -> DataFrame:
 
 
 def finish(parts: DataFrame, mart: Mart) -> DataFrame:
-    """Published columns from parts, in declared order; sorted by revenue."""
+    """Published columns from parts, in declared order; sorted by revenue.
+
+    When a revenue share is needed, the grouped parts are cached (lazily) so
+    the grand-total subquery and the main query read them once instead of
+    recomputing the input; callers that publish the mart release the cache
+    with ``release(mart_df)``.
+    """
     c = F.col
     grand = None
     if "revenue_contribution_pct" in mart.measures:
-        grand = parts.select(F.sum("rev")).scalar()
+        parts = parts.persist(StorageLevel.MEMORY_AND_DISK)
+        parts = parts.withColumn("_grand", parts.select(F.sum("rev")).scalar())
+        grand = c("_grand")
     exprs = {
         "total_orders": c("n").cast("long"),
         "total_units": c("units").cast("long"),

@@ -438,3 +438,9 @@ SELECT """ + _RECORD_COLS + """, COALESCE(reason, CASE
       THEN 'UNKNOWN_STOCK'
   END) AS reason
 FROM classified"""
+
+CSV_ROUND_TRIP_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY product_id NULLS LAST, seller_id NULLS LAST,
+                                        seller_product_id NULLS LAST) AS BIGINT) AS line,
+       seller_product_id, seller_id, product_id, selling_price
+FROM seller_products"""

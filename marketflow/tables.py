@@ -138,9 +138,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_records(spark: SparkSession, root: str) -> DataFrame:
     """Read the order-event topic dump (partition, offset, time, value)."""
     df = spark.read.parquet(table_path(root, "order_events"))
-    return df.select(
+    return spread_narrow_scan(df.select(
         F.col("kafka_partition").cast("int"), F.col("kafka_offset").cast("long"),
-        F.col("kafka_timestamp").cast("timestamp_ntz"), F.col("value").cast("string"))
+        F.col("kafka_timestamp").cast("timestamp_ntz"), F.col("value").cast("string")))
+
+
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A dump stored as a few unsplittable files (one row group each) would
+    otherwise decode in a handful of tasks. On a large multi-file table the
+    scan already has enough splits and nothing is shuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def conform(df: DataFrame, table: Table) -> DataFrame:

@@ -37,6 +37,8 @@ CASES = {
     "item_tax": (jobs.taxed_order_items, sql.ORDER_ITEM_TAX_SQL),
     "dedup": (jobs.first_received_orders, sql.ORDER_DEDUP_SQL),
     "faults": (jobs.faulted_events, sql.INJECT_FAULTS_SQL),
+    "csv_round_trip": (jobs.listings_csv_round_trip, sql.CSV_ROUND_TRIP_SQL),
+    "order_totals": (jobs.order_totals_job, sql.ORDER_TOTALS_SQL),
 }
 
 
