@@ -118,3 +118,19 @@ def load_report(spark: SparkSession, results: list[LoadResult],
             for r in results]
     return spark.createDataFrame(
         rows, "table_name string, load_order int, rows_loaded bigint, status string")
+
+
+def scan_master_csv(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
+    """Read dimension tables from headered CSV files (table name -> path),
+    binding columns by header name and typing them from the registry."""
+    return {name: read_csv_typed(spark, path, TABLES[name]) for name, path in paths.items()}
+
+
+def scan_summary(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows and columns read per table, counted in one job."""
+    names = list(tables)
+    row = spark.range(1).select(*[tables[n].select(F.count(F.lit(1))).scalar().alias(n)
+                                  for n in names]).first()
+    return spark.createDataFrame(
+        [(n, int(row[n]), len(tables[n].columns)) for n in names],
+        "table_name string, row_count bigint, column_count int")

@@ -444,3 +444,33 @@ SELECT CAST(row_number() OVER (ORDER BY product_id NULLS LAST, seller_id NULLS L
                                         seller_product_id NULLS LAST) AS BIGINT) AS line,
        seller_product_id, seller_id, product_id, selling_price
 FROM seller_products"""
+
+# Landing tables and the stream ---------------------------------------------
+
+_STORED_MONEY = "TRY_CAST(CASE WHEN isfinite({c}) THEN {c} END AS DECIMAL(12,2)) AS {c}"
+_BRONZE_COLS = ("order_id, customer_id, seller_product_id, warehouse_inventory_id, quantity, "
+                + _STORED_MONEY.format(c="selling_price") + ", "
+                + _STORED_MONEY.format(c="amount") + ", status, payment_status, \"timestamp\"")
+
+SINK_BRONZE_SQL = "WITH " + DECODED_CTE + "\nSELECT CAST(0 AS BIGINT) AS batch_id, " + _BRONZE_COLS + " FROM decoded"
+SINK_SILVER_SQL = "SELECT CAST(0 AS BIGINT) AS batch_id, * FROM (" + ORDERS_ENRICHED_SQL + ")"
+ORDER_STREAM_JOB_SQL = ORDERS_ENRICHED_SQL
+STREAM_SOURCE_SQL = "SELECT kafka_partition, kafka_offset, kafka_timestamp, value FROM order_events"
+
+SINK_BATCH_REPLAY_SQL = ("WITH " + ENRICHED_CTE + """
+SELECT 'bronze' AS table_name, (SELECT COUNT(*) FROM decoded) AS row_count
+UNION ALL SELECT 'silver', (SELECT COUNT(*) FROM enriched)
+UNION ALL SELECT 'dead_letter', (SELECT COUNT(*) FROM classified WHERE reason IS NOT NULL)""")
+
+
+def _mart_counts(name_column: str, count_column: str) -> str:
+    marts = [("analytics_sales", MART_SALES_SQL), ("analytics_category", MART_CATEGORY_SQL),
+             ("analytics_product", MART_PRODUCT_SQL), ("analytics_seller", MART_SELLER_SQL),
+             ("analytics_customer", MART_CUSTOMER_SQL), ("analytics_warehouse", MART_WAREHOUSE_SQL),
+             ("analytics_brand", MART_BRAND_SQL), ("analytics_data_quality", MART_DATA_QUALITY_SQL)]
+    return "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS {name_column}, COUNT(*) AS {count_column} FROM ({q})" for t, q in marts)
+
+
+BATCH_HISTORY_MARTS_SQL = _mart_counts("mart_name", "rows_written")
+MART_ROW_COUNTS_SQL = _mart_counts("table_name", "row_count")

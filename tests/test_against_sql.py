@@ -39,6 +39,13 @@ CASES = {
     "faults": (jobs.faulted_events, sql.INJECT_FAULTS_SQL),
     "csv_round_trip": (jobs.listings_csv_round_trip, sql.CSV_ROUND_TRIP_SQL),
     "order_totals": (jobs.order_totals_job, sql.ORDER_TOTALS_SQL),
+    "sink_bronze": (jobs.bronze_landing, sql.SINK_BRONZE_SQL),
+    "sink_silver": (jobs.silver_landing, sql.SINK_SILVER_SQL),
+    "replay": (jobs.replayed_landing, sql.SINK_BATCH_REPLAY_SQL),
+    "history_marts": (jobs.history_marts, sql.BATCH_HISTORY_MARTS_SQL),
+    "republished_marts": (jobs.republished_marts, sql.MART_ROW_COUNTS_SQL),
+    "stream_silver": (jobs.streamed_silver, sql.ORDER_STREAM_JOB_SQL),
+    "stream_source": (jobs.streamed_records, sql.STREAM_SOURCE_SQL),
 }
 
 
