@@ -379,3 +379,124 @@ def order_totals_job(spark: SparkSession, root: str) -> DataFrame:
     t = _stored_tables(spark, root)
     return fill_order_totals(t["order_history"], t["order_items"], t["seller_products"],
                              t["products"], t["categories"], fresh_location(spark, "order-totals"))
+
+
+# Reproducible data derivation ---------------------------------------------
+
+SYNTH_SEED = 42
+AS_OF = "2026-06-30 00:00:00"
+
+
+def _rows(spark: SparkSession, root: str, table: str) -> int:
+    from .tables import read_table
+    return read_table(spark, root, table).count()
+
+
+def derived_warehouses(spark: SparkSession, root: str) -> DataFrame:
+    from .operators.synth import gen_warehouses
+    from .tables import read_table
+    return gen_warehouses(read_table(spark, root, "warehouses"), SYNTH_SEED)
+
+
+def derived_products(spark: SparkSession, root: str) -> DataFrame:
+    """A catalogue as large as the given products table."""
+    from .operators.synth import gen_products
+    from .tables import read_table
+    return gen_products(spark, read_table(spark, root, "brands"), read_table(spark, root, "categories"),
+                        _rows(spark, root, "products"), SYNTH_SEED)
+
+
+def derived_orders(spark: SparkSession, root: str) -> DataFrame:
+    """An order history as long as the given one, over the given customers."""
+    from .operators.synth import gen_orders
+    from .tables import read_table
+    return gen_orders(spark, read_table(spark, root, "customers"), _rows(spark, root, "order_history"),
+                      SYNTH_SEED, AS_OF)
+
+
+def derived_partners(spark: SparkSession, root: str) -> DataFrame:
+    from .operators.synth import assign_partners
+    from .tables import read_table
+    return assign_partners(read_table(spark, root, "products"), read_table(spark, root, "sellers"),
+                           "product_id", "seller_id", SYNTH_SEED, 3, 7)
+
+
+def derived_listing_prices(spark: SparkSession, root: str) -> DataFrame:
+    from .operators.synth import listing_price
+    from .tables import read_table
+    return listing_price(read_table(spark, root, "seller_products"),
+                         read_table(spark, root, "products"), SYNTH_SEED)
+
+
+def derived_stock(spark: SparkSession, root: str) -> DataFrame:
+    from .operators.synth import stock_allocation
+    from .tables import read_table
+    return stock_allocation(read_table(spark, root, "seller_products"),
+                            read_table(spark, root, "warehouses"), SYNTH_SEED)
+
+
+def derived_events(spark: SparkSession, root: str) -> DataFrame:
+    """As many clean events as the topic holds, from the master data."""
+    from .operators.synth import gen_events
+    from .tables import read_table
+    return gen_events(spark, read_table(spark, root, "customers"),
+                      read_table(spark, root, "seller_products"),
+                      read_table(spark, root, "warehouse_inventory"),
+                      _rows(spark, root, "order_events"), SYNTH_SEED,
+                      "2025-01-01 00:00:00", AS_OF)
+
+
+def listing_keys(spark: SparkSession, root: str) -> DataFrame:
+    from .operators.synth import surrogate_keys
+    from .tables import read_table
+    return surrogate_keys(read_table(spark, root, "seller_products"), ["product_id", "seller_id"]) \
+        .select("product_id", "seller_id", "new_id")
+
+
+def master_data_generation(spark: SparkSession, root: str) -> DataFrame:
+    """Generate a full master data set as large as the given one and write
+    it; report rows per generated table.
+
+    Customers, sellers and products take the given tables' row counts;
+    warehouses come from the given warehouse locations; listings pair each
+    product with 3-7 sellers and stock spreads each listing over 1-3
+    warehouses, both with dense new keys.
+    """
+    from pyspark.sql import functions as F
+    from .operators import synth
+    from .plans.load import scan_summary
+    from .session import fresh_location
+    from .tables import read_table
+    out = fresh_location(spark, "master-data")
+    locations = read_table(spark, root, "warehouses")
+    tables = {
+        "customers": synth.gen_customers(spark, locations, _rows(spark, root, "customers"),
+                                         SYNTH_SEED, AS_OF),
+        "sellers": synth.gen_sellers(spark, locations, _rows(spark, root, "sellers"),
+                                     SYNTH_SEED, AS_OF),
+        "warehouses": synth.gen_warehouses(locations, SYNTH_SEED),
+        "products": synth.gen_products(spark, read_table(spark, root, "brands"),
+                                       read_table(spark, root, "categories"),
+                                       _rows(spark, root, "products"), SYNTH_SEED),
+    }
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{out}/{name}")
+    written = {name: spark.read.parquet(f"{out}/{name}") for name in tables}
+    pairs = synth.assign_partners(written["products"], written["sellers"], "product_id",
+                                  "seller_id", SYNTH_SEED, 3, 7)
+    keyed = synth.surrogate_keys(pairs, ["product_id", "seller_id"], "seller_product_id")
+    priced = synth.listing_price(keyed.select("seller_product_id", "product_id"),
+                                 written["products"], SYNTH_SEED)
+    listings = keyed.join(priced.select("seller_product_id", "selling_price"), "seller_product_id") \
+        .select("seller_product_id", "seller_id", "product_id", "selling_price")
+    listings.write.mode("overwrite").parquet(f"{out}/seller_products")
+    written["seller_products"] = spark.read.parquet(f"{out}/seller_products")
+    stock = synth.stock_allocation(written["seller_products"], written["warehouses"], SYNTH_SEED)
+    stock = synth.surrogate_keys(stock.select("seller_product_id", "warehouse_id"),
+                                 ["seller_product_id", "warehouse_id"], "warehouse_inventory_id") \
+        .join(stock, ["seller_product_id", "warehouse_id"]) \
+        .select("warehouse_inventory_id", "warehouse_id", "seller_product_id", "stock_quantity",
+                F.lit(AS_OF).cast("date").alias("last_updated"))
+    stock.write.mode("overwrite").parquet(f"{out}/warehouse_inventory")
+    written["warehouse_inventory"] = spark.read.parquet(f"{out}/warehouse_inventory")
+    return scan_summary(spark, written)

@@ -474,3 +474,8 @@ def _mart_counts(name_column: str, count_column: str) -> str:
 
 BATCH_HISTORY_MARTS_SQL = _mart_counts("mart_name", "rows_written")
 MART_ROW_COUNTS_SQL = _mart_counts("table_name", "row_count")
+
+SURROGATE_KEYS_SQL = """
+SELECT product_id, seller_id, row_number() OVER (ORDER BY product_id, seller_id) AS new_id
+FROM (SELECT DISTINCT product_id, seller_id FROM seller_products
+      WHERE product_id IS NOT NULL AND seller_id IS NOT NULL)"""

@@ -46,6 +46,7 @@ CASES = {
     "republished_marts": (jobs.republished_marts, sql.MART_ROW_COUNTS_SQL),
     "stream_silver": (jobs.streamed_silver, sql.ORDER_STREAM_JOB_SQL),
     "stream_source": (jobs.streamed_records, sql.STREAM_SOURCE_SQL),
+    "surrogate_keys": (jobs.listing_keys, sql.SURROGATE_KEYS_SQL),
 }
 
 
