@@ -500,3 +500,18 @@ def master_data_generation(spark: SparkSession, root: str) -> DataFrame:
     stock.write.mode("overwrite").parquet(f"{out}/warehouse_inventory")
     written["warehouse_inventory"] = spark.read.parquet(f"{out}/warehouse_inventory")
     return scan_summary(spark, written)
+
+
+def streamed_unique_orders(spark: SparkSession, root: str, delay: str = "1 hour") -> DataFrame:
+    """Stream the topic dump through the order de-duplication into an
+    exactly-once file sink and read the emitted events."""
+    from .session import fresh_location
+    from .streaming.dedup import dedup_valid_orders
+    from .streaming.sources import record_files, topic_dump_glob
+    out = fresh_location(spark, "order-dedup")
+    query = (dedup_valid_orders(record_files(spark, topic_dump_glob(root)), delay)
+             .writeStream.format("parquet").outputMode("append")
+             .option("path", f"{out}/data").option("checkpointLocation", f"{out}/_checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return spark.read.parquet(f"{out}/data")
