@@ -19,7 +19,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ..operators.enrich import Enricher
@@ -72,9 +72,15 @@ def process_batch(records: DataFrame, batch_id: int, enricher: Enricher, landing
         if invalid_n:
             landing.write_batch("dead_letter", dead_letter_rows(invalid, received_at), batch_id)
         enriched = enricher.enrich(valid, carry=RECORD_CARRY).persist(StorageLevel.MEMORY_AND_DISK)
-        enriched_n = enriched.count() if valid_n else 0
-        if enriched_n:
-            landing.write_batch("silver", silver_rows(enriched), batch_id)
+        enriched_n = 0
+        if valid_n:
+            # Left joins keep every valid event, so silver is empty exactly
+            # when there are no valid events; its row count comes from the
+            # write itself.
+            seen = Observation("silver")
+            landing.write_batch("silver", silver_rows(enriched).observe(
+                seen, F.count(F.lit(1)).alias("rows")), batch_id)
+            enriched_n = int(seen.get["rows"])
         if marts == "batch":
             publish_marts(landing, enriched, classified)
         elif marts == "state":

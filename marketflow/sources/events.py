@@ -51,4 +51,8 @@ def encode_events(events: DataFrame, carry: list[str] | None = None) -> DataFram
     carry = RECORD_KEYS if carry is None else carry
     body = F.struct(*[F.col(f) for f in EVENT_FIELDS[:-1]],
                     format_event_time(F.col("timestamp")).alias("timestamp"))
-    return events.select(*carry, F.to_json(body, {"ignoreNullFields": "false"}).alias("value"))
+    text = F.to_json(body, {"ignoreNullFields": "false"})
+    # The JSON writer quotes non-finite doubles; events carry them as bare
+    # NaN / Infinity tokens, which the decoder also accepts.
+    text = F.regexp_replace(text, r'"(selling_price|amount)":"(NaN|-?Infinity)"', r'"$1":$2')
+    return events.select(*carry, text.alias("value"))
