@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the order queries return.
+"""SQL statements (DuckDB dialect) stating what the order queries return.
 
 Each constant is a complete query over views named like the stored tables
 (``order_events``, ``customers``, ...). Tests run them with DuckDB and compare

@@ -2,7 +2,7 @@
 columns, text lengths, references and defaults.
 
 The registry drives typed reads (CSV and Parquet), the load checks and the
-load order, so each table's contract is stated once.
+load order, so each table is described once.
 """
 
 from __future__ import annotations

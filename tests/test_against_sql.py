@@ -1,4 +1,4 @@
-"""Each order query agrees with its reference SQL, run by DuckDB, on the
+"""Each order query agrees with its SQL statement, run by DuckDB, on the
 regular tables and on the small copy with nulls, repeats and odd records."""
 
 import pytest
