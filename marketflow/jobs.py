@@ -102,17 +102,17 @@ def rejection_ranking(spark: SparkSession, root: str) -> DataFrame:
     return error_summary(OrderPipeline(spark, root).classified)
 
 
-# Distinct counts are HyperLogLog++ estimates; 1% relative standard deviation
-# keeps every group well inside a 5% error band.
-APPROX_RSD = 0.01
+# Distinct counts are HLL sketch estimates with 2^14 buckets: about 0.8%
+# relative error on large sets, near-exact on small ones.
+APPROX_LG_K = 14
 
 
 def daily_sales_approx(spark: SparkSession, root: str) -> DataFrame:
-    return OrderPipeline(spark, root).mart("sales", approx_rsd=APPROX_RSD)
+    return OrderPipeline(spark, root).mart("sales", approx_lg_k=APPROX_LG_K)
 
 
 def category_sales_approx(spark: SparkSession, root: str) -> DataFrame:
-    return OrderPipeline(spark, root).mart("category", approx_rsd=APPROX_RSD)
+    return OrderPipeline(spark, root).mart("category", approx_lg_k=APPROX_LG_K)
 
 
 def pipeline_counters(spark: SparkSession, root: str) -> DataFrame:

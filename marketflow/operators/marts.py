@@ -129,19 +129,22 @@ def part_names(mart: Mart) -> list[str]:
     return names
 
 
-def partials(prepared: DataFrame, mart: Mart, approx_rsd: float | None = None) -> DataFrame:
+def partials(prepared: DataFrame, mart: Mart, approx_lg_k: int | None = None) -> DataFrame:
     """One aggregate pass: additive parts and distinct counts per group.
 
-    With ``approx_rsd`` the distinct counts are HyperLogLog++ estimates with
-    that relative standard deviation instead of exact counts.
+    With ``approx_lg_k`` the distinct counts are estimates from HLL sketches
+    with 2^lg_k buckets (mergeable, fixed size per group). Small sets are
+    counted almost exactly by the sketch's list mode; large ones have a
+    relative error near 1.04 / sqrt(2^lg_k).
     """
     parts = _parts()
     aggs = [parts[p][0].alias(p) for p in part_names(mart)]
     for measure, member in distinct_members(mart).items():
-        if approx_rsd is None:
+        if approx_lg_k is None:
             aggs.append(F.count_distinct(member).alias(measure))
         else:
-            aggs.append(F.approx_count_distinct(member, approx_rsd).alias(measure))
+            sketch = F.hll_sketch_agg(F.col(member), approx_lg_k)
+            aggs.append(F.hll_sketch_estimate(sketch).alias(measure))
     return prepared.groupBy(*mart.keys).agg(*aggs)
 
 
@@ -193,7 +196,7 @@ def finish(parts: DataFrame, mart: Mart) -> DataFrame:
     return out
 
 
-def build_mart(enriched: DataFrame, mart: Mart | str, approx_rsd: float | None = None) -> DataFrame:
+def build_mart(enriched: DataFrame, mart: Mart | str, approx_lg_k: int | None = None) -> DataFrame:
     """A mart over enriched events, as declared in ``MARTS``."""
     mart = MARTS[mart] if isinstance(mart, str) else mart
-    return finish(partials(prepare(enriched), mart, approx_rsd), mart)
+    return finish(partials(prepare(enriched), mart, approx_lg_k), mart)

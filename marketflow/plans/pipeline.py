@@ -61,7 +61,7 @@ class OrderPipeline:
     def enriched(self) -> DataFrame:
         return self.enricher.enrich(self.valid)
 
-    def mart(self, name: str, approx_rsd: float | None = None) -> DataFrame:
+    def mart(self, name: str, approx_lg_k: int | None = None) -> DataFrame:
         if name == "data_quality":
             return data_quality_mart(self.classified)
-        return build_mart(self.enriched, MARTS[name], approx_rsd)
+        return build_mart(self.enriched, MARTS[name], approx_lg_k)
