@@ -278,17 +278,15 @@ def history_marts(spark: SparkSession, root: str) -> DataFrame:
     """Build all eight marts over the whole topic, publish each, and report
     the rows written per published table.
 
-    Decoding and enrichment run once: the enriched rows are written to the
-    silver table and every mart reads that table back.
+    The whole topic is processed as batch 0: the raw records are decoded
+    once into a staged table in the shared folder, bronze, dead letters and
+    silver are landed from it, and the marts read silver back.
     """
     from pyspark.sql import functions as F
-    from .plans.batch import publish_marts
-    from .sinks.landing import silver_rows
+    from .plans.batch import process_batch
     landing = _landing(spark, "history")
     p = OrderPipeline(spark, root)
-    landing.write_batch("silver", silver_rows(p.enriched), 0)
-    silver = landing.read("silver").drop("batch_id")
-    publish_marts(landing, silver, p.classified)
+    process_batch(p.records, 0, p.enricher, landing, marts="batch", stage="table")
     return _published_counts(landing, _mart_tables(), "mart_name") \
         .withColumnRenamed("row_count", "rows_written").select("mart_name", F.col("rows_written").cast("long"))
 

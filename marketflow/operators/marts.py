@@ -193,9 +193,21 @@ def finish(parts: DataFrame, mart: Mart) -> DataFrame:
     out = parts.select(*mart.keys, *[exprs[m].alias(m) for m in mart.measures])
     if mart.sort_by_revenue:
         out = out.orderBy(F.col("total_revenue").desc_nulls_last(), *mart.keys)
+    _CACHED[id(out)] = parts if grand is not None else None
     return out
 
 
+# Cached grouped parts behind each finished mart, released after publishing.
+_CACHED: dict[int, DataFrame | None] = {}
+
+
+def release(mart_df: DataFrame) -> None:
+    """Drop the cached grouped rows a finished mart was built on."""
+    parts = _CACHED.pop(id(mart_df), None)
+    if parts is not None:
+        parts.unpersist()
+
+
 def build_mart(enriched: DataFrame, mart: Mart | str, approx_lg_k: int | None = None) -> DataFrame:
     """A mart over enriched events, as declared in ``MARTS``."""
     mart = MARTS[mart] if isinstance(mart, str) else mart

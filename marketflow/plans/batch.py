@@ -2,10 +2,12 @@
 
 ``process_batch`` lands one slice of topic records:
 
-1. decode and classify once, and keep the result for reuse (persisted);
+1. decode and classify once, and keep the result for reuse (persisted for
+   micro-batches, or written to the shared folder for whole-table runs);
 2. append bronze (all events) and dead letters (rejected events) for this
    batch id, skipping empty outputs;
-3. enrich the valid events once (persisted), append silver;
+3. enrich the valid events once and append silver; the marts read the
+   written silver rows back;
 4. rebuild the marts from this batch (or hand the batch to an all-time
    state keeper) and overwrite the published tables;
 5. write the batch's counter row last, marking the batch complete.
@@ -16,6 +18,7 @@ leaves the tables unchanged.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -23,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ..operators.enrich import Enricher
-from ..operators.marts import MARTS, PUBLISHED, build_mart
+from ..operators.marts import MARTS, PUBLISHED, build_mart, release
 from ..operators.quality import batch_metrics_row, data_quality_mart
 from ..operators.rules import classify, split_valid
 from ..sinks.landing import Landing, bronze_rows, dead_letter_rows, silver_rows
@@ -40,27 +43,62 @@ class BatchCounts:
     enriched: int
 
 
-def publish_marts(landing: Landing, enriched: DataFrame, classified: DataFrame) -> dict[str, DataFrame]:
-    """Overwrite the eight published marts from the given rows."""
+def publish_marts(landing: Landing, enriched: DataFrame, classified: DataFrame,
+                  parallel: int = 4) -> dict[str, DataFrame]:
+    """Overwrite the eight published marts from the given rows.
+
+    The eight writes are independent jobs; up to ``parallel`` of them are
+    submitted at once so small marts do not wait on each other.
+    """
     marts = {MARTS[name].table: build_mart(enriched, name) for name in PUBLISHED}
     marts["analytics_data_quality"] = data_quality_mart(classified)
-    for table, mart in marts.items():
-        landing.publish(table, mart)
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for done in [pool.submit(landing.publish, t, m) for t, m in marts.items()]:
+            done.result()
+    for mart in marts.values():
+        release(mart)
     return marts
 
 
+class Stage:
+    """Keeps an intermediate result for reuse within one batch.
+
+    ``"memory"`` persists it (bounded micro-batches); ``"table"`` writes it
+    to the shared folder and reads it back, which cuts the lineage and
+    survives lost executors (whole-table runs).
+    """
+
+    def __init__(self, landing: Landing, batch_id: int, how: str = "memory"):
+        self.landing, self.batch_id, self.how = landing, batch_id, how
+        self.kept: list[DataFrame] = []
+
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        if self.how == "table":
+            path = self.landing.path(f"_stage/{name}/batch_id={self.batch_id}")
+            df.write.mode("overwrite").parquet(path)
+            return df.sparkSession.read.parquet(path)
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self.kept.append(kept)
+        return kept
+
+    def release(self) -> None:
+        for df in self.kept:
+            df.unpersist()
+
+
 def process_batch(records: DataFrame, batch_id: int, enricher: Enricher, landing: Landing,
                   received_at: Column | None = None, marts: str = "batch",
-                  state=None) -> BatchCounts:
+                  state=None, stage: str = "memory") -> BatchCounts:
     """Land one batch of topic records; see the module docstring.
 
     ``marts``: "batch" rebuilds the marts from this batch alone, "state"
     passes the batch to ``state`` (an ``AllTimeMarts``) which republishes
-    all-time marts, "none" skips them.
+    all-time marts, "none" skips them. ``stage`` chooses how the classified
+    and enriched rows are kept for reuse (see ``Stage``); either way the raw
+    records are decoded once.
     """
-    decoded = decode_events(records, RECORD_CARRY)
-    classified = classify(decoded).persist(StorageLevel.MEMORY_AND_DISK)
-    enriched = None
+    keep = Stage(landing, batch_id, stage)
+    classified = keep.keep(classify(decode_events(records, RECORD_CARRY)), "classified")
     try:
         row = classified.agg(F.count(F.lit(1)).alias("raw"),
                              F.count_if(F.col("reason").isNull()).alias("valid")).first()
@@ -71,16 +109,18 @@ def process_batch(records: DataFrame, batch_id: int, enricher: Enricher, landing
         valid, invalid = split_valid(classified)
         if invalid_n:
             landing.write_batch("dead_letter", dead_letter_rows(invalid, received_at), batch_id)
-        enriched = enricher.enrich(valid, carry=RECORD_CARRY).persist(StorageLevel.MEMORY_AND_DISK)
         enriched_n = 0
         if valid_n:
             # Left joins keep every valid event, so silver is empty exactly
             # when there are no valid events; its row count comes from the
-            # write itself.
+            # write itself, and the marts read the written rows back.
             seen = Observation("silver")
-            landing.write_batch("silver", silver_rows(enriched).observe(
+            landing.write_batch("silver", silver_rows(enricher.enrich(valid)).observe(
                 seen, F.count(F.lit(1)).alias("rows")), batch_id)
             enriched_n = int(seen.get["rows"])
+            enriched = landing.read_batch("silver", batch_id)
+        else:
+            enriched = enricher.enrich(valid)
         if marts == "batch":
             publish_marts(landing, enriched, classified)
         elif marts == "state":
@@ -90,6 +130,4 @@ def process_batch(records: DataFrame, batch_id: int, enricher: Enricher, landing
             batch_id, raw, enriched_n, invalid_n, records.sparkSession), batch_id)
         return counts
     finally:
-        classified.unpersist()
-        if enriched is not None:
-            enriched.unpersist()
+        keep.release()

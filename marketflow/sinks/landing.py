@@ -79,6 +79,13 @@ class Landing:
         """Replace the rows of ``batch_id`` in ``table`` (idempotent)."""
         rows.write.mode("overwrite").parquet(f"{self.path(table)}/batch_id={int(batch_id)}")
 
+    def read_batch(self, table: str, batch_id: int) -> DataFrame:
+        """The rows one batch wrote to a landing table (without ``batch_id``)."""
+        schema = T._parse_datatype_string(LANDING_DDL[table])
+        fields = [f for f in schema.fields if f.name != "batch_id"]
+        return self.spark.read.schema(T.StructType(fields)).parquet(
+            f"{self.path(table)}/batch_id={int(batch_id)}")
+
     def read(self, table: str) -> DataFrame:
         """A landing table with ``batch_id`` first; empty if never written."""
         ddl = LANDING_DDL[table]

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from ..operators.marts import (MARTS, PUBLISHED, distinct_members, finish, merge_partials,
-                               part_names, partials, prepare)
+                               partials, prepare, release)
 from ..operators.quality import quality_from_counts, reason_counts
 from ..sinks.landing import Landing
 
@@ -80,7 +80,9 @@ class AllTimeMarts:
                 counts = (self.spark.read.parquet(path).groupBy(*mart.keys)
                           .agg(F.count(F.lit(1)).alias(measure)))
                 table = _join_null_safe(table, counts, list(mart.keys)).fillna(0, [measure])
-            self.landing.publish(mart.table, finish(table, mart))
+            published = finish(table, mart)
+            self.landing.publish(mart.table, published)
+            release(published)
         if self.quality:
             counts = reason_counts(classified)
             if prev is not None:
