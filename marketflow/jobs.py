@@ -237,13 +237,22 @@ def silver_landing(spark: SparkSession, root: str) -> DataFrame:
     return landing.read("silver")
 
 
-def dead_letter_landing(spark: SparkSession, root: str, received_at=None) -> DataFrame:
-    """Rejected events landed with reason and arrival time as batch 0, read back."""
+def dead_letter_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected events landed as batch 0 with their reason, read back.
+
+    Over a topic dump the arrival time of a record is its append time, so
+    ``received_at`` is the record's ``kafka_timestamp``.
+    """
+    from pyspark.sql import functions as F
+    from .operators.rules import classify, split_valid
     from .sinks.landing import dead_letter_rows
+    from .sources.events import decode_events
     landing = _landing(spark, "dead-letter")
-    invalid = OrderPipeline(spark, root).invalid
+    decoded = decode_events(read_records(spark, root),
+                            ["kafka_partition", "kafka_offset", "kafka_timestamp"])
+    invalid = split_valid(classify(decoded))[1]
     if not invalid.isEmpty():
-        landing.write_batch("dead_letter", dead_letter_rows(invalid, received_at), 0)
+        landing.write_batch("dead_letter", dead_letter_rows(invalid, F.col("kafka_timestamp")), 0)
     return landing.read("dead_letter")
 
 

@@ -191,21 +191,22 @@ def enrichment_misses(valid: DataFrame, dims: dict[str, DataFrame]) -> DataFrame
     sellers = keys(dims["sellers"], "seller_id").dropDuplicates(["seller_id"])
     whs = keys(dims["warehouses"], "warehouse_id").dropDuplicates(["warehouse_id"])
     prods = keys(dims["products"], "product_id", "brand_id", "category_id")
-    prods = left_lookup(prods, brands, ["brand_id"])
-    prods = left_lookup(prods, cats, ["category_id"])
+    prods = left_lookup(prods, brands, ["brand_id"], False)
+    prods = left_lookup(prods, cats, ["category_id"], False)
     listing = keys(dims["seller_products"], "seller_product_id", "seller_id", "product_id")
-    listing = left_lookup(listing, sellers, ["seller_id"])
-    listing = left_lookup(listing, prods, ["product_id"])
+    listing = left_lookup(listing, sellers, ["seller_id"], False)
+    listing = left_lookup(listing, prods, ["product_id"], False)
     stock = keys(dims["warehouse_inventory"], "warehouse_inventory_id", "warehouse_id")
-    stock = left_lookup(stock, whs, ["warehouse_id"])
+    stock = left_lookup(stock, whs, ["warehouse_id"], False)
     cust = keys(dims["customers"], "customer_id").dropDuplicates(["customer_id"])
+    fits = fits_broadcast([cust, listing, stock])
 
     ev = valid.select(F.col("customer_id").cast("long").alias("customer_id"),
                       F.col("seller_product_id").cast("long").alias("seller_product_id"),
                       F.col("warehouse_inventory_id").cast("long").alias("warehouse_inventory_id"))
-    ev = left_lookup(ev, cust, ["customer_id"])
-    ev = left_lookup(ev, listing, ["seller_product_id"])
-    ev = left_lookup(ev, stock, ["warehouse_inventory_id"])
+    ev = left_lookup(ev, cust, ["customer_id"], fits[0])
+    ev = left_lookup(ev, listing, ["seller_product_id"], fits[1])
+    ev = left_lookup(ev, stock, ["warehouse_inventory_id"], fits[2])
 
     def missed(key: str, flag: str):
         return F.count_if(F.col(key).isNotNull() & F.col(flag).isNull())

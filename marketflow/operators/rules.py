@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.money import finite
+from .enrich import fits_broadcast
 
 
 @dataclass(frozen=True)
@@ -108,9 +109,10 @@ def strict_classify(classified: DataFrame, customers: DataFrame, seller_products
                        F.col("seller_product_id").cast("int").alias("seller_product_id"))
                .where("warehouse_inventory_id is not null and seller_product_id is not null")
                .distinct().withColumn("_known_stock", F.lit(True)))
-    flagged = lookup(classified, known_c, ["customer_id"])
-    flagged = lookup(flagged, known_l, ["seller_product_id"])
-    flagged = lookup(flagged, known_s, ["warehouse_inventory_id", "seller_product_id"])
+    fits = fits_broadcast([known_c, known_l, known_s])
+    flagged = lookup(classified, known_c, ["customer_id"], fits[0])
+    flagged = lookup(flagged, known_l, ["seller_product_id"], fits[1])
+    flagged = lookup(flagged, known_s, ["warehouse_inventory_id", "seller_product_id"], fits[2])
     flagged = flagged.fillna(False, ["_known_customer", "_known_listing", "_known_stock"])
     reason = F.coalesce(F.col("reason"), first_match(STRICT_RULES))
     return flagged.withColumn("reason", reason).drop("_known_customer", "_known_listing",

@@ -479,3 +479,7 @@ SURROGATE_KEYS_SQL = """
 SELECT product_id, seller_id, row_number() OVER (ORDER BY product_id, seller_id) AS new_id
 FROM (SELECT DISTINCT product_id, seller_id FROM seller_products
       WHERE product_id IS NOT NULL AND seller_id IS NOT NULL)"""
+
+SINK_DEAD_LETTER_SQL = ("WITH " + CLASSIFIED_CTE + "\nSELECT CAST(0 AS BIGINT) AS batch_id, "
+                        + _BRONZE_COLS + ", reason AS rejection_reason, kafka_timestamp AS received_at "
+                        "FROM classified WHERE reason IS NOT NULL")

@@ -41,6 +41,7 @@ CASES = {
     "order_totals": (jobs.order_totals_job, sql.ORDER_TOTALS_SQL),
     "sink_bronze": (jobs.bronze_landing, sql.SINK_BRONZE_SQL),
     "sink_silver": (jobs.silver_landing, sql.SINK_SILVER_SQL),
+    "sink_dead_letter": (jobs.dead_letter_landing, sql.SINK_DEAD_LETTER_SQL),
     "replay": (jobs.replayed_landing, sql.SINK_BATCH_REPLAY_SQL),
     "history_marts": (jobs.history_marts, sql.BATCH_HISTORY_MARTS_SQL),
     "republished_marts": (jobs.republished_marts, sql.MART_ROW_COUNTS_SQL),
