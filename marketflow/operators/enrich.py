@@ -97,6 +97,44 @@ def left_lookup(facts: DataFrame, dim: DataFrame, keys: list[str],
     return facts.join(dim, keys, "left").select(*facts.columns, *added)
 
 
+# A key holding at least this share of the fact rows is hot.
+HOT_KEY_SHARE = 0.01
+# Hot keys are spread over this many salted join tasks.
+HOT_KEY_SALTS = 32
+
+
+def salted_left_lookup(facts: DataFrame, dim: DataFrame, key: str,
+                       hot_share: float = HOT_KEY_SHARE, salts: int = HOT_KEY_SALTS) -> DataFrame:
+    """Left join for a dimension too large to broadcast, with hot keys split.
+
+    Keys holding at least ``hot_share`` of the fact rows are found by one
+    aggregate (combined map-side); there are at most ``1 / hot_share`` of
+    them, so that list is broadcast. Fact rows of a hot key get one of
+    ``salts`` salts from a hash of the row; the dimension rows of hot keys
+    are repeated once per salt; other keys keep salt 0. The join on
+    (key, salt) then spreads each hot key over ``salts`` tasks and returns
+    exactly the rows of the plain left join.
+    """
+    spark = facts.sparkSession
+    counts = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = facts.select(F.count(F.lit(1))).scalar()
+    hot = counts.where(F.col("_n") >= F.greatest(F.lit(1.0), total * F.lit(hot_share))) \
+        .select(key, F.lit(True).alias("_hot"))
+    hot = F.broadcast(hot)
+    row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
+    salted_facts = (facts.join(hot, key, "left")
+                    .withColumn("_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salts)))
+                                .otherwise(F.lit(0)).cast("int"))
+                    .drop("_hot"))
+    salted_dim = (dim.join(hot, key, "left")
+                  .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
+                                                 .otherwise(F.array(F.lit(0)))))
+                  .drop("_hot"))
+    added = [c for c in dim.columns if c != key]
+    out = salted_facts.join(salted_dim, [key, "_salt"], "left")
+    return out.select(*facts.columns, *added)
+
+
 def listing_profile(seller_products: DataFrame, sellers: DataFrame, products: DataFrame,
                     brands: DataFrame, categories: DataFrame) -> DataFrame:
     """One row per listing row (and per dimension match) with its seller,
@@ -143,7 +181,9 @@ SILVER_COLUMNS = EVENT_COLUMNS + [
 class Enricher:
     """Holds the three prepared profiles so that many batches reuse them."""
 
-    def __init__(self, dims: dict[str, DataFrame]):
+    def __init__(self, dims: dict[str, DataFrame], budget_bytes: int = BROADCAST_BYTES):
+        self.budget_bytes = budget_bytes
+        self.broadcast: dict[str, bool] = {}
         self.customers = customer_profile(dims["customers"])
         self.listings = listing_profile(dims["seller_products"], dims["sellers"],
                                         dims["products"], dims["brands"], dims["categories"])
@@ -155,19 +195,28 @@ class Enricher:
         if self._decided is None:
             named = [("customers", self.customers), ("listings", self.listings),
                      ("stock", self.stock)]
-            fits = fits_broadcast([df for _, df in named])
+            fits = fits_broadcast([df for _, df in named], self.budget_bytes)
+            self.broadcast = {name: ok for (name, _), ok in zip(named, fits)}
             self._decided = {name: (F.broadcast(df) if ok else df)
                              for (name, df), ok in zip(named, fits)}
         return self._decided
 
     def enrich(self, valid: DataFrame, carry: list[str] | None = None) -> DataFrame:
-        """The 26 silver columns (after any ``carry`` columns) for valid events."""
+        """The 26 silver columns (after any ``carry`` columns) for valid events.
+
+        Proven-small profiles are broadcast; a larger one is joined with hot
+        keys salted (``salted_left_lookup``), so a listing or customer that
+        carries a large share of the events does not land in one task.
+        """
         carry = carry or []
         p = self._profiles()
         out = valid.select(*carry, *EVENT_COLUMNS)
-        out = left_lookup(out, p["customers"], ["customer_id"], broadcast=False)
-        out = left_lookup(out, p["listings"], ["seller_product_id"], broadcast=False)
-        out = left_lookup(out, p["stock"], ["warehouse_inventory_id"], broadcast=False)
+        for name, key in [("customers", "customer_id"), ("listings", "seller_product_id"),
+                          ("stock", "warehouse_inventory_id")]:
+            if self.broadcast[name]:
+                out = left_lookup(out, p[name], [key], broadcast=False)
+            else:
+                out = salted_left_lookup(out, p[name], key)
         return out.select(*carry, *SILVER_COLUMNS)
 
 
