@@ -150,8 +150,13 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
     otherwise decode in a handful of tasks. On a large multi-file table the
     scan already has enough splits and nothing is shuffled.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the underlying RDDs keep the scan as is.
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 

@@ -22,9 +22,8 @@ def test_salted_join_equals_plain_join(spark):
     salted = salted_left_lookup(facts, dim, "k", hot_share=0.05, salts=8)
     assert sorted(map(tuple, salted.select("fact_id", "k", "v").collect())) == \
         sorted(map(tuple, plain.collect()))
-    per_task = (salted.where("k = 1").groupBy("_salt").count().collect()
-                if "_salt" in salted.columns else None)
-    assert per_task is None
+    plan = salted._jdf.queryExecution().executedPlan().toString()
+    assert "_salt" in plan
 
 
 def test_enrichment_without_broadcast_matches(spark):
