@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from ..session import path_exists
 
 from ..operators.checks import (dangling_references, duplicate_keys, null_counts,
                                 overlong_text, uncastable_values)
@@ -54,11 +54,7 @@ def violations(df: DataFrame, table_name: str, parents: dict[str, DataFrame] | N
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
+    return path_exists(spark, path)
 
 
 def load_frame(df: DataFrame, table_name: str, target: str, parents: dict[str, DataFrame] | None = None,
@@ -82,10 +78,9 @@ def bulk_load(spark: SparkSession, table_name: str, csv_path: str, target: str,
 
     A missing file is skipped without error.
     """
-    try:
-        raw = read_csv_strings(spark, csv_path)
-    except AnalysisException:
+    if not path_exists(spark, csv_path):
         return LoadResult(table_name, SKIPPED)
+    raw = read_csv_strings(spark, csv_path)
     typed = read_csv_typed(spark, csv_path, TABLES[table_name])
     return load_frame(typed, table_name, target, parents, reset, raw=raw)
 

@@ -50,3 +50,12 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, purpose: str) -> str:
     """A new, unused location under the shared folder for one run's outputs."""
     return f"{shared_dir(spark)}/marketflow/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path
+    names (local, HDFS, object stores), asked through Hadoop's FileSystem."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))

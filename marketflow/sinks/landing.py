@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
+from ..session import path_exists
 
 from ..functions.money import to_money
 from ..operators.enrich import EVENT_COLUMNS, SILVER_COLUMNS
@@ -90,10 +90,9 @@ class Landing:
         """A landing table with ``batch_id`` first; empty if never written."""
         ddl = LANDING_DDL[table]
         schema = T._parse_datatype_string(ddl)
-        try:
-            df = self.spark.read.schema(schema).parquet(self.path(table))
-        except AnalysisException:
+        if not path_exists(self.spark, self.path(table)):
             return self.spark.createDataFrame([], schema)
+        df = self.spark.read.schema(schema).parquet(self.path(table))
         return df.select(*[f.name for f in schema.fields])
 
     def publish(self, table: str, mart: DataFrame) -> None:

@@ -22,7 +22,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
+from ..session import path_exists
 
 from ..operators.marts import (MARTS, PUBLISHED, distinct_members, finish, merge_partials,
                                partials, prepare, release)
@@ -48,10 +48,9 @@ class AllTimeMarts:
         return None if row[0] is None else int(row[0])
 
     def _read(self, path: str, schema: T.StructType) -> DataFrame:
-        try:
+        if path_exists(self.spark, path):
             return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        return self.spark.createDataFrame([], schema)
 
     def update(self, batch_id: int, enriched: DataFrame, classified: DataFrame) -> None:
         prev = self._previous_version(batch_id)
