@@ -17,6 +17,7 @@ and members), not with the number of events seen.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,44 +53,59 @@ class AllTimeMarts:
             return self.spark.read.schema(schema).parquet(path)
         return self.spark.createDataFrame([], schema)
 
-    def update(self, batch_id: int, enriched: DataFrame, classified: DataFrame) -> None:
+    def update(self, batch_id: int, enriched: DataFrame, classified: DataFrame,
+               parallel: int = 4) -> None:
+        """Merge one batch into every mart's state and republish the marts.
+
+        Marts are independent, so up to ``parallel`` of them are updated at
+        once.
+        """
         prev = self._previous_version(batch_id)
         prepared = prepare(enriched)
-        for name in self.names:
-            mart = MARTS[name]
-            new_parts = partials(prepared, _without_distincts(mart))
-            parts = new_parts
-            if prev is not None:
-                old = self._read(self._path("parts", name, f"v={prev}"), new_parts.schema)
-                parts = old.unionByName(new_parts)
-            merged = merge_partials(parts, mart).select(
-                *[F.col(f.name).cast(f.dataType) for f in new_parts.schema.fields])
-            merged.write.mode("overwrite").parquet(self._path("parts", name, f"v={batch_id}"))
-            table = self.spark.read.parquet(self._path("parts", name, f"v={batch_id}"))
-            for measure, member in distinct_members(mart).items():
-                new_members = (prepared.where(F.col(member).isNotNull())
-                               .select(*mart.keys, F.col(member).alias("_member")).distinct())
-                members = new_members
-                if prev is not None:
-                    old = self._read(self._path("members", name, measure, f"v={prev}"),
-                                     new_members.schema)
-                    members = old.unionByName(new_members).distinct()
-                path = self._path("members", name, measure, f"v={batch_id}")
-                members.write.mode("overwrite").parquet(path)
-                counts = (self.spark.read.parquet(path).groupBy(*mart.keys)
-                          .agg(F.count(F.lit(1)).alias(measure)))
-                table = _join_null_safe(table, counts, list(mart.keys)).fillna(0, [measure])
-            published = finish(table, mart)
-            self.landing.publish(mart.table, published)
-            release(published)
-        if self.quality:
-            counts = reason_counts(classified)
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            futures = [pool.submit(self._update_mart, name, batch_id, prev, prepared)
+                       for name in self.names]
+            if self.quality:
+                futures.append(pool.submit(self._update_quality, batch_id, prev, classified))
+            for f in futures:
+                f.result()
+
+    def _update_mart(self, name: str, batch_id: int, prev: int | None, prepared: DataFrame) -> None:
+        mart = MARTS[name]
+        new_parts = partials(prepared, _without_distincts(mart))
+        parts = new_parts
+        if prev is not None:
+            old = self._read(self._path("parts", name, f"v={prev}"), new_parts.schema)
+            parts = old.unionByName(new_parts)
+        merged = merge_partials(parts, mart).select(
+            *[F.col(f.name).cast(f.dataType) for f in new_parts.schema.fields])
+        merged.write.mode("overwrite").parquet(self._path("parts", name, f"v={batch_id}"))
+        table = self.spark.read.parquet(self._path("parts", name, f"v={batch_id}"))
+        for measure, member in distinct_members(mart).items():
+            new_members = (prepared.where(F.col(member).isNotNull())
+                           .select(*mart.keys, F.col(member).alias("_member")).distinct())
+            members = new_members
             if prev is not None:
-                old = self._read(self._path("reasons", f"v={prev}"), counts.schema)
-                counts = old.unionByName(counts).groupBy("reason").agg(F.sum("n").alias("n"))
-            counts.write.mode("overwrite").parquet(self._path("reasons", f"v={batch_id}"))
-            stored = self.spark.read.parquet(self._path("reasons", f"v={batch_id}"))
-            self.landing.publish("analytics_data_quality", quality_from_counts(stored))
+                old = self._read(self._path("members", name, measure, f"v={prev}"),
+                                 new_members.schema)
+                members = old.unionByName(new_members).distinct()
+            path = self._path("members", name, measure, f"v={batch_id}")
+            members.write.mode("overwrite").parquet(path)
+            counts = (self.spark.read.parquet(path).groupBy(*mart.keys)
+                      .agg(F.count(F.lit(1)).alias(measure)))
+            table = _join_null_safe(table, counts, list(mart.keys)).fillna(0, [measure])
+        published = finish(table, mart)
+        self.landing.publish(mart.table, published)
+        release(published)
+
+    def _update_quality(self, batch_id: int, prev: int | None, classified: DataFrame) -> None:
+        counts = reason_counts(classified)
+        if prev is not None:
+            old = self._read(self._path("reasons", f"v={prev}"), counts.schema)
+            counts = old.unionByName(counts).groupBy("reason").agg(F.sum("n").alias("n"))
+        counts.write.mode("overwrite").parquet(self._path("reasons", f"v={batch_id}"))
+        stored = self.spark.read.parquet(self._path("reasons", f"v={batch_id}"))
+        self.landing.publish("analytics_data_quality", quality_from_counts(stored))
 
 
 def _without_distincts(mart):
