@@ -30,6 +30,7 @@ from ..operators.marts import MARTS, PUBLISHED, build_mart, release
 from ..operators.quality import batch_metrics_row, data_quality_mart
 from ..operators.rules import classify, split_valid
 from ..sinks.landing import Landing, bronze_rows, dead_letter_rows, silver_rows
+from ..session import remove_own_path
 from ..sources.events import decode_events
 
 RECORD_CARRY = ["kafka_partition", "kafka_offset", "kafka_timestamp"]
@@ -71,19 +72,24 @@ class Stage:
     def __init__(self, landing: Landing, batch_id: int, how: str = "memory"):
         self.landing, self.batch_id, self.how = landing, batch_id, how
         self.kept: list[DataFrame] = []
+        self.written: list[str] = []
 
     def keep(self, df: DataFrame, name: str) -> DataFrame:
         if self.how == "table":
             path = self.landing.path(f"_stage/{name}/batch_id={self.batch_id}")
             df.write.mode("overwrite").parquet(path)
+            self.written.append(path)
             return df.sparkSession.read.parquet(path)
         kept = df.persist(StorageLevel.MEMORY_AND_DISK)
         self.kept.append(kept)
         return kept
 
     def release(self) -> None:
+        """Free what this batch kept; staged tables it wrote are removed."""
         for df in self.kept:
             df.unpersist()
+        for path in self.written:
+            remove_own_path(self.landing.spark, path)
 
 
 def process_batch(records: DataFrame, batch_id: int, enricher: Enricher, landing: Landing,

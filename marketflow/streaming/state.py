@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from ..session import path_exists
+from ..session import path_exists, remove_own_path
 
 from ..operators.marts import (MARTS, PUBLISHED, distinct_members, finish, merge_partials,
                                partials, prepare, release)
@@ -37,6 +37,9 @@ class AllTimeMarts:
         self.spark: SparkSession = landing.spark
         self.names = PUBLISHED if marts is None else marts
         self.quality = quality
+        # State versions this instance wrote, oldest first; superseded ones
+        # are removed once two newer versions exist.
+        self.written: list[int] = []
 
     def _path(self, *parts: str) -> str:
         return "/".join([self.landing.path("state"), *parts])
@@ -69,6 +72,21 @@ class AllTimeMarts:
                 futures.append(pool.submit(self._update_quality, batch_id, prev, classified))
             for f in futures:
                 f.result()
+        self._retire(batch_id)
+
+    def _retire(self, batch_id: int) -> None:
+        """Remove state versions this instance wrote that no replay can need:
+        a replay of batch N reads version N-1, so keep the two newest."""
+        if batch_id not in self.written:
+            self.written.append(batch_id)
+        while len(self.written) > 2:
+            old = self.written.pop(0)
+            for name in self.names:
+                remove_own_path(self.spark, self._path("parts", name, f"v={old}"))
+                for measure in distinct_members(MARTS[name]):
+                    remove_own_path(self.spark, self._path("members", name, measure, f"v={old}"))
+            if self.quality:
+                remove_own_path(self.spark, self._path("reasons", f"v={old}"))
 
     def _update_mart(self, name: str, batch_id: int, prev: int | None, prepared: DataFrame) -> None:
         mart = MARTS[name]
