@@ -522,3 +522,21 @@ def streamed_unique_orders(spark: SparkSession, root: str, delay: str = "1 hour"
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return spark.read.parquet(f"{out}/data")
+
+
+def derived_customers(spark: SparkSession, root: str) -> DataFrame:
+    """As many customers as the given table, placed in the warehouse
+    locations: ages 18-70, membership Regular / Prime / Premium at 70/25/5%."""
+    from .operators.synth import gen_customers
+    from .tables import read_table
+    return gen_customers(spark, read_table(spark, root, "warehouses"),
+                         _rows(spark, root, "customers"), SYNTH_SEED, AS_OF)
+
+
+def derived_sellers(spark: SparkSession, root: str) -> DataFrame:
+    """As many sellers as the given table: two-part names, rating 3.5-5.0,
+    80% verified, joined within eight years."""
+    from .operators.synth import gen_sellers
+    from .tables import read_table
+    return gen_sellers(spark, read_table(spark, root, "warehouses"),
+                       _rows(spark, root, "sellers"), SYNTH_SEED, AS_OF)

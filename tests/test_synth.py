@@ -130,3 +130,17 @@ def test_fulfilment_pick_stays_within_the_listing(spark):
             assert r["picked_inventory_id"] is None
     again = jobs.fulfilment_picks(spark, ROOT).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, picks), key=None)
+
+
+def test_customers_and_sellers(spark):
+    from collections import Counter
+    customers = synth.gen_customers(spark, read_table(spark, ROOT, "warehouses"), 20000, 9,
+                                    "2026-06-30 00:00:00").collect()
+    assert sorted(r["customer_id"] for r in customers) == list(range(1, 20001))
+    shares = Counter(r["membership"] for r in customers)
+    for label, want in [("Regular", 0.70), ("Prime", 0.25), ("Premium", 0.05)]:
+        assert abs(shares[label] / 20000 - want) < 0.02
+    assert all(18 <= r["age"] <= 70 and len(r["pincode"]) == 6 for r in customers)
+    sellers = jobs.derived_sellers(spark, ROOT).collect()
+    assert all(3.5 <= float(r["seller_rating"]) <= 5.0 for r in sellers)
+    assert len({r["seller_id"] for r in sellers}) == len(sellers)
