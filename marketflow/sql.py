@@ -483,3 +483,24 @@ FROM (SELECT DISTINCT product_id, seller_id FROM seller_products
 SINK_DEAD_LETTER_SQL = ("WITH " + CLASSIFIED_CTE + "\nSELECT CAST(0 AS BIGINT) AS batch_id, "
                         + _BRONZE_COLS + ", reason AS rejection_reason, kafka_timestamp AS received_at "
                         "FROM classified WHERE reason IS NOT NULL")
+
+_LOAD_ORDER = ["categories", "brands", "sellers", "warehouses", "customers", "return_reasons",
+               "products", "seller_products", "warehouse_inventory", "order_history", "order_items"]
+
+# Tables load parents first, so a table's references are checked against
+# tables already loaded; the run stops at the first table with any problem.
+MASTER_DATA_LOAD_SQL = ("WITH problems AS (\n"
+    "  SELECT table_name FROM (" + CHECK_UNIQUE_SQL + ")\n"
+    "  UNION ALL SELECT table_name FROM (" + CHECK_NOT_NULL_SQL + ") WHERE null_count > 0\n"
+    "  UNION ALL SELECT table_name FROM (" + CHECK_FOREIGN_KEYS_SQL + ")\n"
+    "  UNION ALL SELECT table_name FROM (" + CHECK_TYPES_SQL + ")\n"
+    "),\norder_list AS (\n  " + "\n  UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, {i + 1} AS load_order, (SELECT COUNT(*) FROM {t}) AS n"
+        for i, t in enumerate(_LOAD_ORDER)) + "\n),\n"
+    "flagged AS (SELECT o.*, EXISTS (SELECT 1 FROM problems p WHERE p.table_name = o.table_name) AS bad\n"
+    "            FROM order_list o),\n"
+    "first_bad AS (SELECT COALESCE(MIN(load_order) FILTER (WHERE bad), 99) AS f FROM flagged)\n"
+    "SELECT table_name, CAST(load_order AS INTEGER) AS load_order,\n"
+    "       CAST(CASE WHEN bad THEN 0 ELSE n END AS BIGINT) AS rows_loaded,\n"
+    "       CASE WHEN bad THEN 'FAILED' ELSE 'LOADED' END AS status\n"
+    "FROM flagged, first_bad WHERE load_order <= f")

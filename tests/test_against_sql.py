@@ -48,6 +48,7 @@ CASES = {
     "stream_silver": (jobs.streamed_silver, sql.ORDER_STREAM_JOB_SQL),
     "stream_source": (jobs.streamed_records, sql.STREAM_SOURCE_SQL),
     "surrogate_keys": (jobs.listing_keys, sql.SURROGATE_KEYS_SQL),
+    "master_data_load": (jobs.master_data_load, sql.MASTER_DATA_LOAD_SQL),
 }
 
 
