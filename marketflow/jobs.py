@@ -8,15 +8,33 @@ cluster's shared checkpoint folder and return what they read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
 
-from .operators.enrich import enrichment_misses as _enrichment_misses
+from pyspark.sql import DataFrame, functions as F, SparkSession
+
+from .operators import synth
+from .operators.checks import apply_defaults, check_all
+from .operators.enrich import enrichment_misses as _enrichment_misses, left_lookup
+from .operators.lookups import (fulfilment_pick, listing_tax_rate, offers_by_product,
+    stock_rows_by_listing)
+from .operators.marts import MARTS, PUBLISHED
+from .operators.orders import first_received, inject_faults, order_item_tax
 from .operators.quality import batch_metrics, error_summary
-from .operators.rules import strict_classify as _strict_classify
-from .operators.enrich import left_lookup
+from .operators.rules import classify, split_valid, strict_classify as _strict_classify
+from .operators.synth import (assign_partners, gen_customers, gen_events, gen_orders,
+    gen_products, gen_sellers, gen_warehouses, listing_price, stock_allocation, surrogate_keys)
+from .plans.batch import process_batch, publish_marts
+from .plans.history import fill_order_totals
+from .plans.load import load_all, load_report, scan_summary
 from .plans.pipeline import OrderPipeline
-from .sources.events import encode_events
-from .tables import read_records
+from .session import fresh_location
+from .sinks.landing import bronze_rows, dead_letter_rows, Landing, silver_rows
+from .sources.events import decode_events, encode_events
+from .sources.files import read_csv_typed, with_line_numbers, write_csv
+from .streaming.dedup import dedup_valid_orders
+from .streaming.job import OrderStreamJob
+from .streaming.sources import record_files, topic_dump_glob
+from .tables import LOAD_ORDER, read_dimensions, read_records, read_table, table_path, TABLES
 
 
 # Decoding and validation --------------------------------------------------
@@ -43,8 +61,6 @@ def rejected_events(spark: SparkSession, root: str) -> DataFrame:
 
 def strictly_classified_events(spark: SparkSession, root: str) -> DataFrame:
     p = OrderPipeline(spark, root)
-    from .operators.rules import classify
-    from .sources.events import decode_events
     decoded = decode_events(p.records, ["kafka_partition", "kafka_offset", "kafka_timestamp"])
     strict = _strict_classify(classify(decoded), p.dims["customers"], p.dims["seller_products"],
                               p.dims["warehouse_inventory"], left_lookup)
@@ -123,35 +139,28 @@ def pipeline_counters(spark: SparkSession, root: str) -> DataFrame:
 # Stored-table checks ------------------------------------------------------
 
 def _stored_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    from .tables import LOAD_ORDER, read_table
     return {name: read_table(spark, root, name) for name in LOAD_ORDER}
 
 
 def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
-    from .operators.checks import check_all
     return check_all(_stored_tables(spark, root), "unique")
 
 
 def null_count_report(spark: SparkSession, root: str) -> DataFrame:
-    from .operators.checks import check_all
     return check_all(_stored_tables(spark, root), "not_null")
 
 
 def dangling_reference_report(spark: SparkSession, root: str) -> DataFrame:
-    from .operators.checks import check_all
     return check_all(_stored_tables(spark, root), "foreign_keys")
 
 
 def overlong_text_report(spark: SparkSession, root: str) -> DataFrame:
-    from .operators.checks import check_all
     return check_all(_stored_tables(spark, root), "length")
 
 
 def order_history_with_defaults(spark: SparkSession, root: str) -> DataFrame:
     """Order history as an incoming file without the total columns, filled
     with their declared defaults."""
-    from .operators.checks import apply_defaults
-    from .tables import table_path
     incoming = spark.read.parquet(table_path(root, "order_history")).select(
         "order_id", "customer_id", "order_date", "status", "payment_status")
     return apply_defaults(incoming, "order_history")
@@ -160,21 +169,16 @@ def order_history_with_defaults(spark: SparkSession, root: str) -> DataFrame:
 # Lookups and order history ---------------------------------------------------
 
 def stock_tax_rates(spark: SparkSession, root: str) -> DataFrame:
-    from .operators.lookups import listing_tax_rate
     t = _stored_tables(spark, root)
     return listing_tax_rate(t["warehouse_inventory"], t["seller_products"], t["products"],
                             t["categories"])
 
 
 def product_offers(spark: SparkSession, root: str) -> DataFrame:
-    from .operators.lookups import offers_by_product
-    from .tables import read_table
     return offers_by_product(read_table(spark, root, "seller_products"))
 
 
 def listing_stock(spark: SparkSession, root: str) -> DataFrame:
-    from .operators.lookups import stock_rows_by_listing
-    from .tables import read_table
     return stock_rows_by_listing(read_table(spark, root, "warehouse_inventory"))
 
 
@@ -182,22 +186,16 @@ FULFILMENT_SEED = 42
 
 
 def fulfilment_picks(spark: SparkSession, root: str) -> DataFrame:
-    from .operators.lookups import fulfilment_pick
-    from .tables import read_table
     return fulfilment_pick(OrderPipeline(spark, root).valid,
                            read_table(spark, root, "warehouse_inventory"), FULFILMENT_SEED)
 
 
 def taxed_order_items(spark: SparkSession, root: str) -> DataFrame:
-    from .operators.orders import order_item_tax
     t = _stored_tables(spark, root)
     return order_item_tax(t["order_items"], t["seller_products"], t["products"], t["categories"])
 
 
 def first_received_orders(spark: SparkSession, root: str) -> DataFrame:
-    from .operators.orders import first_received
-    from .operators.rules import classify, split_valid
-    from .sources.events import decode_events
     records = read_records(spark, root)
     decoded = decode_events(records, ["kafka_partition", "kafka_offset", "kafka_timestamp"])
     valid = split_valid(classify(decoded))[0].drop("reason")
@@ -205,21 +203,17 @@ def first_received_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def faulted_events(spark: SparkSession, root: str) -> DataFrame:
-    from .operators.orders import inject_faults
     return inject_faults(OrderPipeline(spark, root).valid.drop("reason"), seed=42)
 
 
 # Landing tables, published marts and the stream ---------------------------
 
 def _landing(spark: SparkSession, purpose: str):
-    from .session import fresh_location
-    from .sinks.landing import Landing
     return Landing(spark, fresh_location(spark, purpose))
 
 
 def bronze_landing(spark: SparkSession, root: str) -> DataFrame:
     """All decoded events landed as batch 0 of an empty bronze table, read back."""
-    from .sinks.landing import bronze_rows
     landing = _landing(spark, "bronze")
     decoded = OrderPipeline(spark, root).decoded
     if not decoded.isEmpty():
@@ -229,7 +223,6 @@ def bronze_landing(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_landing(spark: SparkSession, root: str) -> DataFrame:
     """Enriched valid events landed as batch 0 of an empty silver table, read back."""
-    from .sinks.landing import silver_rows
     landing = _landing(spark, "silver")
     enriched = OrderPipeline(spark, root).enriched
     if not enriched.isEmpty():
@@ -243,10 +236,6 @@ def dead_letter_landing(spark: SparkSession, root: str) -> DataFrame:
     Over a topic dump the arrival time of a record is its append time, so
     ``received_at`` is the record's ``kafka_timestamp``.
     """
-    from pyspark.sql import functions as F
-    from .operators.rules import classify, split_valid
-    from .sinks.landing import dead_letter_rows
-    from .sources.events import decode_events
     landing = _landing(spark, "dead-letter")
     decoded = decode_events(read_records(spark, root),
                             ["kafka_partition", "kafka_offset", "kafka_timestamp"])
@@ -257,23 +246,18 @@ def dead_letter_landing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _published_counts(landing, tables: list[str], name_column: str = "table_name") -> DataFrame:
-    from functools import reduce
-    from pyspark.sql import functions as F
     frames = [landing.read_mart(t).select(F.lit(t).alias(name_column),
                                           F.count(F.lit(1)).alias("row_count")) for t in tables]
     return reduce(DataFrame.unionByName, frames)
 
 
 def _mart_tables() -> list[str]:
-    from .operators.marts import MARTS, PUBLISHED
     return [MARTS[n].table for n in PUBLISHED] + ["analytics_data_quality"]
 
 
 def republished_marts(spark: SparkSession, root: str) -> DataFrame:
     """Publish the marts of an early slice of the topic, then overwrite them
     with the marts of the whole topic; report rows per table after that."""
-    from pyspark.sql import functions as F
-    from .plans.batch import publish_marts
     landing = _landing(spark, "marts")
     early = OrderPipeline(spark, root, records=read_records(spark, root)
                           .where(F.col("kafka_offset") < 1000))
@@ -291,8 +275,6 @@ def history_marts(spark: SparkSession, root: str) -> DataFrame:
     once into a staged table in the shared folder, bronze, dead letters and
     silver are landed from it, and the marts read silver back.
     """
-    from pyspark.sql import functions as F
-    from .plans.batch import process_batch
     landing = _landing(spark, "history")
     p = OrderPipeline(spark, root)
     process_batch(p.records, 0, p.enricher, landing, marts="batch", stage="table")
@@ -302,9 +284,6 @@ def history_marts(spark: SparkSession, root: str) -> DataFrame:
 
 def replayed_landing(spark: SparkSession, root: str) -> DataFrame:
     """Land the whole topic as batch 0 twice; the replay must change nothing."""
-    from functools import reduce
-    from pyspark.sql import functions as F
-    from .plans.batch import process_batch
     landing = _landing(spark, "replay")
     p = OrderPipeline(spark, root)
     for _ in range(2):
@@ -316,10 +295,6 @@ def replayed_landing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stream_run(spark: SparkSession, root: str, marts: str, max_files_per_trigger=None):
-    from .session import fresh_location
-    from .streaming.job import OrderStreamJob
-    from .streaming.sources import record_files, topic_dump_glob
-    from .tables import read_dimensions
     out = fresh_location(spark, "order-stream")
     job = OrderStreamJob(spark, read_dimensions(spark, root), out, f"{out}/_checkpoint", marts=marts)
     job.run_available(record_files(spark, topic_dump_glob(root), max_files_per_trigger))
@@ -342,8 +317,6 @@ def streamed_latest_marts(spark: SparkSession, root: str) -> DataFrame:
 def streamed_records(spark: SparkSession, root: str) -> DataFrame:
     """Deliver the topic dump through a streaming source into an
     exactly-once file sink, and read what was delivered."""
-    from .session import fresh_location
-    from .streaming.sources import record_files, topic_dump_glob
     out = fresh_location(spark, "records")
     query = (record_files(spark, topic_dump_glob(root)).writeStream.format("parquet")
              .option("path", f"{out}/data").option("checkpointLocation", f"{out}/_checkpoint")
@@ -357,10 +330,6 @@ def streamed_records(spark: SparkSession, root: str) -> DataFrame:
 def listings_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Export listings as one sorted headered CSV and read it back with line
     numbers (1 = first line after the header)."""
-    from pyspark.sql import functions as F
-    from .session import fresh_location
-    from .sources.files import read_csv_typed, with_line_numbers, write_csv
-    from .tables import TABLES, read_table
     path = fresh_location(spark, "listings-csv")
     listings = read_table(spark, root, "seller_products")
     order = [F.col(c).asc_nulls_last() for c in ("product_id", "seller_id", "seller_product_id")]
@@ -372,8 +341,6 @@ def listings_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def master_data_load(spark: SparkSession, root: str, reset: bool = True) -> DataFrame:
     """Load the eleven stored tables parents first with every check; report
     rows loaded per table tried."""
-    from .plans.load import load_all, load_report
-    from .session import fresh_location
     target = fresh_location(spark, "master-load")
     results = load_all(spark, _stored_tables(spark, root), target, reset=reset)
     return load_report(spark, results)
@@ -381,8 +348,6 @@ def master_data_load(spark: SparkSession, root: str, reset: bool = True) -> Data
 
 def order_totals_job(spark: SparkSession, root: str) -> DataFrame:
     """Tax order lines, total them per order, write both tables; return orders."""
-    from .plans.history import fill_order_totals
-    from .session import fresh_location
     t = _stored_tables(spark, root)
     return fill_order_totals(t["order_history"], t["order_items"], t["seller_products"],
                              t["products"], t["categories"], fresh_location(spark, "order-totals"))
@@ -395,57 +360,42 @@ AS_OF = "2026-06-30 00:00:00"
 
 
 def _rows(spark: SparkSession, root: str, table: str) -> int:
-    from .tables import read_table
     return read_table(spark, root, table).count()
 
 
 def derived_warehouses(spark: SparkSession, root: str) -> DataFrame:
-    from .operators.synth import gen_warehouses
-    from .tables import read_table
     return gen_warehouses(read_table(spark, root, "warehouses"), SYNTH_SEED)
 
 
 def derived_products(spark: SparkSession, root: str) -> DataFrame:
     """A catalogue as large as the given products table."""
-    from .operators.synth import gen_products
-    from .tables import read_table
     return gen_products(spark, read_table(spark, root, "brands"), read_table(spark, root, "categories"),
                         _rows(spark, root, "products"), SYNTH_SEED)
 
 
 def derived_orders(spark: SparkSession, root: str) -> DataFrame:
     """An order history as long as the given one, over the given customers."""
-    from .operators.synth import gen_orders
-    from .tables import read_table
     return gen_orders(spark, read_table(spark, root, "customers"), _rows(spark, root, "order_history"),
                       SYNTH_SEED, AS_OF)
 
 
 def derived_partners(spark: SparkSession, root: str) -> DataFrame:
-    from .operators.synth import assign_partners
-    from .tables import read_table
     return assign_partners(read_table(spark, root, "products"), read_table(spark, root, "sellers"),
                            "product_id", "seller_id", SYNTH_SEED, 3, 7)
 
 
 def derived_listing_prices(spark: SparkSession, root: str) -> DataFrame:
-    from .operators.synth import listing_price
-    from .tables import read_table
     return listing_price(read_table(spark, root, "seller_products"),
                          read_table(spark, root, "products"), SYNTH_SEED)
 
 
 def derived_stock(spark: SparkSession, root: str) -> DataFrame:
-    from .operators.synth import stock_allocation
-    from .tables import read_table
     return stock_allocation(read_table(spark, root, "seller_products"),
                             read_table(spark, root, "warehouses"), SYNTH_SEED)
 
 
 def derived_events(spark: SparkSession, root: str) -> DataFrame:
     """As many clean events as the topic holds, from the master data."""
-    from .operators.synth import gen_events
-    from .tables import read_table
     return gen_events(spark, read_table(spark, root, "customers"),
                       read_table(spark, root, "seller_products"),
                       read_table(spark, root, "warehouse_inventory"),
@@ -454,8 +404,6 @@ def derived_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def listing_keys(spark: SparkSession, root: str) -> DataFrame:
-    from .operators.synth import surrogate_keys
-    from .tables import read_table
     return surrogate_keys(read_table(spark, root, "seller_products"), ["product_id", "seller_id"]) \
         .select("product_id", "seller_id", "new_id")
 
@@ -469,11 +417,6 @@ def master_data_generation(spark: SparkSession, root: str) -> DataFrame:
     product with 3-7 sellers and stock spreads each listing over 1-3
     warehouses, both with dense new keys.
     """
-    from pyspark.sql import functions as F
-    from .operators import synth
-    from .plans.load import scan_summary
-    from .session import fresh_location
-    from .tables import read_table
     out = fresh_location(spark, "master-data")
     locations = read_table(spark, root, "warehouses")
     tables = {
@@ -512,9 +455,6 @@ def master_data_generation(spark: SparkSession, root: str) -> DataFrame:
 def streamed_unique_orders(spark: SparkSession, root: str, delay: str = "1 hour") -> DataFrame:
     """Stream the topic dump through the order de-duplication into an
     exactly-once file sink and read the emitted events."""
-    from .session import fresh_location
-    from .streaming.dedup import dedup_valid_orders
-    from .streaming.sources import record_files, topic_dump_glob
     out = fresh_location(spark, "order-dedup")
     query = (dedup_valid_orders(record_files(spark, topic_dump_glob(root)), delay)
              .writeStream.format("parquet").outputMode("append")
@@ -527,8 +467,6 @@ def streamed_unique_orders(spark: SparkSession, root: str, delay: str = "1 hour"
 def derived_customers(spark: SparkSession, root: str) -> DataFrame:
     """As many customers as the given table, placed in the warehouse
     locations: ages 18-70, membership Regular / Prime / Premium at 70/25/5%."""
-    from .operators.synth import gen_customers
-    from .tables import read_table
     return gen_customers(spark, read_table(spark, root, "warehouses"),
                          _rows(spark, root, "customers"), SYNTH_SEED, AS_OF)
 
@@ -536,7 +474,5 @@ def derived_customers(spark: SparkSession, root: str) -> DataFrame:
 def derived_sellers(spark: SparkSession, root: str) -> DataFrame:
     """As many sellers as the given table: two-part names, rating 3.5-5.0,
     80% verified, joined within eight years."""
-    from .operators.synth import gen_sellers
-    from .tables import read_table
     return gen_sellers(spark, read_table(spark, root, "warehouses"),
                        _rows(spark, root, "sellers"), SYNTH_SEED, AS_OF)
