@@ -78,3 +78,21 @@ def test_bulk_load_binds_by_header_and_refuses_bad_values(spark):
     assert not os.path.exists(os.path.join(base, "t2"))
     skipped = bulk_load(spark, "sellers", os.path.join(base, "missing"), os.path.join(base, "t3"))
     assert skipped.status == SKIPPED
+
+
+def test_line_numbers_follow_the_file_across_splits(spark):
+    from pyspark.sql import functions as F
+    from marketflow.sources.files import read_csv_strings, with_line_numbers
+    base = tempfile.mkdtemp(prefix="lines-test-")
+    rows = spark.range(0, 20000).select(F.col("id"), (F.col("id") * 7919 % 10007).alias("k"))
+    write_csv(rows, os.path.join(base, "csv"), order_by=["k", "id"], single_file=True)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        back = read_csv_strings(spark, os.path.join(base, "csv"))
+        assert back.rdd.getNumPartitions() > 4
+        got = [(r["line"], int(r["k"]), int(r["id"])) for r in with_line_numbers(back).collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = sorted((k, i) for i, k in ((r["id"], r["k"]) for r in rows.collect()))
+    assert sorted(got) == [(n + 1, k, i) for n, (k, i) in enumerate(want)]
