@@ -19,6 +19,20 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(total_cores: int, shuffle_bytes: int,
+                 target_partition_bytes: int = 128 * 1024 * 1024) -> dict[str, str]:
+    """Shuffle sizing for a large run: start with enough partitions that
+    each holds about ``target_partition_bytes`` of the largest shuffle (at
+    least two per core), and let adaptive execution coalesce small ones."""
+    initial = max(2 * total_cores, -(-shuffle_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(initial),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(initial),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+    }
+
+
 def build_session(master: str = "local[*]", app_name: str = "marketflow",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the package's recommended settings."""
