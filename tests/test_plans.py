@@ -55,3 +55,11 @@ def test_approximate_distincts_within_five_percent(spark, exact, approx):
         for col in row.__fields__:
             if col not in ("unique_customers", "unique_products"):
                 assert row[col] == a[k][col]
+
+
+def test_cluster_shuffle_sizing():
+    from marketflow.session import cluster_conf
+    big = cluster_conf(8000, 20 * 1024 ** 4)
+    assert int(big["spark.sql.shuffle.partitions"]) == 20 * 1024 ** 4 // (128 * 1024 ** 2)
+    small = cluster_conf(8, 1024)
+    assert small["spark.sql.shuffle.partitions"] == "16"
