@@ -127,3 +127,16 @@ def test_strict_rules(spark):
     assert got == {0: None, 1: "MISSING_STATUS", 2: "MISSING_PAYMENT_STATUS", 3: "NON_FINITE_MONEY",
                    4: "FUTURE_TIMESTAMP", 5: "AMOUNT_MISMATCH", 6: "UNKNOWN_CUSTOMER",
                    7: "UNKNOWN_LISTING", 8: "UNKNOWN_STOCK", 9: "INVALID_QUANTITY"}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_encode_round_trip_over_whole_topic(spark, folder):
+    from pyspark.sql import functions as F
+    from marketflow.tables import read_records
+    from .conftest import table_dir
+    decoded = decode_events(read_records(spark, table_dir(folder)))
+    again = decode_events(encode_events(decoded))
+    fields = [c for c in decoded.columns]
+    diff = decoded.select(*fields).exceptAll(again.select(*fields))
+    assert diff.count() == 0
+    assert again.count() == decoded.count()
