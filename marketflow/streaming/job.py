@@ -60,8 +60,16 @@ class OrderStreamJob:
         return writer.start()
 
     def run_available(self, records: DataFrame) -> None:
-        """Process everything available now, then stop."""
-        query = self.start(records, available_now=True)
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
+        """Process everything available now, then stop and release caches."""
+        try:
+            query = self.start(records, available_now=True)
+            query.awaitTermination()
+            if query.exception() is not None:
+                raise query.exception()
+        finally:
+            self.close()
+
+    def close(self) -> None:
+        """Release the cached dimension profiles."""
+        for profile in (self.enricher.customers, self.enricher.listings, self.enricher.stock):
+            profile.unpersist()
