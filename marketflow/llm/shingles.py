@@ -21,7 +21,10 @@ def join_similar(docs: DataFrame, words: int = 4, percent: int = 85, miss: float
     share an id count as one document; a null id stays alone.
     """
     texts = docs.select(F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("text"))
-    found = similar_sets(texts, lambda members: members.join(texts, "id"), tuned(words, percent, miss, rows=4))
+    # A merge join whatever the number of members, so that no list of them is
+    # ever sent to every executor.
+    found = similar_sets(texts, lambda members: texts.join(members.hint("merge"), "id"),
+                         tuned(words, percent, miss, rows=4))
     return found.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),
                         F.col("component").alias("component_id"))
 

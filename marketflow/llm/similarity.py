@@ -161,9 +161,9 @@ def link_batches(rule: Rule):
     return run
 
 
-def search_blocks(members: DataFrame, fetch: Callable[[DataFrame], DataFrame], rule: Rule) -> DataFrame:
+def search_blocks(members: DataFrame, texts: DataFrame, rule: Rule) -> DataFrame:
     kind = members.schema["id"].dataType.simpleString()
-    return fetch(members).select("id", "family", "block", "asks", "text") \
+    return members.join(texts, "id").select("id", "family", "block", "asks", "text") \
         .repartition("family", "block").sortWithinPartitions("family", "block", "id") \
         .mapInArrow(link_batches(rule), f"a {kind}, b {kind}")
 
@@ -175,6 +175,8 @@ def family_links(families: DataFrame, fetch: Callable[[DataFrame], DataFrame], r
     first member too. Whatever is joined to that one is joined across blocks;
     only the rest then has to be searched for in the other blocks.
     """
+    firsts = families.select("component").distinct()
+    texts = staged(fetch(families.select(F.col("node").alias("id")).union(firsts)), "family-texts")
     sizes = families.groupBy("component").agg(F.count("*").alias("m"))
     blocks = F.ceil((F.col("m") + 1) / BLOCK).cast("int")
     placed = families.join(sizes.withColumnRenamed("component", "family"), F.col("component") == F.col("family")) \
@@ -183,7 +185,7 @@ def family_links(families: DataFrame, fetch: Callable[[DataFrame], DataFrame], r
     firsts = sizes.select(F.col("component").alias("id"), F.col("component").alias("family"), blocks.alias("blocks"))
     firsts = firsts.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     placed = staged(placed.unionByName(firsts).withColumn("asks", F.lit(True)), "families")
-    links = staged(search_blocks(placed, fetch, rule), "links")
+    links = staged(search_blocks(placed, texts, rule), "links")
     large = placed.where("blocks > 1")
     if large.isEmpty():
         return links
@@ -193,14 +195,14 @@ def family_links(families: DataFrame, fetch: Callable[[DataFrame], DataFrame], r
     asking = apart.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
         .where("other <> block").select("id", "family", "blocks", F.col("other").alias("block"), "asks")
     again = large.where("id <> family").withColumn("asks", F.lit(False)).unionByName(asking)
-    return links.unionByName(search_blocks(again, fetch, rule))
+    return links.unionByName(search_blocks(again, texts, rule))
 
 
 def similar_sets(items: DataFrame, fetch: Callable[[DataFrame], DataFrame], rule: Rule) -> DataFrame:
     """Size and component of every item's set.
 
     ``items`` has ``id`` (any orderable type, unique) and ``text`` (binary);
-    ``fetch`` adds ``text`` to rows with an ``id``. Equal sets are joined
+    ``fetch`` returns ``id`` and ``text`` for rows with an ``id``. Equal sets are joined
     first and count as one from then on. Returns ``id``, ``n`` and
     ``component`` (the smallest id reachable); an empty set is alone.
     """
