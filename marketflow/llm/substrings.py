@@ -28,7 +28,7 @@ LENGTH = 200
 ANCHOR = 64
 REACH = LENGTH - ANCHOR
 CHUNK = 1 << 20
-LARGE_GROUP = 1000
+LARGE_GROUP = 4000
 PLACE = np.uint64((1 << 30) - 1)
 
 
@@ -85,26 +85,32 @@ def anchor_batches(batches):
             around = np.fromiter((xxhash.xxh3_64_intdigest(joined[a:b]) for a, b in
                                   zip(low.tolist(), high.tolist(), strict=True)), np.uint64, len(at))
             around ^= scramble((at - low).astype(np.uint64))
-            ids = batch.column("doc_id").take(pa.array(np.array([i for i, _ in group], np.int64)[of]))
+            # Equal surroundings in one document, as in long runs, make one row.
+            order = np.lexsort((at, around, value, of))
+            at, begin, around, value, of = (x[order] for x in (at, begin, around, value, of))
+            heads = np.flatnonzero(np.append(True, (np.diff(of) != 0) | (np.diff(value) != 0) | (np.diff(around) != 0))
+                                   [:len(at)])
+            places = pa.ListArray.from_arrays(pa.array(np.append(heads, len(at)), pa.int32()),
+                                              pa.array((at - begin).astype(np.int64)))
+            ids = batch.column("doc_id").take(pa.array(np.array([i for i, _ in group], np.int64)[of[heads]]))
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array((at - begin).astype(np.int64)), pa.array(value.view(np.int64)),
-                 pa.array(around.view(np.int64))], ["doc_id", "at", "anchor", "around"])
+                [ids, places, pa.array(value[heads].view(np.int64)), pa.array(around[heads].view(np.int64))],
+                ["doc_id", "places", "anchor", "around"])
 
 
 def piece_batches(batches):
     """Text around the anchors that have to be compared."""
     for batch in batches:
-        for doc, text, marks in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "marks")), strict=True):
+        schema = pa.schema([("anchor", pa.int64()), ("large", pa.bool_()), batch.schema.field("doc_id"),
+                            ("low", pa.int64()), ("asks", pa.bool_()), ("piece", pa.binary())])
+        for doc, text, marks in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "compare")), strict=True):
             rows = []
             for mark in marks:
-                if mark["compare"]:
-                    low, high = surroundings(mark["at"], len(text))
-                    rows.append({"anchor": mark["anchor"], "large": mark["large"], "doc_id": doc, "low": low,
-                                 "asks": not mark["repeated"], "piece": text[low:high]})
+                low, high = surroundings(mark["at"], len(text))
+                rows.append({"anchor": mark["anchor"], "large": mark["large"], "doc_id": doc, "low": low,
+                             "asks": mark["asks"], "piece": text[low:high]})
             if rows:
-                yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([
-                    ("anchor", pa.int64()), ("large", pa.bool_()), batch.schema.field("doc_id"),
-                    ("low", pa.int64()), ("asks", pa.bool_()), ("piece", pa.binary())]))
+                yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
 
 def merged(spans) -> list[tuple[int, int]]:
@@ -160,9 +166,9 @@ def compare_windows(pieces: DataFrame) -> DataFrame:
 def removal_batches(batches):
     for batch in batches:
         rows = []
-        for doc, text, marks, found in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "marks", "found")),
+        for doc, text, whole, found in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "whole", "found")),
                                            strict=True):
-            spans = merged([surroundings(m["at"], len(text)) for m in marks if m["repeated"]]
+            spans = merged([surroundings(at, len(text)) for at in whole]
                            + [(s["start"], s["end"]) for s in found or []])
             kept, done = hashlib.sha256(), 0
             for start, end in spans:
@@ -188,24 +194,25 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.where("doc_id is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
     found = staged(texts.where(F.octet_length("text") >= LENGTH).mapInArrow(
-        anchor_batches, f"doc_id {kind}, at bigint, anchor bigint, around bigint"), "anchors")
-    shared = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select(F.col("anchor").alias("of"))
+        anchor_batches, f"doc_id {kind}, places array<bigint>, anchor bigint, around bigint"), "anchors")
+    times = F.sum(F.size("places")).alias("n")
+    shared = found.groupBy("anchor").agg(times).where("n > 1").select(F.col("anchor").alias("of"))
     found = staged(found.join(shared, F.col("anchor") == F.col("of")).drop("of"), "shared-anchors")
 
     settings = found.groupBy("anchor", "around").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "at")).alias("first"))
-    per_anchor = settings.groupBy("anchor").agg(F.count("*").alias("settings")).where("settings > 1") \
-        .select(F.col("anchor").alias("of"), "settings")
-    settings = staged(settings.join(per_anchor, F.col("anchor") == F.col("of"), "left").drop("of"), "settings")
+        times, F.min(F.struct("doc_id", F.col("places")[0].alias("at"))).alias("first"))
+    # Only where some surroundings occur once is there anything to find out.
+    unclear = settings.groupBy("anchor").agg(F.count("*").alias("settings"), F.min("n").alias("least")) \
+        .where("settings > 1 and least = 1").select(F.col("anchor").alias("of"), "settings")
+    settings = staged(settings.join(unclear, F.col("anchor") == F.col("of"), "left").drop("of"), "settings")
     repeats = found.join(settings.where("n > 1").select(F.col("anchor").alias("a"), F.col("around").alias("b")),
-                         (F.col("anchor") == F.col("a")) & (F.col("around") == F.col("b"))) \
-        .select("doc_id", "at", "anchor", F.lit(True).alias("repeated"), F.lit(False).alias("compare"),
-                F.lit(False).alias("large"))
-    compare = settings.where("settings > 1").select(
-        "first.doc_id", "first.at", "anchor", (F.col("n") > 1).alias("repeated"), F.lit(True).alias("compare"),
-        (F.col("settings") > LARGE_GROUP).alias("large"))
-    marks = repeats.unionByName(compare).groupBy(F.col("doc_id").alias("of")).agg(
-        F.collect_list(F.struct("at", "anchor", "repeated", "compare", "large")).alias("marks"))
+                         (F.col("anchor") == F.col("a")) & (F.col("around") == F.col("b")))
+    compare = settings.where("settings is not null").select("first.doc_id", F.struct(
+        "first.at", "anchor", (F.col("n") == 1).alias("asks"), (F.col("settings") > LARGE_GROUP).alias("large"))
+        .alias("mark"))
+    marks = repeats.select("doc_id", "places").unionByName(compare, allowMissingColumns=True) \
+        .groupBy(F.col("doc_id").alias("of")) \
+        .agg(F.flatten(F.collect_list("places")).alias("whole"), F.collect_list("mark").alias("compare"))
     marked = staged(texts.join(marks, F.col("doc_id") == F.col("of")).drop("of"), "marked-texts")
 
     pieces = staged(marked.mapInArrow(piece_batches, f"anchor bigint, large boolean, doc_id {kind}, low bigint, "
