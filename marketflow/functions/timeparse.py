@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Accepted event-time text: a calendar date, 'T' or one space, a clock time
 # with seconds, and an optional fraction of one to six digits. No zone.
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 
 def parse_event_time(c: Column) -> Column:

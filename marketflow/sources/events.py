@@ -38,12 +38,16 @@ def decode_events(records: DataFrame, carry: list[str] | None = None) -> DataFra
     default). Works unchanged on streaming DataFrames.
     """
     carry = RECORD_KEYS if carry is None else carry
-    parsed = F.from_json(F.col("value").cast("string"), EVENT_JSON_SCHEMA,
-                         {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
+    # Read as the only element of an array, a value with anything after its
+    # object is malformed or has two elements. Unpacking that array also keeps
+    # later filters from being pushed below the parser and repeating it.
+    parsed = F.from_json(F.concat(F.lit("["), F.col("value").cast("string"), F.lit("]")),
+                         T.ArrayType(EVENT_JSON_SCHEMA),
+                         {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"})
     return (records
-            .select(*carry, parsed.alias("e"))
-            .select(*carry, *[F.col(f"e.{f}").alias(f) for f in EVENT_FIELDS[:-1]],
-                    parse_event_time(F.col("e.timestamp")).alias("timestamp")))
+            .select(*carry, parsed.alias("_parsed"))
+            .select(*carry, F.inline_outer(F.when(F.size("_parsed") == 1, F.col("_parsed"))))
+            .withColumn("timestamp", parse_event_time(F.col("timestamp"))))
 
 
 def encode_events(events: DataFrame, carry: list[str] | None = None) -> DataFrame:
