@@ -31,7 +31,7 @@ from .session import fresh_location
 from .sinks.landing import bronze_rows, dead_letter_rows, Landing, silver_rows
 from .sources.events import decode_events, encode_events
 from .sources.files import read_csv_typed, with_line_numbers, write_csv
-from .streaming.dedup import dedup_valid_orders
+from .streaming.dedup import emit_unique_orders
 from .streaming.job import OrderStreamJob
 from .streaming.sources import record_files, topic_dump_glob
 from .tables import LOAD_ORDER, read_dimensions, read_records, read_table, table_path, TABLES
@@ -452,16 +452,13 @@ def master_data_generation(spark: SparkSession, root: str) -> DataFrame:
     return scan_summary(spark, written)
 
 
-def streamed_unique_orders(spark: SparkSession, root: str, delay: str = "1 hour") -> DataFrame:
-    """Stream the topic dump through the order de-duplication into an
-    exactly-once file sink and read the emitted events."""
+def streamed_unique_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the topic dump through the order de-duplication and read the
+    emitted events."""
     out = fresh_location(spark, "order-dedup")
-    query = (dedup_valid_orders(record_files(spark, topic_dump_glob(root)), delay)
-             .writeStream.format("parquet").outputMode("append")
-             .option("path", f"{out}/data").option("checkpointLocation", f"{out}/_checkpoint")
-             .trigger(availableNow=True).start())
+    query = emit_unique_orders(record_files(spark, topic_dump_glob(root)), f"{out}/data", f"{out}/_checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{out}/data")
+    return spark.read.parquet(f"{out}/data").drop("batch_id")
 
 
 def derived_customers(spark: SparkSession, root: str) -> DataFrame:

@@ -1,30 +1,39 @@
 """Streaming removal of repeated order ids.
 
-Producer retries and redelivered records repeat an order id shortly after
-the first record. The valid event stream is de-duplicated on ``order_id``
-within a bounded delay of the record's append time: state for an id is kept
-until the watermark passes its first record time plus the delay, so state
-stays bounded however long the stream runs.
-
-The watermark follows the record append time, not the event's own time: a
-client can send an event time years ahead, and a watermark on that column
-would jump forward and silently drop every ordinary event after it.
+Producer retries and redelivered records repeat an order id. Each micro-batch
+keeps the first-received event of every id and leaves out ids that an earlier
+batch has emitted. The emitted events themselves are the memory, so a record
+that arrives late, as from a lagging partition, is never mistaken for a
+repeat, and no watermark drops it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from ..operators.orders import first_received
 from ..operators.rules import classify, split_valid
+from ..session import path_exists
 from ..sources.events import decode_events
 
 
-def dedup_valid_orders(records: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Valid events, each order id emitted once within ``delay``."""
-    decoded = decode_events(records, ["kafka_partition", "kafka_offset", "kafka_timestamp"])
-    valid = split_valid(classify(decoded))[0].drop("reason")
-    return (valid.withColumn("_record_time", F.col("kafka_timestamp").cast("timestamp"))
-            .withWatermark("_record_time", delay)
-            .dropDuplicatesWithinWatermark(["order_id"])
-            .drop("_record_time"))
+def emit_unique_orders(records: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
+    """Write the valid events of a record stream to ``output``, each order id once.
+
+    A batch replaces its own folder, so one that is replayed after a failure
+    lands once. ``output`` belongs to ``checkpoint``.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        decoded = decode_events(batch, ["kafka_partition", "kafka_offset", "kafka_timestamp"])
+        first = first_received(split_valid(classify(decoded))[0].drop("reason"))
+        if batch_id and path_exists(spark, output):
+            emitted = spark.read.schema("order_id int, batch_id bigint").parquet(output) \
+                .where(F.col("batch_id") < batch_id).select("order_id")
+            first = first.join(emitted, "order_id", "left_anti")
+        first.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+
+    return records.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint) \
+        .trigger(availableNow=True).start()

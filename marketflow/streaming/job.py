@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.enrich import Enricher
 from ..plans.batch import process_batch
+from ..session import path_exists
 from ..sinks.landing import Landing
 from .state import AllTimeMarts
 
@@ -51,6 +52,11 @@ class OrderStreamJob:
 
     def start(self, records: DataFrame, available_now: bool = True,
               processing_time: str | None = None) -> StreamingQuery:
+        """Start the query. Batch numbers belong to a checkpoint, so output
+        that another one wrote is never replaced: that is an error."""
+        if not path_exists(self.spark, f"{self.checkpoint}/metadata") \
+                and path_exists(self.spark, self.landing.path("bronze")):
+            raise ValueError(f"{self.landing.root} holds output of another checkpoint")
         writer = (records.writeStream.foreachBatch(self._handle)
                   .option("checkpointLocation", self.checkpoint))
         if available_now:
