@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Per-value money type: up to 10^16 currency units, two decimals.
-CENTS_TYPE = "decimal(18,2)"
+# Per-value money type: up to 10^26 currency units, two decimals; a sum of such
+# values still fits the widest decimal.
+CENTS_TYPE = "decimal(28,2)"
 # Integer type for ratio numerators (cents x 10^4 and the like).
 WIDE_INT = "decimal(38,0)"
 

@@ -145,7 +145,7 @@ def listing_profile(seller_products: DataFrame, sellers: DataFrame, products: Da
     prod = left_lookup(prod, brands.select("brand_id", "brand_name"), ["brand_id"], False)
     prod = left_lookup(prod, categories.select("category_id", "category_name", "department"),
                        ["category_id"], False)
-    listing = seller_products.select(F.col("seller_product_id").cast("int").alias("seller_product_id"),
+    listing = seller_products.select(F.col("seller_product_id").cast("long").alias("seller_product_id"),
                                      "seller_id", "product_id")
     listing = left_lookup(listing, sellers.select(
         "seller_id", "seller_name", F.col("seller_rating").cast("double").alias("seller_rating")),
@@ -157,7 +157,7 @@ def listing_profile(seller_products: DataFrame, sellers: DataFrame, products: Da
 
 def stock_profile(warehouse_inventory: DataFrame, warehouses: DataFrame) -> DataFrame:
     stock = warehouse_inventory.select(
-        F.col("warehouse_inventory_id").cast("int").alias("warehouse_inventory_id"), "warehouse_id")
+        F.col("warehouse_inventory_id").cast("long").alias("warehouse_inventory_id"), "warehouse_id")
     stock = left_lookup(stock, warehouses.select(
         "warehouse_id", "warehouse_name", F.col("city").alias("warehouse_city"),
         F.col("state").alias("warehouse_state")), ["warehouse_id"], False)
@@ -165,7 +165,7 @@ def stock_profile(warehouse_inventory: DataFrame, warehouses: DataFrame) -> Data
 
 
 def customer_profile(customers: DataFrame) -> DataFrame:
-    return customers.select(F.col("customer_id").cast("int").alias("customer_id"),
+    return customers.select(F.col("customer_id").cast("long").alias("customer_id"),
                             "first_name", "last_name", F.col("city").alias("customer_city"),
                             F.col("state").alias("customer_state"), "membership")
 

@@ -51,7 +51,7 @@ def fulfilment_pick(events: DataFrame, warehouse_inventory: DataFrame, seed: int
     """
     stock = (warehouse_inventory.where(F.col("seller_product_id").isNotNull()
                                        & F.col("warehouse_inventory_id").isNotNull())
-             .select(F.col("seller_product_id").cast("int").alias("seller_product_id"),
+             .select(F.col("seller_product_id").cast("long").alias("seller_product_id"),
                      F.col("warehouse_inventory_id").cast("long").alias("picked_inventory_id"),
                      F.col("warehouse_id").cast("long").alias("warehouse_id")))
     numbered = stock.withColumn("_slot", F.row_number().over(

@@ -167,10 +167,10 @@ def finish(parts: DataFrame, mart: Mart) -> DataFrame:
     with ``release(mart_df)``.
     """
     c = F.col
-    grand = None
+    grand = cached = None
     if "revenue_contribution_pct" in mart.measures:
-        parts = parts.persist(StorageLevel.MEMORY_AND_DISK)
-        parts = parts.withColumn("_grand", parts.select(F.sum("rev")).scalar())
+        cached = parts.persist(StorageLevel.MEMORY_AND_DISK)
+        parts = cached.withColumn("_grand", cached.select(F.sum("rev")).scalar())
         grand = c("_grand")
     exprs = {
         "total_orders": c("n").cast("long"),
@@ -193,7 +193,7 @@ def finish(parts: DataFrame, mart: Mart) -> DataFrame:
     out = parts.select(*mart.keys, *[exprs[m].alias(m) for m in mart.measures])
     if mart.sort_by_revenue:
         out = out.orderBy(F.col("total_revenue").desc_nulls_last(), *mart.keys)
-    _CACHED[id(out)] = parts if grand is not None else None
+    _CACHED[id(out)] = cached
     return out
 
 

@@ -100,13 +100,13 @@ def strict_classify(classified: DataFrame, customers: DataFrame, seller_products
     nothing and the row count is preserved. ``lookup`` is the join helper
     from ``operators.enrich`` (bounded broadcast or shuffle).
     """
-    known_c = customers.select(F.col("customer_id").cast("int").alias("customer_id")) \
+    known_c = customers.select(F.col("customer_id").cast("long").alias("customer_id")) \
         .where("customer_id is not null").distinct().withColumn("_known_customer", F.lit(True))
-    known_l = seller_products.select(F.col("seller_product_id").cast("int").alias("seller_product_id")) \
+    known_l = seller_products.select(F.col("seller_product_id").cast("long").alias("seller_product_id")) \
         .where("seller_product_id is not null").distinct().withColumn("_known_listing", F.lit(True))
     known_s = (warehouse_inventory
-               .select(F.col("warehouse_inventory_id").cast("int").alias("warehouse_inventory_id"),
-                       F.col("seller_product_id").cast("int").alias("seller_product_id"))
+               .select(F.col("warehouse_inventory_id").cast("long").alias("warehouse_inventory_id"),
+                       F.col("seller_product_id").cast("long").alias("seller_product_id"))
                .where("warehouse_inventory_id is not null and seller_product_id is not null")
                .distinct().withColumn("_known_stock", F.lit(True)))
     fits = fits_broadcast([known_c, known_l, known_s])

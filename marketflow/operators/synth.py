@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.draws import draw_hash, draw_int, draw_unit
+from ..session import fresh_location
 from .enrich import bounded_broadcast
 
 
@@ -35,6 +36,11 @@ def dense_index(df: DataFrame, order_cols: list[str], name: str = "idx",
     tagged = (ranged.withColumn("_pid", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()))
     tagged = tagged.withColumn("_pos", F.col("_pos") - F.shiftleft(F.col("_pid").cast("long"), 33))
+    # Ranges are drawn anew each time they are computed, so positions and range
+    # sizes must come from one written copy.
+    copy = fresh_location(spark, "dense-index")
+    tagged.write.parquet(copy)
+    tagged = spark.read.schema(tagged.schema).parquet(copy)
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(
         Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
@@ -52,11 +58,11 @@ def pick_uniform(facts: DataFrame, choices: DataFrame, key: str, seed: int, purp
                  by: list[str], out: list[str]) -> DataFrame:
     """Attach one row of ``choices`` to each fact, uniformly at random.
 
-    ``choices`` is indexed densely by ``key``; each fact draws
+    ``choices`` is indexed densely by all its columns, ``key`` first; each fact draws
     ``hash(seed, purpose, by) mod count`` and joins on the index.
     """
-    indexed = dense_index(choices.select(key, *[c for c in out if c != key]).distinct(), [key],
-                          "_choice")
+    columns = [key, *[c for c in out if c != key]]
+    indexed = dense_index(choices.select(*columns).distinct(), columns, "_choice")
     draw = F.pmod(draw_hash(seed, purpose, *by), _count_of(indexed))
     picked, _ = bounded_broadcast(indexed)
     return (facts.withColumn("_choice", draw)
@@ -222,8 +228,8 @@ def gen_orders(spark: SparkSession, customers: DataFrame, n: int, seed: int, as_
 
 
 # Name parts for generated products, by category name: what a product of
-# that category is called, plus variant words. Categories without an entry
-# get no products.
+# that category is called, plus variant words. In other categories a product is
+# called by the category's name.
 PRODUCT_TEMPLATES = {
     "Headsets": ["Headset", "Earbuds"], "Tablets": ["Tablet", "Slate"],
     "Smartwatches": ["Watch", "Band"], "Keyboards": ["Keyboard", "Keypad"],
@@ -238,13 +244,14 @@ VARIANTS = ["Lite", "Plus", "Pro", "Max", "Mini", "Duo", "Classic", "Sport"]
 
 def gen_products(spark: SparkSession, brands: DataFrame, categories: DataFrame, n: int,
                  seed: int) -> DataFrame:
-    """A product catalogue of n products over the given brands and the
-    categories that have name templates."""
+    """A product catalogue of n products over the given brands and categories."""
     templates = spark.createDataFrame(
         [(name, words) for name, words in PRODUCT_TEMPLATES.items()],
         "category_name string, words array<string>")
     eligible = categories.select("category_id", "category_name") \
-        .where("category_id is not null").join(F.broadcast(templates), "category_name")
+        .where("category_id is not null and category_name is not null") \
+        .join(F.broadcast(templates), "category_name", "left") \
+        .withColumn("words", F.coalesce("words", F.array("category_name")))
     p = spark.range(1, n + 1).withColumnRenamed("id", "product_id")
     p = pick_uniform(p, brands.select("brand_id", "brand_name").where("brand_id is not null"),
                      "brand_id", seed, "product-brand", ["product_id"], ["brand_id", "brand_name"])
@@ -255,6 +262,7 @@ def gen_products(spark: SparkSession, brands: DataFrame, categories: DataFrame,
     variant = F.element_at(F.array(*[F.lit(v) for v in VARIANTS]),
                            (F.pmod(draw_hash(seed, "product-variant", "product_id"),
                                    F.lit(len(VARIANTS))) + 1).cast("int"))
+    number = F.col("product_id").cast("string")
     model = draw_int(seed, "product-model", 100, 999, "product_id")
     cost = (draw_int(seed, "product-cost", 50_000, 8_000_000, "product_id") / 100).cast("decimal(12,2)")
     factor = draw_int(seed, "product-markup", 120, 160, "product_id")
@@ -262,7 +270,7 @@ def gen_products(spark: SparkSession, brands: DataFrame, categories: DataFrame,
     min_d = draw_int(seed, "product-min-discount", 5, 15, "product_id")
     max_d = draw_int(seed, "product-max-discount", min_d, F.lit(40), "product_id")
     return p.select(
-        "product_id", F.concat(F.lit("SKU"), F.lpad(F.col("product_id").cast("string"), 6, "0")).alias("sku"),
+        "product_id", F.concat(F.lit("SKU"), F.lpad(number, F.greatest(F.length(number), F.lit(6)), "0")).alias("sku"),
         F.concat_ws(" ", "brand_name", word, model.cast("string"), variant).alias("product_name"),
         F.col("brand_id").cast("long"), F.col("category_id").cast("long"),
         cost.alias("cost_price"), mrp.alias("mrp"),

@@ -49,13 +49,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
     It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory). Only when neither is set, as in a local test session, a fresh
-    folder is created and registered as the checkpoint directory.
+    directory). When neither is set, a local session gets a fresh folder,
+    registered as the checkpoint directory; on a cluster that is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="marketflow-")
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
