@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, functions as F, SparkSession
 
 from .operators import synth
 from .operators.checks import apply_defaults, check_all
-from .operators.enrich import enrichment_misses as _enrichment_misses, left_lookup
+from .operators.enrich import enrichment_misses as _enrichment_misses
+from .operators import insights
 from .operators.lookups import (fulfilment_pick, listing_tax_rate, offers_by_product,
     stock_rows_by_listing)
 from .operators.marts import MARTS, PUBLISHED
@@ -23,9 +24,9 @@ from .operators.quality import batch_metrics, error_summary
 from .operators.rules import classify, split_valid, strict_classify as _strict_classify
 from .operators.synth import (assign_partners, gen_customers, gen_events, gen_orders,
     gen_products, gen_sellers, gen_warehouses, listing_price, stock_allocation, surrogate_keys)
-from .plans.batch import process_batch, publish_marts
-from .plans.history import fill_order_totals
-from .plans.load import load_all, load_report, scan_summary
+from .plans.batch import process_batch, process_events
+from .plans.history import fill_order_totals, history_events
+from .plans.load import load_all, load_report, quarantine_load, scan_summary
 from .plans.pipeline import OrderPipeline
 from .session import fresh_location
 from .sinks.landing import bronze_rows, dead_letter_rows, Landing, silver_rows
@@ -63,7 +64,7 @@ def strictly_classified_events(spark: SparkSession, root: str) -> DataFrame:
     p = OrderPipeline(spark, root)
     decoded = decode_events(p.records, ["kafka_partition", "kafka_offset", "kafka_timestamp"])
     strict = _strict_classify(classify(decoded), p.dims["customers"], p.dims["seller_products"],
-                              p.dims["warehouse_inventory"], left_lookup)
+                              p.dims["warehouse_inventory"])
     return strict.drop("kafka_timestamp")
 
 
@@ -133,7 +134,7 @@ def category_sales_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def pipeline_counters(spark: SparkSession, root: str) -> DataFrame:
     p = OrderPipeline(spark, root)
-    return batch_metrics(p.decoded, p.enriched, p.invalid, batch_id=0)
+    return batch_metrics(p.classified, p.enriched, batch_id=0)
 
 
 # Stored-table checks ------------------------------------------------------
@@ -259,11 +260,9 @@ def republished_marts(spark: SparkSession, root: str) -> DataFrame:
     """Publish the marts of an early slice of the topic, then overwrite them
     with the marts of the whole topic; report rows per table after that."""
     landing = _landing(spark, "marts")
-    early = OrderPipeline(spark, root, records=read_records(spark, root)
-                          .where(F.col("kafka_offset") < 1000))
-    publish_marts(landing, early.enriched, early.classified)
-    full = OrderPipeline(spark, root)
-    publish_marts(landing, full.enriched, full.classified)
+    p = OrderPipeline(spark, root)
+    for batch_id, records in enumerate([p.records.where(F.col("kafka_offset") < 1000), p.records]):
+        process_batch(records, batch_id, p.enricher, landing, stage="table")
     return _published_counts(landing, _mart_tables())
 
 
@@ -353,6 +352,39 @@ def order_totals_job(spark: SparkSession, root: str) -> DataFrame:
                              t["products"], t["categories"], fresh_location(spark, "order-totals"))
 
 
+def clean_rows_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load every row of the stored tables that passes the checks; return the
+    rows set aside, with reasons."""
+    return quarantine_load(spark, _stored_tables(spark, root), fresh_location(spark, "clean-load"))
+
+
+def backfilled_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Run the stored order history through the order job; return silver."""
+    landing = _landing(spark, "backfill")
+    p = OrderPipeline(spark, root)
+    events = history_events(read_table(spark, root, "order_history"), read_table(spark, root, "order_items"))
+    process_events(events, 0, p.enricher, landing, stage="table")
+    return landing.read("silver").drop("batch_id")
+
+
+# Reports over orders --------------------------------------------------------
+
+def repeated_history_rows(spark: SparkSession, root: str) -> DataFrame:
+    return insights.repeated_rows(read_table(spark, root, "order_history"))
+
+
+def retention_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return insights.customer_retention(read_table(spark, root, "order_history"))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return insights.bought_together(read_table(spark, root, "order_items"), read_table(spark, root, "seller_products"))
+
+
+def depleted_stock(spark: SparkSession, root: str) -> DataFrame:
+    return insights.stock_depletion(first_received_orders(spark, root), read_table(spark, root, "warehouse_inventory"))
+
+
 # Reproducible data derivation ---------------------------------------------
 
 SYNTH_SEED = 42

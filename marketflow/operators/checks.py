@@ -58,6 +58,8 @@ def dangling_references(df: DataFrame, table: Table, parents: dict[str, DataFram
 
     ``parents`` maps parent table names to their DataFrames; references to
     parents not given are skipped. A left anti join keeps repeated child rows.
+    It needs no distinct parent keys, and without an aggregate on either side
+    adaptive execution can split a hot key.
     """
     frames = []
     for col, parent_name in table.references:
@@ -65,7 +67,7 @@ def dangling_references(df: DataFrame, table: Table, parents: dict[str, DataFram
             continue
         parent_key = TABLES[parent_name].key
         keys = parents[parent_name].select(F.col(parent_key).alias("_parent_key")) \
-            .where(F.col("_parent_key").isNotNull()).distinct()
+            .where(F.col("_parent_key").isNotNull())
         orphans = (df.where(F.col(col).isNotNull())
                    .join(keys, F.col(col) == F.col("_parent_key"), "left_anti"))
         frames.append(orphans.select(F.lit(table.name).alias("table_name"),

@@ -12,9 +12,8 @@ equals the chain of eight joins: an unknown or null key keeps the event with
 nulls down that branch, and a key repeated k times in a dimension yields k rows.
 
 A dimension is broadcast only after its row count is proven under a bound
-(``bounded_broadcast``); larger ones take a shuffle join, where adaptive
-execution splits partitions of hot keys (one listing may carry a large share
-of all events).
+(``fits_broadcast``); larger ones take a shuffle join in which hot keys are
+salted (one listing may carry a large share of all events).
 """
 
 from __future__ import annotations
@@ -97,42 +96,55 @@ def left_lookup(facts: DataFrame, dim: DataFrame, keys: list[str],
     return facts.join(dim, keys, "left").select(*facts.columns, *added)
 
 
-# A key holding at least this share of the fact rows is hot.
-HOT_KEY_SHARE = 0.01
+# So many of the most frequent values of a join column are treated as hot.
+# Every value with over 1% of the rows is among them.
+HOT_KEYS = 100
 # Hot keys are spread over this many salted join tasks.
 HOT_KEY_SALTS = 32
 
 
-def salted_left_lookup(facts: DataFrame, dim: DataFrame, key: str,
-                       hot_share: float = HOT_KEY_SHARE, salts: int = HOT_KEY_SALTS) -> DataFrame:
+def frequent_values(facts: DataFrame, keys: list[str], most: int = HOT_KEYS) -> dict[str, list[int]]:
+    """The most frequent non-null values of the integer columns ``keys``, all
+    counted in one pass. At most ``most`` values per column on average are
+    returned, however large ``facts`` is."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(k).alias("name"), F.col(k).cast("long").alias("value"))
+                                for k in keys]))
+    top = (facts.select(pairs.alias("x")).select("x.*").where("value is not null")
+           .groupBy("name", "value").agg(F.count(F.lit(1)).alias("n"))
+           .orderBy(F.desc("n")).limit(most * len(keys)).collect())
+    return {k: [r.value for r in top if r.name == k] for k in keys}
+
+
+def salted_left_lookup(facts: DataFrame, dim: DataFrame, keys: list[str], hot: list[int],
+                       salts: int = HOT_KEY_SALTS) -> DataFrame:
     """Left join for a dimension too large to broadcast, with hot keys split.
 
-    Keys holding at least ``hot_share`` of the fact rows are found by one
-    aggregate (combined map-side); there are at most ``1 / hot_share`` of
-    them, so that list is broadcast. Fact rows of a hot key get one of
-    ``salts`` salts from a hash of the row; the dimension rows of hot keys
-    are repeated once per salt; other keys keep salt 0. The join on
-    (key, salt) then spreads each hot key over ``salts`` tasks and returns
-    exactly the rows of the plain left join.
+    Fact rows whose first key is in ``hot`` get one of ``salts`` salts from a
+    hash of the row, and the dimension rows of these keys are repeated once
+    per salt; all others have salt 0. The join on keys and salt then spreads
+    each hot key over ``salts`` tasks and returns exactly the rows of the
+    plain left join.
     """
-    spark = facts.sparkSession
-    counts = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = facts.select(F.count(F.lit(1))).scalar()
-    hot = counts.where(F.col("_n") >= F.greatest(F.lit(1.0), total * F.lit(hot_share))) \
-        .select(key, F.lit(True).alias("_hot"))
-    hot = F.broadcast(hot)
+    is_hot = F.col(keys[0]).isin(hot)
     row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
-    salted_facts = (facts.join(hot, key, "left")
-                    .withColumn("_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salts)))
-                                .otherwise(F.lit(0)).cast("int"))
-                    .drop("_hot"))
-    salted_dim = (dim.join(hot, key, "left")
-                  .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
-                                                 .otherwise(F.array(F.lit(0)))))
-                  .drop("_hot"))
-    added = [c for c in dim.columns if c != key]
-    out = salted_facts.join(salted_dim, [key, "_salt"], "left")
-    return out.select(*facts.columns, *added)
+    salted_facts = facts.withColumn("_salt", F.when(is_hot, F.pmod(row_hash, F.lit(salts))).otherwise(0).cast("int"))
+    salted_dim = dim.withColumn("_salt", F.explode(
+        F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))))
+    added = [c for c in dim.columns if c not in keys]
+    return salted_facts.join(salted_dim, [*keys, "_salt"], "left").select(*facts.columns, *added)
+
+
+def left_lookups(facts: DataFrame, dims: list[tuple[DataFrame, list[str]]], fits: list[bool]) -> DataFrame:
+    """Left join several dimensions, each on its own keys.
+
+    Dimensions proven small (``fits``) are broadcast. For all others hot keys
+    are found together, in one extra pass over ``facts``, and salted.
+    """
+    large = sorted({keys[0] for (_, keys), ok in zip(dims, fits) if not ok})
+    hot = frequent_values(facts, large) if large else {}
+    for (dim, keys), ok in zip(dims, fits):
+        facts = left_lookup(facts, dim, keys, True) if ok else salted_left_lookup(facts, dim, keys, hot[keys[0]])
+    return facts
 
 
 def listing_profile(seller_products: DataFrame, sellers: DataFrame, products: DataFrame,
@@ -188,35 +200,24 @@ class Enricher:
         self.listings = listing_profile(dims["seller_products"], dims["sellers"],
                                         dims["products"], dims["brands"], dims["categories"])
         self.stock = stock_profile(dims["warehouse_inventory"], dims["warehouses"])
-        self._decided: dict[str, DataFrame] | None = None
-
-    def _profiles(self) -> dict[str, DataFrame]:
-        """The profiles, each marked for broadcast when proven small (one job)."""
-        if self._decided is None:
-            named = [("customers", self.customers), ("listings", self.listings),
-                     ("stock", self.stock)]
-            fits = fits_broadcast([df for _, df in named], self.budget_bytes)
-            self.broadcast = {name: ok for (name, _), ok in zip(named, fits)}
-            self._decided = {name: (F.broadcast(df) if ok else df)
-                             for (name, df), ok in zip(named, fits)}
-        return self._decided
+
+    def _proven(self) -> list[bool]:
+        """Which profiles are small enough to broadcast (decided once, in one job)."""
+        if not self.broadcast:
+            fits = fits_broadcast([self.customers, self.listings, self.stock], self.budget_bytes)
+            self.broadcast = dict(zip(["customers", "listings", "stock"], fits))
+        return list(self.broadcast.values())
 
     def enrich(self, valid: DataFrame, carry: list[str] | None = None) -> DataFrame:
         """The 26 silver columns (after any ``carry`` columns) for valid events.
 
-        Proven-small profiles are broadcast; a larger one is joined with hot
-        keys salted (``salted_left_lookup``), so a listing or customer that
-        carries a large share of the events does not land in one task.
+        With large profiles the events are read twice: once to find hot keys,
+        once for the joins (see ``left_lookups``).
         """
         carry = carry or []
-        p = self._profiles()
-        out = valid.select(*carry, *EVENT_COLUMNS)
-        for name, key in [("customers", "customer_id"), ("listings", "seller_product_id"),
-                          ("stock", "warehouse_inventory_id")]:
-            if self.broadcast[name]:
-                out = left_lookup(out, p[name], [key], broadcast=False)
-            else:
-                out = salted_left_lookup(out, p[name], key)
+        out = left_lookups(valid.select(*carry, *EVENT_COLUMNS), [
+            (self.customers, ["customer_id"]), (self.listings, ["seller_product_id"]),
+            (self.stock, ["warehouse_inventory_id"])], self._proven())
         return out.select(*carry, *SILVER_COLUMNS)
 
 
@@ -253,9 +254,8 @@ def enrichment_misses(valid: DataFrame, dims: dict[str, DataFrame]) -> DataFrame
     ev = valid.select(F.col("customer_id").cast("long").alias("customer_id"),
                       F.col("seller_product_id").cast("long").alias("seller_product_id"),
                       F.col("warehouse_inventory_id").cast("long").alias("warehouse_inventory_id"))
-    ev = left_lookup(ev, cust, ["customer_id"], fits[0])
-    ev = left_lookup(ev, listing, ["seller_product_id"], fits[1])
-    ev = left_lookup(ev, stock, ["warehouse_inventory_id"], fits[2])
+    ev = left_lookups(ev, [(cust, ["customer_id"]), (listing, ["seller_product_id"]),
+                           (stock, ["warehouse_inventory_id"])], fits)
 
     def missed(key: str, flag: str):
         return F.count_if(F.col(key).isNotNull() & F.col(flag).isNull())

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.draws import draw_hash
-from .enrich import bounded_broadcast, left_lookup
+from .enrich import fits_broadcast, left_lookup, left_lookups
 
 
 def listing_tax_rate(warehouse_inventory: DataFrame, seller_products: DataFrame,
@@ -58,10 +58,10 @@ def fulfilment_pick(events: DataFrame, warehouse_inventory: DataFrame, seed: int
         Window.partitionBy("seller_product_id").orderBy("picked_inventory_id", "warehouse_id")) - 1)
     sizes = stock.groupBy("seller_product_id").agg(F.count(F.lit(1)).alias("_k"))
     ev = events.select("kafka_partition", "kafka_offset", "order_id", "seller_product_id")
-    ev = left_lookup(ev, sizes, ["seller_product_id"])
+    fits = fits_broadcast([sizes, numbered])
+    ev = left_lookups(ev, [(sizes, ["seller_product_id"])], fits[:1])
     ev = ev.withColumn("_slot", F.pmod(draw_hash(seed, "fulfilment", "kafka_partition",
                                                  "kafka_offset"), F.col("_k")).cast("int"))
-    numbered, _ = bounded_broadcast(numbered)
-    out = ev.join(numbered, ["seller_product_id", "_slot"], "left")
+    out = left_lookups(ev, [(numbered, ["seller_product_id", "_slot"])], fits[1:])
     return out.select("kafka_partition", "kafka_offset", "order_id", "seller_product_id",
                       "picked_inventory_id", "warehouse_id")

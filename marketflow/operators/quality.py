@@ -64,13 +64,11 @@ def batch_metrics_row(batch_id: int, raw_events: int, enriched_events: int, inva
     return df.withColumn("enriched_pct", pct2(F.col("enriched_events"), F.col("raw_events")))
 
 
-def batch_metrics(raw: DataFrame, enriched: DataFrame, invalid: DataFrame,
-                  batch_id: int = 0) -> DataFrame:
-    """Counters as one lazy row: each count is a scalar subquery."""
-    spark = raw.sparkSession
-    row = spark.range(1).select(
-        F.lit(batch_id).cast("long").alias("batch_id"),
-        raw.select(F.count(F.lit(1))).scalar().alias("raw_events"),
-        enriched.select(F.count(F.lit(1))).scalar().alias("enriched_events"),
-        invalid.select(F.count(F.lit(1))).scalar().alias("invalid_events"))
+def batch_metrics(classified: DataFrame, enriched: DataFrame, batch_id: int = 0) -> DataFrame:
+    """Counters as one lazy row; raw and rejected events are counted in one pass."""
+    counts = classified.agg(F.count(F.lit(1)).alias("raw_events"),
+                            F.count("reason").alias("invalid_events"))
+    row = counts.select(
+        F.lit(batch_id).cast("long").alias("batch_id"), "raw_events",
+        enriched.select(F.count(F.lit(1))).scalar().alias("enriched_events"), "invalid_events")
     return row.withColumn("enriched_pct", pct2(F.col("enriched_events"), F.col("raw_events")))

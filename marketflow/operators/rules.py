@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.money import finite
-from .enrich import fits_broadcast
+from .enrich import fits_broadcast, left_lookups
 
 
 @dataclass(frozen=True)
@@ -92,13 +92,12 @@ STRICT_RULES: list[Rule] = [
 
 
 def strict_classify(classified: DataFrame, customers: DataFrame, seller_products: DataFrame,
-                    warehouse_inventory: DataFrame, lookup) -> DataFrame:
+                    warehouse_inventory: DataFrame) -> DataFrame:
     """Keep each existing reason; give rows that passed the first strict code.
 
     ``classified`` must carry ``kafka_timestamp``. Reference checks use the
     distinct keys of each dimension, so repeated dimension rows change
-    nothing and the row count is preserved. ``lookup`` is the join helper
-    from ``operators.enrich`` (bounded broadcast or shuffle).
+    nothing and the row count is preserved.
     """
     known_c = customers.select(F.col("customer_id").cast("long").alias("customer_id")) \
         .where("customer_id is not null").distinct().withColumn("_known_customer", F.lit(True))
@@ -110,9 +109,9 @@ def strict_classify(classified: DataFrame, customers: DataFrame, seller_products
                .where("warehouse_inventory_id is not null and seller_product_id is not null")
                .distinct().withColumn("_known_stock", F.lit(True)))
     fits = fits_broadcast([known_c, known_l, known_s])
-    flagged = lookup(classified, known_c, ["customer_id"], fits[0])
-    flagged = lookup(flagged, known_l, ["seller_product_id"], fits[1])
-    flagged = lookup(flagged, known_s, ["warehouse_inventory_id", "seller_product_id"], fits[2])
+    flagged = left_lookups(classified, [
+        (known_c, ["customer_id"]), (known_l, ["seller_product_id"]),
+        (known_s, ["warehouse_inventory_id", "seller_product_id"])], fits)
     flagged = flagged.fillna(False, ["_known_customer", "_known_listing", "_known_stock"])
     reason = F.coalesce(F.col("reason"), first_match(STRICT_RULES))
     return flagged.withColumn("reason", reason).drop("_known_customer", "_known_listing",

@@ -239,7 +239,7 @@ PRODUCT_TEMPLATES = {
     "Sneakers": ["Runner", "Trainer"], "Tea": ["Tea Blend", "Infusion"], "Spices": ["Spice Mix"],
     "Shampoo": ["Shampoo", "Wash"], "Helmets": ["Helmet"], "Comics": ["Comic", "Annual"],
 }
-VARIANTS = ["Lite", "Plus", "Pro", "Max", "Mini", "Duo", "Classic", "Sport"]
+VARIANTS = ["Breeze", "Ember", "Harbor", "Juniper", "Meadow", "Orbit", "Quill", "Summit"]
 
 
 def gen_products(spark: SparkSession, brands: DataFrame, categories: DataFrame, n: int,
@@ -324,7 +324,7 @@ def gen_events(spark: SparkSession, customers: DataFrame, seller_products: DataF
 # Syllables for generated person and shop names (invented, not real names).
 SYLLABLES = ["ka", "lo", "mi", "ra", "ne", "su", "ta", "vo", "ri", "da", "fe", "zu", "no", "pa",
              "le", "shi"]
-SHOP_WORDS = ["Traders", "Retail", "Hub", "Depot", "Supplies", "Bazaar", "Mart", "Store"]
+SHOP_WORDS = ["Attic", "Corner", "Counter", "Loft", "Pantry", "Shelf", "Wharf", "Yard"]
 
 
 def _word(seed: int, purpose: str, key: str, syllables: int) -> Column:

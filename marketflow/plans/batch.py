@@ -93,18 +93,24 @@ class Stage:
 
 
 def process_batch(records: DataFrame, batch_id: int, enricher: Enricher, landing: Landing,
-                  received_at: Column | None = None, marts: str = "batch",
-                  state=None, stage: str = "memory") -> BatchCounts:
-    """Land one batch of topic records; see the module docstring.
+                  **options) -> BatchCounts:
+    """Land one batch of topic records; for ``options`` see ``process_events``."""
+    return process_events(decode_events(records, RECORD_CARRY), batch_id, enricher, landing, **options)
+
+
+def process_events(events: DataFrame, batch_id: int, enricher: Enricher, landing: Landing,
+                   received_at: Column | None = None, marts: str = "batch",
+                   state=None, stage: str = "memory") -> BatchCounts:
+    """Land one batch of decoded events; see the module docstring.
 
     ``marts``: "batch" rebuilds the marts from this batch alone, "state"
     passes the batch to ``state`` (an ``AllTimeMarts``) which republishes
     all-time marts, "none" skips them. ``stage`` chooses how the classified
-    and enriched rows are kept for reuse (see ``Stage``); either way the raw
-    records are decoded once.
+    and enriched rows are kept for reuse (see ``Stage``); either way the
+    events are computed once.
     """
     keep = Stage(landing, batch_id, stage)
-    classified = keep.keep(classify(decode_events(records, RECORD_CARRY)), "classified")
+    classified = keep.keep(classify(events), "classified")
     try:
         row = classified.agg(F.count(F.lit(1)).alias("raw"),
                              F.count_if(F.col("reason").isNull()).alias("valid")).first()
@@ -133,7 +139,7 @@ def process_batch(records: DataFrame, batch_id: int, enricher: Enricher, landing
             state.update(batch_id, enriched, classified)
         counts = BatchCounts(raw, valid_n, invalid_n, enriched_n)
         landing.write_batch("batch_metrics", batch_metrics_row(
-            batch_id, raw, enriched_n, invalid_n, records.sparkSession), batch_id)
+            batch_id, raw, enriched_n, invalid_n, events.sparkSession), batch_id)
         return counts
     finally:
         keep.release()

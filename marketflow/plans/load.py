@@ -13,11 +13,11 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from ..session import path_exists
+from ..session import path_exists, written
 
 from ..operators.checks import (dangling_references, duplicate_keys, null_counts,
                                 overlong_text, uncastable_values)
-from ..sources.files import read_csv_strings, read_csv_typed
+from ..sources.files import has_text, read_csv_strings, read_csv_typed
 from ..tables import LOAD_ORDER, TABLES, conform
 
 LOADED, FAILED, SKIPPED = "LOADED", "FAILED", "SKIPPED"
@@ -80,7 +80,7 @@ def bulk_load(spark: SparkSession, table_name: str, csv_path: str, target: str,
     """
     if not path_exists(spark, csv_path):
         return LoadResult(table_name, SKIPPED)
-    raw = read_csv_strings(spark, csv_path)
+    raw = read_csv_strings(spark, csv_path, has_text(TABLES[table_name]))
     typed = read_csv_typed(spark, csv_path, TABLES[table_name])
     return load_frame(typed, table_name, target, parents, reset, raw=raw)
 
@@ -106,6 +106,69 @@ def load_all(spark: SparkSession, sources: dict[str, DataFrame], target_root: st
     return results
 
 
+def repeats(rows: DataFrame, count: str, step: int = 10_000) -> DataFrame:
+    """``rows``, each as often as column ``count`` says, which is dropped.
+
+    Repetitions are made in steps, so that a row with very many of them needs
+    no long array.
+    """
+    begins = rows.where(F.col(count) > 0).withColumn(
+        "_from", F.explode(F.sequence(F.lit(1).cast("long"), F.col(count), F.lit(step).cast("long"))))
+    return begins.withColumn("_at", F.explode(F.sequence(
+        "_from", F.least(F.col("_from") + step - 1, F.col(count))))).drop("_from", "_at", count)
+
+
+def judge_rows(df: DataFrame, table_name: str, loaded: dict[str, DataFrame]) -> DataFrame:
+    """The distinct rows of one table with ``_copies`` and ``_reason``, the
+    first check that the row fails, or null."""
+    t = TABLES[table_name]
+    rows = df.groupBy(*t.names).agg(F.count(F.lit(1)).alias("_copies"))
+    long = [F.length(c.name) > c.max_length for c in t.columns if c.max_length is not None]
+    checks = [("MISSING_VALUE", F.col(c).isNull()) for c in t.required] + [("TOO_LONG", c) for c in long]
+    out = rows
+    for i, (column, parent) in enumerate(t.references):
+        if parent in loaded:
+            # Loaded keys are unique, so this adds no rows.
+            known = loaded[parent].select(F.col(TABLES[parent].key).alias(column), F.lit(True).alias(f"_known{i}"))
+            out = out.join(known, column, "left")
+            checks.append(("UNKNOWN_REFERENCE", F.col(column).isNotNull() & F.col(f"_known{i}").isNull()))
+    for i, column in enumerate([t.key, *t.unique]):
+        shared = rows.groupBy(column).agg(F.count(F.lit(1)).alias(f"_rows{i}")).where(f"_rows{i} > 1")
+        out = out.join(shared, column, "left")
+        checks.append(("CONFLICTING_KEY", F.col(f"_rows{i}").isNotNull()))
+    reason = F.coalesce(*[F.when(failed, F.lit(code)) for code, failed in checks])
+    return out.select(*t.names, "_copies", reason.alias("_reason"))
+
+
+def quarantine_load(spark: SparkSession, sources: dict[str, DataFrame], target_root: str) -> DataFrame:
+    """Load what passes the checks of every table and set the rest aside.
+
+    Tables load parents first. Of equal rows one is checked and the others are
+    set aside as ``REPEATED_ROW``. A row is set aside for a missing required
+    value, a text too long, a reference to a row that was not loaded, or a key
+    that different rows share. Loaded rows go to ``<target_root>/<table>``,
+    the others, whole and with their ``quarantine_reason``, to
+    ``<target_root>/quarantine/<table>``; a rerun replaces both. Returns
+    table_name, row_id (the first column) and reason of all rows set aside.
+    """
+    root = target_root.rstrip("/")
+    loaded: dict[str, DataFrame] = {}
+    report = spark.createDataFrame([], "table_name string, row_id bigint, reason string")
+    for name in [n for n in LOAD_ORDER if n in sources]:
+        t = TABLES[name]
+        judged = written(judge_rows(conform(sources[name], t), name, loaded), f"judged-{name}")
+        judged.where("_reason is null").select(*t.names).write.mode("overwrite").parquet(f"{root}/{name}")
+        loaded[name] = spark.read.parquet(f"{root}/{name}")
+        again = repeats(judged.withColumn("_copies", F.col("_copies") - 1), "_copies") \
+            .withColumn("_reason", F.lit("REPEATED_ROW"))
+        aside = judged.where("_reason is not null").drop("_copies").unionByName(again)
+        aside.withColumnRenamed("_reason", "quarantine_reason").write.mode("overwrite").parquet(f"{root}/quarantine/{name}")
+        report = report.unionByName(spark.read.parquet(f"{root}/quarantine/{name}").select(
+            F.lit(name).alias("table_name"), F.col(t.key).cast("long").alias("row_id"),
+            F.col("quarantine_reason").alias("reason")))
+    return report
+
+
 def load_report(spark: SparkSession, results: list[LoadResult],
                 order: list[str] | None = None) -> DataFrame:
     order = order or LOAD_ORDER

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in the package assumes: adaptive execution with skew
 # splitting (hot listings and bulk-buying customers), UTC wall-clock dates,
@@ -68,6 +68,14 @@ def fresh_location(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/marketflow/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back, for results
+    that several later steps need."""
+    path = fresh_location(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whatever file system the path
     names (local, HDFS, object stores), asked through Hadoop's FileSystem."""

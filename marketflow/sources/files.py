@@ -8,25 +8,32 @@ from pyspark.sql import functions as F
 
 from ..tables import Table
 
-# Text must survive a round trip exactly: no trimming on write, nulls as
-# empty fields, empty strings quoted, full microsecond timestamps.
+# Text must survive a round trip exactly: no trimming, nulls as empty fields,
+# empty strings quoted, quotes doubled, line breaks as they are, and full
+# microsecond timestamps.
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
     "emptyValue": '""',
+    "escape": '"',
+    "lineSep": "\n",
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "encoding": "UTF-8",
 }
+# An unquoted empty field is read as ``nullValue``. That must differ from the
+# empty text of a quoted field, so it is a control sequence.
 CSV_READ_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": "\u0001null\u0001",
     "emptyValue": "",
+    "escape": '"',
+    "lineSep": "\n",
     "mode": "FAILFAST",
     "encoding": "UTF-8",
 }
@@ -47,16 +54,24 @@ def write_csv(df: DataFrame, path: str, order_by: list | None = None,
     out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
-    """Every column as text, named by the header line."""
-    return spark.read.options(**CSV_READ_OPTIONS).csv(path)
+def read_csv_strings(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
+    """Every column as text, named by the header line.
+
+    With ``line_breaks`` a quoted field may run over several lines; a file can
+    then not be split between tasks, so large tables should be in many files.
+    """
+    return spark.read.options(**CSV_READ_OPTIONS, multiLine=line_breaks).csv(path)
+
+
+def has_text(table: Table) -> bool:
+    return any(c.dtype == "string" for c in table.columns)
 
 
 def read_csv_typed(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Bind header names to the table's columns (position does not matter)
     and cast to the declared types; values that do not convert become null
     (``uncastable_values`` in the checks reports them)."""
-    raw = read_csv_strings(spark, path)
+    raw = read_csv_strings(spark, path, has_text(table))
     cols = []
     for c in table.columns:
         if c.name in raw.columns:

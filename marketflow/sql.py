@@ -504,3 +504,57 @@ MASTER_DATA_LOAD_SQL = ("WITH problems AS (\n"
     "       CAST(CASE WHEN bad THEN 0 ELSE n END AS BIGINT) AS rows_loaded,\n"
     "       CASE WHEN bad THEN 'FAILED' ELSE 'LOADED' END AS status\n"
     "FROM flagged, first_bad WHERE load_order <= f")
+
+REPEATED_HISTORY_ROWS_SQL = "SELECT *, COUNT(*) AS copies FROM order_history GROUP BY ALL HAVING COUNT(*) > 1"
+
+RETENTION_BY_MONTH_SQL = f"""
+WITH months AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month
+  FROM order_history WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+),
+cohorts AS (SELECT customer_id, min(month) AS cohort_month FROM months GROUP BY 1),
+sizes AS (SELECT cohort_month, COUNT(*) AS cohort_customers FROM cohorts GROUP BY 1),
+active AS (
+  SELECT cohort_month, CAST(datediff('month', cohort_month, month) AS INTEGER) AS months_since_first,
+         COUNT(*) AS active_customers
+  FROM months JOIN cohorts USING (customer_id) GROUP BY 1, 2
+)
+SELECT cohort_month, months_since_first, cohort_customers, active_customers,
+       {_hundredths(_half_up("active_customers * 10000", "cohort_customers"))} AS retention_pct
+FROM active JOIN sizes USING (cohort_month)"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH baskets AS (
+  SELECT DISTINCT order_id, product_id FROM order_items JOIN seller_products USING (seller_product_id)
+  WHERE order_id IS NOT NULL AND product_id IS NOT NULL
+),
+counts AS (SELECT product_id, COUNT(*) AS n FROM baskets GROUP BY 1),
+pairs AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b, COUNT(*) AS orders_together
+  FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY 1, 2
+)
+SELECT product_a, product_b, orders_together, a.n AS orders_a, b.n AS orders_b,
+       orders_together * (SELECT COUNT(DISTINCT order_id) FROM baskets) / (a.n * b.n) AS lift
+FROM pairs JOIN counts a ON a.product_id = product_a JOIN counts b ON b.product_id = product_b"""
+
+DEPLETED_STOCK_SQL = "WITH orders AS (" + ORDER_DEDUP_SQL + """),
+sales AS (
+  SELECT warehouse_inventory_id AS id, "timestamp" AS moment, SUM(quantity) AS units FROM orders
+  WHERE status IS NULL OR status <> 'CANCELLED' GROUP BY 1, 2
+),
+running AS (SELECT *, SUM(units) OVER (PARTITION BY id ORDER BY moment) AS upto FROM sales)
+SELECT warehouse_inventory_id, warehouse_id, seller_product_id, stock_quantity,
+       CAST(COALESCE((SELECT SUM(units) FROM sales WHERE id = warehouse_inventory_id), 0) AS BIGINT) AS units_ordered,
+       (SELECT MIN(moment) FROM running WHERE id = warehouse_inventory_id AND upto >= stock_quantity) AS sold_out_at
+FROM warehouse_inventory"""
+
+# Stored order lines take the place of the events decoded from the topic.
+BACKFILLED_ORDERS_SQL = ORDERS_ENRICHED_SQL.replace(DECODED_CTE, """
+decoded AS (
+  SELECT TRY_CAST(i.order_id AS INTEGER) AS order_id, TRY_CAST(h.customer_id AS INTEGER) AS customer_id,
+         TRY_CAST(i.seller_product_id AS INTEGER) AS seller_product_id,
+         TRY_CAST(i.warehouse_inventory_id AS INTEGER) AS warehouse_inventory_id, i.quantity,
+         CAST(i.unit_price AS DOUBLE) AS selling_price, CAST(i.quantity * i.unit_price AS DOUBLE) AS amount,
+         h.status, h.payment_status, h.order_date AS "timestamp"
+  FROM order_items i JOIN (SELECT DISTINCT * FROM order_history) h USING (order_id)
+)""")

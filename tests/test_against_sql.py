@@ -48,6 +48,11 @@ CASES = {
     "stream_silver": (jobs.streamed_silver, sql.ORDER_STREAM_JOB_SQL),
     "stream_source": (jobs.streamed_records, sql.STREAM_SOURCE_SQL),
     "surrogate_keys": (jobs.listing_keys, sql.SURROGATE_KEYS_SQL),
+    "repeated_history": (jobs.repeated_history_rows, sql.REPEATED_HISTORY_ROWS_SQL),
+    "retention": (jobs.retention_by_month, sql.RETENTION_BY_MONTH_SQL),
+    "bought_together": (jobs.products_bought_together, sql.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "depletion": (jobs.depleted_stock, sql.DEPLETED_STOCK_SQL),
+    "backfill": (jobs.backfilled_orders, sql.BACKFILLED_ORDERS_SQL),
     "master_data_load": (jobs.master_data_load, sql.MASTER_DATA_LOAD_SQL),
 }
 

@@ -2,9 +2,10 @@
 
 import os
 import tempfile
+from collections import Counter
 
-from marketflow.plans.load import FAILED, LOADED, SKIPPED, bulk_load, load_all
-from marketflow.sources.files import write_csv
+from marketflow.plans.load import FAILED, LOADED, SKIPPED, bulk_load, load_all, quarantine_load, repeats
+from marketflow.sources.files import read_csv_typed, write_csv
 from marketflow.tables import LOAD_ORDER, TABLES, conform
 
 
@@ -96,3 +97,41 @@ def test_line_numbers_follow_the_file_across_splits(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     want = sorted((k, i) for i, k in ((r["id"], r["k"]) for r in rows.collect()))
     assert sorted(got) == [(n + 1, k, i) for n, (k, i) in enumerate(want)]
+
+
+def test_csv_keeps_text_exact(spark):
+    # Made-up text with everything that CSV gives a meaning to.
+    texts = ["", None, " a ", '"', 'a"b', '""', "a\\", 'a\\"b', "x,y", "one\ntwo", "one\r\ntwo", "\n", "'", "é", "null"]
+    sellers = conform(spark.createDataFrame([(i, f"s{i}", t, t) for i, t in enumerate(texts)],
+                                            "seller_id bigint, seller_name string, city string, state string"),
+                      TABLES["sellers"])
+    base = tempfile.mkdtemp(prefix="text-test-")
+    write_csv(sellers, os.path.join(base, "csv"))
+    back = read_csv_typed(spark, os.path.join(base, "csv"), TABLES["sellers"])
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, sellers.collect()))
+    assert bulk_load(spark, "sellers", os.path.join(base, "csv"), os.path.join(base, "out")).rows_loaded == len(texts)
+
+
+def test_rows_that_fail_are_set_aside(spark):
+    target = tempfile.mkdtemp(prefix="load-test-")
+    tables = clean_tables(spark)
+    # Made-up faults: repeats, missing and long values, and two rows with one key.
+    tables["sellers"] = conform(spark.createDataFrame(
+        [(1, "A"), (2, "B"), (2, "B"), (2, "B"), (3, None), (4, "x" * 256), (5, "C"), (5, "D"), (None, "E")],
+        "seller_id bigint, seller_name string"), TABLES["sellers"])
+    tables["seller_products"] = conform(spark.createDataFrame(
+        [(1, 1, 1, "1.00"), (2, 5, 1, "1.00"), (3, None, 1, "1.00"), (4, 9, 1, None)],
+        "seller_product_id bigint, seller_id bigint, product_id bigint, selling_price string"), TABLES["seller_products"])
+    want = {("sellers", 2, "REPEATED_ROW"): 2, ("sellers", 3, "MISSING_VALUE"): 1, ("sellers", 4, "TOO_LONG"): 1,
+            ("sellers", 5, "CONFLICTING_KEY"): 2, ("sellers", None, "MISSING_VALUE"): 1,
+            ("seller_products", 2, "UNKNOWN_REFERENCE"): 1, ("seller_products", 4, "MISSING_VALUE"): 1}
+    for _ in range(2):
+        assert Counter(map(tuple, quarantine_load(spark, tables, target).collect())) == want
+    for name, rows in tables.items():
+        aside = sum(n for (table, _, _), n in want.items() if table == name)
+        assert spark.read.parquet(os.path.join(target, name)).count() + aside == rows.count()
+
+
+def test_repeats_are_made_in_steps(spark):
+    rows = spark.createDataFrame([("a", 25), ("b", 0), ("c", 10), ("d", 1)], "k string, n bigint")
+    assert Counter(r.k for r in repeats(rows, "n", step=10).collect()) == {"a": 25, "c": 10, "d": 1}

@@ -7,7 +7,6 @@ import json
 import pytest
 
 from marketflow.operators.rules import classify, strict_classify
-from marketflow.operators.enrich import left_lookup
 from marketflow.sources.events import decode_events, encode_events
 
 CLEAN = {"order_id": 10001, "customer_id": 1, "seller_product_id": 1, "warehouse_inventory_id": 1,
@@ -122,7 +121,7 @@ def test_strict_rules(spark):
     customers = spark.createDataFrame([(1,), (1,)], "customer_id bigint")
     listings = spark.createDataFrame([(1,)], "seller_product_id bigint")
     stock = spark.createDataFrame([(1, 1), (2, 5)], "warehouse_inventory_id bigint, seller_product_id bigint")
-    out = strict_classify(classify(decoded), customers, listings, stock, left_lookup)
+    out = strict_classify(classify(decoded), customers, listings, stock)
     got = {r["kafka_offset"]: r["reason"] for r in out.collect()}
     assert got == {0: None, 1: "MISSING_STATUS", 2: "MISSING_PAYMENT_STATUS", 3: "NON_FINITE_MONEY",
                    4: "FUTURE_TIMESTAMP", 5: "AMOUNT_MISMATCH", 6: "UNKNOWN_CUSTOMER",

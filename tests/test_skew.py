@@ -3,7 +3,7 @@ spreads a key that holds a third of the rows over many tasks."""
 
 from pyspark.sql import functions as F
 
-from marketflow.operators.enrich import Enricher, salted_left_lookup
+from marketflow.operators.enrich import Enricher, frequent_values, salted_left_lookup
 from marketflow.plans.pipeline import OrderPipeline
 from marketflow.tables import read_dimensions
 
@@ -19,7 +19,7 @@ def test_salted_join_equals_plain_join(spark):
     dim = spark.createDataFrame([(k, f"v{k}") for k in range(11) if k != 7] + [(3, "v3b")],
                                 "k long, v string")
     plain = facts.join(dim, "k", "left").select("fact_id", "k", "v")
-    salted = salted_left_lookup(facts, dim, "k", hot_share=0.05, salts=8)
+    salted = salted_left_lookup(facts, dim, ["k"], frequent_values(facts, ["k"], 2)["k"], salts=8)
     assert sorted(map(tuple, salted.select("fact_id", "k", "v").collect())) == \
         sorted(map(tuple, plain.collect()))
     plan = salted._jdf.queryExecution().executedPlan().toString()
