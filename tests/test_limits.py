@@ -63,12 +63,13 @@ def test_finished_marts_leave_nothing_cached(spark):
     from marketflow import jobs
     enriched = jobs.enriched_orders(spark, table_dir("sf0.001"))
     cached = spark.sparkContext._jsc.getPersistentRDDs
-    before = len(cached())
+    # Leftovers of earlier tests may be cleaned up at any time.
+    before = set(cached())
     for _ in range(2):
         mart = build_mart(enriched, sorted(_share_marts())[0])
         mart.collect()
         release(mart)
-    assert len(cached()) == before
+    assert set(cached()) <= before
 
 
 def _share_marts():
