@@ -32,10 +32,12 @@ def padded(text: bytes) -> str:
 
 
 def windows(text: bytes, length: int = WINDOW) -> list[str]:
-    """All runs of ``length`` words, or the whole when there are fewer."""
-    words = padded(text).split()
-    if not words:
+    """All runs of ``length`` words, or the whole when there are fewer. Words
+    part at the plain space only: bytes such as 0xA0 and 0x85 belong to letters."""
+    line = padded(text).strip(" ")
+    if not line:
         return []
+    words = line.split(" ")
     length = min(length, len(words))
     return [" " + " ".join(words[i:i + length]) + " " for i in range(len(words) - length + 1)]
 
