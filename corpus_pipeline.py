@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketflow.llm.contamination import without_benchmark
-from marketflow.llm.mixing import cycling_weights, expand_copies, mix, word_count
+from marketflow.llm.mixing import cycling_weights, mixture, word_count
 from marketflow.llm.quality import score_quality
 from marketflow.llm.sharding import document_shards
 from marketflow.llm.shingles import join_similar
@@ -22,9 +22,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of each group of near-equal documents, keep the one with the smallest id."""
+    """Of each group of near-equal documents, keep the one with the smallest
+    id, and of rows that share an id the one with the smallest text. Rows
+    without an id all stay."""
     copies = join_similar(docs, words=5, percent=80).where("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    left = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    one = left.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(
+        F.min_by(F.struct(*docs.columns), F.coalesce("text", F.lit(""))).alias("row")).select("row.*")
+    return left.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(one)
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -34,7 +40,7 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or thin out documents until sources meet their weights."""
-    return expand_copies(docs, mix(docs, cycling_weights(docs), word_count(F.col("text"))))
+    return mixture(docs, cycling_weights(docs), word_count(F.col("text")))
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

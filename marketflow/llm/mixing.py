@@ -53,7 +53,7 @@ def draw_large(sized: DataFrame, plan: DataFrame, draw: Column) -> DataFrame:
         .where(F.col("size") * LARGE_SHARE > F.col("source_size")) \
         .groupBy("of_source").agg(
             F.sort_array(F.collect_list(F.struct(
-                (-F.col("size") * (1 + draw)).alias("turn"), "size", "doc_id"))).alias("items"),
+                (-F.col("size") * (1 + draw)).alias("turn"), "size", "doc_id", "row"))).alias("items"),
             F.first(share).alias("share"))
 
     def visit(state, item):
@@ -61,15 +61,14 @@ def draw_large(sized: DataFrame, plan: DataFrame, draw: Column) -> DataFrame:
         take = state["drawn"] + item["size"] / 2 < F.col("share") * seen
         return F.struct(seen.alias("seen"),
                         (state["drawn"] + F.when(take, item["size"]).otherwise(0)).alias("drawn"),
-                        F.when(take, F.array_append(state["ids"], item["doc_id"]))
-                        .otherwise(state["ids"]).alias("ids"))
+                        F.when(take, F.array_append(state["rows"], item["row"]))
+                        .otherwise(state["rows"]).alias("rows"))
 
-    kind = sized.schema["doc_id"].dataType.simpleString()
     start = F.struct(F.lit(0).cast("long").alias("seen"), F.lit(0).cast("long").alias("drawn"),
-                     F.array().cast(f"array<{kind}>").alias("ids"))
+                     F.array().cast("array<bigint>").alias("rows"))
     chosen = large.select("of_source", F.aggregate("items", start, visit).alias("chosen"))
     return chosen.select(F.col("of_source").alias("large_of"), F.col("chosen.drawn").alias("drawn_size"),
-                         F.col("chosen.ids").alias("drawn_ids"))
+                         F.col("chosen.rows").alias("drawn_rows"))
 
 
 def repetitions(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
@@ -104,11 +103,25 @@ def repetitions(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     placed = rows.withColumn("upto", F.sum(small).over(in_cell)).join(
         before, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("cell") == F.col("of_cell")))
     middle = F.col("before") + F.col("upto") - F.col("size") / 2
-    extra = F.when(large, F.coalesce(F.array_contains("drawn_ids", F.col("doc_id")), F.lit(False))) \
+    extra = F.when(large, F.coalesce(F.array_contains("drawn_rows", F.col("row")), F.lit(False))) \
         .otherwise(middle < F.col("part") - F.coalesce("drawn_size", F.lit(0)))
     return placed.withColumn("copies", F.col("whole") + extra.cast("long"))
 
 
+def counted(docs: DataFrame, weights: DataFrame, size: Column, max_epochs: int, budget_share: float,
+            seed: int, *carried: Column) -> DataFrame:
+    """``copies`` of each row, with the ``carried`` columns. Rows are numbered
+    once, so that those without an id or with the same one stay apart."""
+    sized = staged(docs.select("doc_id", "source", size.cast("long").alias("size"),
+                               F.monotonically_increasing_id().alias("row"), *carried), "mix-sizes")
+    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    given = weights.select(F.col("source").alias("of_source"), "weight")
+    sources = staged(totals.join(given, F.col("source").eqNullSafe(F.col("of_source")), "left")
+                     .drop("of_source"), "mix-sources")
+    budget = (sources.agg(F.sum("source_size")).first()[0] or 0) * budget_share
+    return repetitions(sized, water_fill(sources, budget, max_epochs), seed)
+
+
 def mix(docs: DataFrame, weights: DataFrame, size: Column, max_epochs: int = 3,
         budget_share: float = 1.0, seed: int = 11) -> DataFrame:
     """How often to take each document so that sources meet their weights.
@@ -119,17 +132,20 @@ def mix(docs: DataFrame, weights: DataFrame, size: Column, max_epochs: int = 3,
     source of its own. Returns doc_id, source, size, source_size, target,
     copies and taken (size x copies), one row per document.
     """
-    sized = staged(docs.select("doc_id", "source", size.cast("long").alias("size")), "mix-sizes")
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    given = weights.select(F.col("source").alias("of_source"), "weight")
-    sources = staged(totals.join(given, F.col("source").eqNullSafe(F.col("of_source")), "left")
-                     .drop("of_source"), "mix-sources")
-    budget = (sources.agg(F.sum("source_size")).first()[0] or 0) * budget_share
-    return repetitions(sized, water_fill(sources, budget, max_epochs), seed).select(
+    return counted(docs, weights, size, max_epochs, budget_share, seed).select(
         "doc_id", "source", "size", "source_size", "target", "copies",
         (F.col("size") * F.col("copies")).alias("taken"))
 
 
+def mixture(docs: DataFrame, weights: DataFrame, size: Column, max_epochs: int = 3,
+            budget_share: float = 1.0, seed: int = 11) -> DataFrame:
+    """The mix itself: each row of ``docs``, with its own columns, as many
+    times as ``mix`` says. Rows need no id, and ids may repeat."""
+    document = F.struct(*docs.columns).alias("document")
+    return counted(docs, weights, size, max_epochs, budget_share, seed, document).where("copies > 0") \
+        .select("document", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("document.*")
+
+
 def cycling_weights(docs: DataFrame, cycle: int = 3) -> DataFrame:
     """Weights 1, 2, ..., ``cycle``, 1, ... over the sources in code-point order, null last."""
     order = Window.orderBy(F.col("source").asc_nulls_last())
@@ -146,12 +162,3 @@ def mixed_documents(spark, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     return mix(docs, cycling_weights(docs), word_count(F.col("text"))).select(
         "doc_id", "size", "source_size", "target", "taken")
-
-
-def expand_copies(docs: DataFrame, copies: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """The mix itself: each document as many times as ``copies`` says, with
-    its own columns. Documents without an entry are left out."""
-    counted = copies.select(F.col("doc_id").alias("of_doc"), "copies").where("copies > 0")
-    return docs.join(counted, F.col(id_column) == F.col("of_doc")) \
-        .withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))) \
-        .select(*[docs[c] for c in docs.columns])
