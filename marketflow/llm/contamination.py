@@ -128,9 +128,18 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, length: int = WINDOW)
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, length: int = WINDOW) -> DataFrame:
-    """The documents in which no benchmark item is found, with all columns."""
-    found = find_benchmark(docs, benchmark, length).where(F.size("hit") > 0)
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """The documents without a passage of a benchmark item, with all columns.
+
+    An item of fewer than ``length`` words may be a common phrase, so it only
+    counts where such items make up more than half of a document's words.
+    """
+    n_words = F.regexp_count(F.col("text").cast("string"), F.lit(r"[0-9A-Za-z\P{ASCII}]+"))
+    found = find_benchmark(docs, benchmark.where(n_words >= length), length).where(F.size("hit") > 0).select("doc_id")
+    short = benchmark.where(n_words.between(1, length - 1))
+    if not short.isEmpty():
+        found = found.union(find_benchmark(docs, short, length).where(2 * F.size("hit") > F.col("n_words"))
+                            .select("doc_id"))
+    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
 
 
 def contaminated_documents(spark, root: str) -> DataFrame:
