@@ -10,8 +10,10 @@ stitched. Linked tokens are then counted over the whole corpus.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,9 @@ PIECE = 256
 BLOCK_CHARS = 8_000_000
 MAX_WORDS = 400_000
 SPACE = "▁"
+SPECIAL = b"<|endoftext|>"
+# How byte-level BPE tells words apart.
+A_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Both tokenizers always part here: at the space or line break after a visible character.
 WORD_START = re.compile(r"(?<=\S)(?=[ \n])")
 
@@ -70,19 +75,25 @@ class Aligned:
 
     def __init__(self, byte_level: str, pieces: bytes):
         import sentencepiece
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        self.a = Tokenizer.from_str(byte_level)
-        self.a.encode_special_tokens = True
-        self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         shown = {chr(c): c for c in plain} | {
             chr(256 + i): c for i, c in enumerate(c for c in range(256) if c not in plain)}
-        self.a_bytes = {i: bytes(shown[c] for c in t) if all(c in shown for c in t) else t.encode()
-                        for t, i in self.a.get_vocab().items()}
+        ids = json.loads(byte_level)["model"]["vocab"]
+        ranks = {bytes(map(shown.__getitem__, t)): i for t, i in ids.items() if all(c in shown for c in t)}
+        self.a = tiktoken.Encoding("a", pat_str=A_WORDS, mergeable_ranks={
+            t: i for t, i in ranks.items() if t != SPECIAL}, special_tokens={})
+        self.a_bytes = [b""] * (max(ids.values()) + 1)
+        for token, i in ranks.items():
+            self.a_bytes[i] = token
+        self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         self.b_bytes = [bytes([int(p[3:-1], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode()
                         for i, p in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
+        self.a_lengths, self.b_lengths = list(map(len, self.a_bytes)), list(map(len, self.b_bytes))
+        self.a_sizes, self.b_sizes = np.array(self.a_lengths), np.array(self.b_lengths)
         self.space = self.b.piece_to_id(SPACE)
+        self.shown = [f"{i}{mark}" for i in range(max(len(self.a_bytes), len(self.b_bytes))) for mark in ",|;"]
         self.clear()
 
     def clear(self) -> None:
@@ -100,21 +111,25 @@ class Aligned:
         return [[self.space] if w == " " else ids if w[0] == " " else ids[1:]
                 for w, ids in zip(words, given, strict=True)]
 
+    def given_back(self, a: list[list[int]], b: list[list[int]], words: list[bytes]) -> bool:
+        """Whether the tokens of both tokenizers spell the words, each by itself."""
+        sizes, text = list(map(len, words)), b"".join(words)
+        return all(b"".join(map(table.__getitem__, chain.from_iterable(ids))) == text
+                   and [sum(map(lengths.__getitem__, part)) for part in ids] == sizes
+                   for ids, table, lengths in ((a, self.a_bytes, self.a_lengths), (b, self.b_bytes, self.b_lengths)))
+
     def learn(self, words: list[str]) -> None:
         """Align new words. One that either tokenizer doesn't give back byte
         for byte gets a negative token count."""
-        a = [e.ids for e in self.a.encode_batch_fast(words, add_special_tokens=False)]
-        b = self.b_ids(words)
-        for i, word in enumerate(words):
-            raw = word.encode("utf-8", "replace")
-            if b"".join(map(self.a_bytes.__getitem__, a[i])) != raw or \
-                    b"".join(map(self.b_bytes.__getitem__, b[i])) != raw:
-                a[i], b[i] = [], []
+        a, b = list(map(self.a.encode_ordinary, words)), self.b_ids(words)
+        raw = [word.encode("utf-8", "replace") for word in words]
+        if not self.given_back(a, b, raw):
+            for i, word in enumerate(raw):
+                if not self.given_back(a[i:i + 1], b[i:i + 1], [word]):
+                    a[i], b[i] = [], []
         n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(words)) for ids in (a, b))
-        flat_a, flat_b = [i for ids in a for i in ids], [i for ids in b for i in ids]
-        ends = [np.cumsum(np.fromiter((len(table[i]) for i in flat), np.int64, len(flat)))
-                for table, flat in ((self.a_bytes, flat_a), (self.b_bytes, flat_b))]
-        upto_a, upto_b = shared_ends(*ends)
+        flat_a, flat_b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (a, b))
+        upto_a, upto_b = shared_ends(np.cumsum(self.a_sizes[flat_a]), np.cumsum(self.b_sizes[flat_b]))
         size_a, size_b = np.diff(upto_a, prepend=0), np.diff(upto_b, prepend=0)
         of_word = np.repeat(np.arange(len(words)), n_a)[upto_a - 1]
         n_groups = np.bincount(of_word, minlength=len(words))
@@ -122,12 +137,17 @@ class Aligned:
         self.counts = np.concatenate((self.counts, np.stack((
             np.where(n_a == 0, -1, n_a), n_b, n_groups, n_links), axis=1)))
 
-        shown = [",".join(map(str, flat_a[e - n:e])) + "|" + ",".join(map(str, flat_b[f - m:f]))
-                 for e, n, f, m in zip(upto_a.tolist(), size_a.tolist(), upto_b.tolist(), size_b.tolist(), strict=True)]
-        last = np.cumsum(n_groups).tolist()
-        self.groups += [";".join(shown[e - n:e]) for e, n in zip(last, n_groups.tolist(), strict=True)]
-
-        pairs, times, per_group = linked_ids(np.array(flat_a, np.int64), np.array(flat_b, np.int64), size_a, size_b)
+        # Each id is shown with the mark that follows it, group by group.
+        shown = np.empty(len(flat_a) + len(flat_b), np.int64)
+        shown[np.arange(len(flat_a)) + np.repeat(upto_b - size_b, size_a)] = 3 * flat_a
+        shown[np.arange(len(flat_b)) + np.repeat(upto_a, size_b)] = 3 * flat_b
+        shown[upto_a + upto_b - size_b - 1] += 1
+        shown[upto_a + upto_b - 1] += 2
+        parts = list(map(self.shown.__getitem__, shown.tolist()))
+        last = np.cumsum(n_a + n_b).tolist()
+        self.groups += ["".join(parts[start:end]) for start, end in zip([0, *last], last, strict=False)]
+
+        pairs, times, per_group = linked_ids(flat_a, flat_b, size_a, size_b)
         per_word = np.bincount(of_word, per_group, len(words)).astype(np.int64)
         self.link_starts = np.concatenate((self.link_starts, self.link_starts[-1] + np.cumsum(per_word)))
         self.links, self.times = np.concatenate((self.links, pairs)), np.concatenate((self.times, times))
@@ -166,6 +186,11 @@ def runs_of(starts: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.repeat(starts[numbers], sizes) + expanded(sizes), sizes
 
 
+def listed(parts: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, parts)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(parts)).cast(kind))
+
+
 def blocks(batches):
     """Rows in blocks of bounded text length."""
     for batch in batches:
@@ -191,25 +216,22 @@ def align_blocks(byte_level: str, pieces: bytes):
             pairs, pair_of = np.unique(aligned.links[at], return_inverse=True)
             starts = np.concatenate(([0], np.cumsum(sizes)))
             holders = np.zeros(len(pairs), np.int64)
-            rows, first = [], 0
-            for doc, row, part in zip(batch.column("doc_id").to_pylist(), batch.column("row").to_pylist(), numbers,
-                                      strict=True):
-                words, times = np.unique(local[first:first + len(part)], return_counts=True)
+            words, groups, first = [], [], 0
+            for part in numbers:
+                words.append(np.unique(local[first:first + len(part)], return_counts=True))
                 first += len(part)
-                holders[np.unique(pair_of[runs_of(starts, words)[0]])] += 1
-                n_a, n_b, n_groups, n_links = aligned.counts[part].sum(axis=0).tolist()
-                rows.append((doc, row, n_a, n_b, n_groups, n_links,
-                             ";".join(map(aligned.groups.__getitem__, part.tolist())), words, times,
-                             None, None, None, None, None))
-            rows.append((None, None, None, None, None, None, None, None, None,
-                         pairs, holders, sizes, pair_of, aligned.times[at]))
-            ints, longs = pa.list_(pa.int32()), pa.list_(pa.int64())
-            kinds = [batch.schema.field("doc_id").type, *[pa.int64()] * 5, pa.string(), ints, ints,
-                     longs, ints, ints, ints, ints]
-            block = batch.column("row")[0].as_py()
+                holders[np.unique(pair_of[runs_of(starts, words[-1][0])[0]])] += 1
+                groups.append("".join(map(aligned.groups.__getitem__, part.tolist()))[:-1])
+            n = len(numbers)
+            totals = np.array([aligned.counts[part].sum(axis=0) for part in numbers]).T
+            of_block = [pairs, holders, sizes, pair_of, aligned.times[at]]
+            block = pa.array([batch.column("row")[0].as_py()] * (n + 1), pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [pa.array([block] * len(rows), pa.int64()),
-                 *(pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True))], BLOCK_COLUMNS)
+                [block, *(pa.concat_arrays([c, pa.nulls(1, c.type)]) for c in (
+                    batch.column("doc_id"), batch.column("row"), *(pa.array(t, pa.int64()) for t in totals),
+                    pa.array(groups, pa.string()), *(listed(side, pa.int32()) for side in zip(*words, strict=True)))),
+                 *(pa.concat_arrays([pa.nulls(n, pa.list_(t)), listed([c], t)])
+                   for c, t in zip(of_block, [pa.int64(), *[pa.int32()] * 4], strict=True))], BLOCK_COLUMNS)
     return run
 
 
