@@ -26,8 +26,8 @@ from marketflow.llm.workers import kept
 from marketflow.tables import read_table
 
 PIECE = 256
-BLOCK_CHARS = 8_000_000
-MAX_WORDS = 400_000
+BLOCK_CHARS = 2_000_000
+MAX_WORDS = 300_000
 SPACE = "▁"
 SPECIAL = b"<|endoftext|>"
 # How byte-level BPE tells words apart.

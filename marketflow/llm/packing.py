@@ -10,6 +10,7 @@ tokens, they fill the sequences without padding.
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ REACH = 2.0
 MAX_WORDS = 1_000_000
 TOKENS_AT_ONCE = 1_000_000
 END_ID = 2
+#: Letters that end at an ASCII character are a word of their own.
+LETTERS = re.compile(r"([^\W\d_]+)(?=[\x00-\x7f]|\Z)")
 
 
 class WordIds(dict):
@@ -35,12 +38,22 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         super().__init__()
-        self.encode = Tokenizer.from_str(tokenizer).encode
+        self.tokenizer = Tokenizer.from_str(tokenizer)
+
+    def ids(self, word: str) -> list[int]:
+        if word.isascii() and word.isalpha():
+            return [token.id for token in self.tokenizer.model.tokenize(word.lower())]
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
 
     def __missing__(self, word: str) -> bytes:
+        letters = LETTERS.match(word)
+        if letters and letters.end() < len(word):
+            value = self[word[:letters.end()]] + self[word[letters.end():]]
+        else:
+            value = np.array(self.ids(word), "<u2").tobytes()
         if len(self) >= MAX_WORDS:
             self.clear()
-        self[word] = value = np.array(self.encode(word, add_special_tokens=False).ids, "<u4").astype("<u2").tobytes()
+        self[word] = value
         return value
 
     def of(self, text: str) -> bytes:

@@ -92,7 +92,7 @@ TEXTS = [None, "", " ", "  ", "\n", "a", "Same words here.", "Same words here.",
          "a b 　 c\x1f d\x1c\n e", "a" * 3000, "=-" * 900 + "\n", "x \n" * 50, "tail ", "0123456789 3.14", "\x00 \x7f"]
 
 
-@pytest.mark.parametrize("block", [8_000_000, 20])
+@pytest.mark.parametrize("block", [2_000_000, 20])
 def test_odd_texts(spark, models, monkeypatch, block):
     monkeypatch.setattr(alignment, "BLOCK_CHARS", block)
     rows = [(i, t, "x", 1, 2) for i, t in enumerate(TEXTS)]
