@@ -17,7 +17,7 @@ from ..session import path_exists, written
 
 from ..operators.checks import (dangling_references, duplicate_keys, null_counts,
                                 overlong_text, uncastable_values)
-from ..sources.files import has_text, read_csv_strings, read_csv_typed
+from ..sources.files import has_text, read_csv_strings, read_csv_typed, typed_columns
 from ..tables import LOAD_ORDER, TABLES, conform
 
 LOADED, FAILED, SKIPPED = "LOADED", "FAILED", "SKIPPED"
@@ -76,12 +76,13 @@ def bulk_load(spark: SparkSession, table_name: str, csv_path: str, target: str,
               parents: dict[str, DataFrame] | None = None, reset: bool = False) -> LoadResult:
     """Load one table from a headered CSV file, binding columns by header.
 
-    A missing file is skipped without error.
+    A missing file is skipped without error. The file is parsed once; the
+    checks and the load read the parsed rows.
     """
     if not path_exists(spark, csv_path):
         return LoadResult(table_name, SKIPPED)
-    raw = read_csv_strings(spark, csv_path, has_text(TABLES[table_name]))
-    typed = read_csv_typed(spark, csv_path, TABLES[table_name])
+    raw = written(read_csv_strings(spark, csv_path, has_text(TABLES[table_name])), f"csv-{table_name}")
+    typed = typed_columns(raw, TABLES[table_name])
     return load_frame(typed, table_name, target, parents, reset, raw=raw)
 
 

@@ -25,6 +25,9 @@ EVENT_JSON_SCHEMA = T.StructType([
     T.StructField("timestamp", T.StringType()),
 ])
 
+# A field name that no event has.
+END_MARK = "~end of value~"
+
 RECORD_KEYS = ["kafka_partition", "kafka_offset"]
 
 
@@ -38,15 +41,18 @@ def decode_events(records: DataFrame, carry: list[str] | None = None) -> DataFra
     default). Works unchanged on streaming DataFrames.
     """
     carry = RECORD_KEYS if carry is None else carry
-    # Read as the only element of an array, a value with anything after its
-    # object is malformed or has two elements. Unpacking that array also keeps
-    # later filters from being pushed below the parser and repeating it.
-    parsed = F.from_json(F.concat(F.lit("["), F.col("value").cast("string"), F.lit("]")),
-                         T.ArrayType(EVENT_JSON_SCHEMA),
+    # The value is read as the first of two elements, and the second is a mark.
+    # Text after the object, a second object or a bracket that closes too early
+    # all keep the mark from being the second element. Unpacking the array also
+    # keeps later filters from being pushed below the parser and repeating it.
+    parsed = F.from_json(F.concat(F.lit("["), F.col("value").cast("string"), F.lit(f',{{"{END_MARK}":1}}]')),
+                         T.ArrayType(T.StructType([*EVENT_JSON_SCHEMA, T.StructField(END_MARK, T.IntegerType())])),
                          {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"})
+    whole = (F.size("_parsed") == 2) & (F.get("_parsed", F.lit(1))[END_MARK] == 1)
     return (records
             .select(*carry, parsed.alias("_parsed"))
-            .select(*carry, F.inline_outer(F.when(F.size("_parsed") == 1, F.col("_parsed"))))
+            .select(*carry, F.inline_outer(F.when(whole, F.slice("_parsed", 1, 1))))
+            .drop(END_MARK)
             .withColumn("timestamp", parse_event_time(F.col("timestamp"))))
 
 

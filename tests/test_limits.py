@@ -26,7 +26,9 @@ def event(order_id, **changes):
 
 
 @pytest.mark.parametrize("value", [event(1) + " x", event(1) + event(2), event(1) + "," + event(2),
-                                   event(1).replace('"', "'"), "[" + event(1) + "]", "7", "", None])
+                                   event(1).replace('"', "'"), "[" + event(1) + "]", "7", "", None, event(1) + "] x", event(1) + "],[1",
+                                   event(1) + ',"x":1', event(1)[:-1], event(1) + "}", "[]", "{}" + event(1),
+                                   event(1) + ",", "," + event(1), event(1) + "]", "null", '"text"'])
 def test_values_that_are_not_one_object_are_null(spark, value):
     row = decode_events(spark.createDataFrame([(0, 0, None, value)], RECORD)).collect()
     assert len(row) == 1 and all(v is None for v in row[0][2:])

@@ -5,7 +5,7 @@ import tempfile
 from collections import Counter
 
 from marketflow.plans.load import FAILED, LOADED, SKIPPED, bulk_load, load_all, quarantine_load, repeats
-from marketflow.sources.files import read_csv_typed, write_csv
+from marketflow.sources.files import numbered_lines, read_csv_typed, write_csv
 from marketflow.tables import LOAD_ORDER, TABLES, conform
 
 
@@ -112,6 +112,28 @@ def test_csv_keeps_text_exact(spark):
     assert bulk_load(spark, "sellers", os.path.join(base, "csv"), os.path.join(base, "out")).rows_loaded == len(texts)
 
 
+def test_one_file_with_line_breaks_is_read_by_many_tasks(spark):
+    # Made-up text: a third of the fields run over several lines, some across parts of the file.
+    def text(i):
+        return [f"plain {i}", f'"{i}"\n\n, "', "a\nb\r\n" * (i % 7) + "x" * (i % 500), None, "", '\n"'][i % 6]
+
+    sellers = conform(spark.createDataFrame([(i, f"s{i}", text(i), text(i + 1)) for i in range(4000)],
+                                            "seller_id bigint, seller_name string, city string, state string"),
+                      TABLES["sellers"])
+    base = tempfile.mkdtemp(prefix="parts-test-")
+    write_csv(sellers, os.path.join(base, "csv"), single_file=True)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        lines = numbered_lines(spark, os.path.join(base, "csv"))
+        assert lines.select("part").distinct().count() > 20
+        assert lines.groupBy("part").count().where("count > 2000").count() == 0
+        back = read_csv_typed(spark, os.path.join(base, "csv"), TABLES["sellers"]).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(map(repr, back)) == sorted(map(repr, sellers.collect()))
+
+
 def test_rows_that_fail_are_set_aside(spark):
     target = tempfile.mkdtemp(prefix="load-test-")
     tables = clean_tables(spark)
