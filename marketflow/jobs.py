@@ -490,7 +490,7 @@ def streamed_unique_orders(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_location(spark, "order-dedup")
     query = emit_unique_orders(record_files(spark, topic_dump_glob(root)), f"{out}/data", f"{out}/_checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{out}/data").drop("batch_id")
+    return spark.read.parquet(f"{out}/data").drop("batch_id", "order_range")
 
 
 def derived_customers(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,7 @@ on the merged parts, so batch and streaming results agree exactly.
 
 from __future__ import annotations
 
+import weakref
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -149,12 +150,14 @@ def partials(prepared: DataFrame, mart: Mart, approx_lg_k: int | None = None) ->
 
 
 def merge_partials(parts: DataFrame, mart: Mart) -> DataFrame:
-    """Combine several part rows of the same group (used by streaming state)."""
+    """Combine several part rows of the same group (used by streaming state).
+    Distinct counts must come from disjoint sets of members."""
     how = _parts()
     aggs = []
     for p in part_names(mart):
         fn = {"sum": F.sum, "min": F.min, "max": F.max}[how[p][1]]
         aggs.append(fn(p).alias(p))
+    aggs += [F.sum(measure).alias(measure) for measure in distinct_members(mart)]
     return parts.groupBy(*mart.keys).agg(*aggs)
 
 
@@ -163,8 +166,8 @@ def finish(parts: DataFrame, mart: Mart) -> DataFrame:
 
     When a revenue share is needed, the grouped parts are cached (lazily) so
     the grand-total subquery and the main query read them once instead of
-    recomputing the input; callers that publish the mart release the cache
-    with ``release(mart_df)``.
+    recomputing the input. The cache lasts as long as the returned DataFrame,
+    or until ``release(mart_df)``.
     """
     c = F.col
     grand = cached = None
@@ -193,19 +196,21 @@ def finish(parts: DataFrame, mart: Mart) -> DataFrame:
     out = parts.select(*mart.keys, *[exprs[m].alias(m) for m in mart.measures])
     if mart.sort_by_revenue:
         out = out.orderBy(F.col("total_revenue").desc_nulls_last(), *mart.keys)
-    _CACHED[id(out)] = cached
+    if cached is not None:
+        _RELEASES[out] = weakref.finalize(out, cached.unpersist)
+        _RELEASES[out].atexit = False
     return out
 
 
-# Cached grouped parts behind each finished mart, released after publishing.
-_CACHED: dict[int, DataFrame | None] = {}
+# How to free the cached grouped parts behind each finished mart.
+_RELEASES: weakref.WeakKeyDictionary[DataFrame, weakref.finalize] = weakref.WeakKeyDictionary()
 
 
 def release(mart_df: DataFrame) -> None:
-    """Drop the cached grouped rows a finished mart was built on."""
-    parts = _CACHED.pop(id(mart_df), None)
-    if parts is not None:
-        parts.unpersist()
+    """Drop the cached grouped rows a finished mart was built on. A mart that
+    nobody refers to any more releases them by itself."""
+    if mart_df in _RELEASES:
+        _RELEASES[mart_df]()
 
 
 def build_mart(enriched: DataFrame, mart: Mart | str, approx_lg_k: int | None = None) -> DataFrame:

@@ -53,11 +53,13 @@ def publish_marts(landing: Landing, enriched: DataFrame, classified: DataFrame,
     """
     marts = {MARTS[name].table: build_mart(enriched, name) for name in PUBLISHED}
     marts["analytics_data_quality"] = data_quality_mart(classified)
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        for done in [pool.submit(landing.publish, t, m) for t, m in marts.items()]:
-            done.result()
-    for mart in marts.values():
-        release(mart)
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            for done in [pool.submit(landing.publish, t, m) for t, m in marts.items()]:
+                done.result()
+    finally:
+        for mart in marts.values():
+            release(mart)
     return marts
 
 

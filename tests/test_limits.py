@@ -1,17 +1,20 @@
 """Inputs at and beyond the usual limits keep their rows and values. All
 records here are made up for the tests."""
 
+import gc
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketflow.functions.money import to_money
 from marketflow.operators.marts import build_mart, release
 from marketflow.operators.synth import dense_index, gen_products
+from marketflow.plans.batch import publish_marts
 from marketflow.sources.events import decode_events
 from marketflow.streaming.dedup import emit_unique_orders
 from marketflow.streaming.job import OrderStreamJob
-from marketflow.streaming.sources import record_files
+from marketflow.streaming.sources import record_files, topic_dump_glob
 from marketflow.tables import read_dimensions
 
 from .conftest import table_dir
@@ -74,6 +77,28 @@ def test_finished_marts_leave_nothing_cached(spark):
     assert set(cached()) <= before
 
 
+def test_failed_refresh_and_dropped_marts_leave_nothing_cached(spark):
+    from marketflow import jobs
+    enriched = jobs.enriched_orders(spark, table_dir("sf0.001"))
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+
+    class Broken:
+        """Stands for a target that fails after the marts were computed."""
+
+        def publish(self, table, mart):
+            mart.collect()
+            raise OSError(table)
+
+    before = set(cached())
+    with pytest.raises(OSError):
+        publish_marts(Broken(), enriched, enriched.withColumn("reason", F.lit(None).cast("string")))
+    mart = build_mart(enriched, sorted(_share_marts())[0])
+    mart.collect()
+    del mart
+    gc.collect()
+    assert set(cached()) <= before
+
+
 def _share_marts():
     from marketflow.operators.marts import MARTS
     return [name for name, mart in MARTS.items() if "revenue_contribution_pct" in mart.measures]
@@ -89,6 +114,15 @@ def test_late_orders_come_out_once(spark, tmp_path):
     assert sorted(r.order_id for r in spark.read.parquet(f"{tmp_path}/out").collect()) == [1, 2, 3]
 
 
+def test_new_checkpoint_does_not_replace_emitted_orders(spark, tmp_path):
+    records = record_files(spark, topic_dump_glob(table_dir("sf0.001")))
+    emit_unique_orders(records, f"{tmp_path}/out", f"{tmp_path}/one").awaitTermination()
+    before = spark.read.parquet(f"{tmp_path}/out").count()
+    with pytest.raises(ValueError, match="another checkpoint"):
+        emit_unique_orders(records, f"{tmp_path}/out", f"{tmp_path}/two")
+    assert spark.read.parquet(f"{tmp_path}/out").count() == before > 0
+
+
 def test_new_checkpoint_does_not_replace_output(spark, tmp_path):
     root = table_dir("sf0.001")
     (tmp_path / "out" / "bronze").mkdir(parents=True)
