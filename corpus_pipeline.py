@@ -10,7 +10,7 @@ from marketflow.llm.mixing import cycling_weights, mixture, word_count
 from marketflow.llm.quality import score_quality
 from marketflow.llm.sharding import document_shards
 from marketflow.llm.shingles import join_similar
-from marketflow.llm.staging import staged
+from marketflow.llm.staging import settled, staged
 from marketflow.tables import read_table
 
 
@@ -58,8 +58,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """Apply all stages to the documents under ``root``, each to what the one before kept."""
-    docs = read_table(spark, root, "documents")
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, root), "corpus")
-    return docs
+    """Apply all stages to the documents under ``root``, each to what the one
+    before kept. Only the result stays in the shared folder."""
+    def chained() -> DataFrame:
+        docs = read_table(spark, root, "documents")
+        for _, stage in STAGES:
+            docs = staged(stage(spark, docs, root), "corpus")
+        return docs
+
+    return settled(spark, chained, "corpus")

@@ -27,7 +27,7 @@ from marketflow.tables import read_table
 
 PIECE = 256
 BLOCK_CHARS = 2_000_000
-MAX_WORDS = 300_000
+MAX_WORDS = 200_000
 SPACE = "▁"
 SPECIAL = b"<|endoftext|>"
 # How byte-level BPE tells words apart.
@@ -232,6 +232,8 @@ def align_blocks(byte_level: str, pieces: bytes):
                     pa.array(groups, pa.string()), *(listed(side, pa.int32()) for side in zip(*words, strict=True)))),
                  *(pa.concat_arrays([pa.nulls(n, pa.list_(t)), listed([c], t)])
                    for c, t in zip(of_block, [pa.int64(), *[pa.int32()] * 4], strict=True))], BLOCK_COLUMNS)
+        # The worker waits for later stages with the tokenizers alone.
+        aligned.clear()
     return run
 
 
