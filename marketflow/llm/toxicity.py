@@ -164,7 +164,7 @@ def score_toxicity(docs: DataFrame, examples: DataFrame, max_examples: int = MAX
     chosen = examples.where("doc_id is not null and toxic in (0, 1)") \
         .select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").collect()
-    index = fit_examples(sorted((r.doc_id, r.text, r.toxic) for r in rows))
+    index = fit_examples(sorted(((r.doc_id, r.text or "", r.toxic) for r in rows)))
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
         score_batches(index), f"doc_id {kind}, score double, "
