@@ -21,6 +21,7 @@ from .operators.lookups import (fulfilment_pick, listing_tax_rate, offers_by_pro
 from .operators.marts import MARTS, PUBLISHED
 from .operators.orders import first_received, inject_faults, order_item_tax
 from .operators.quality import batch_metrics, error_summary
+from .operators.reservation import reserve_stock
 from .operators.rules import classify, split_valid, strict_classify as _strict_classify
 from .operators.synth import (assign_partners, gen_customers, gen_events, gen_orders,
     gen_products, gen_sellers, gen_warehouses, listing_price, stock_allocation, surrogate_keys)
@@ -28,6 +29,7 @@ from .plans.batch import process_batch, process_events
 from .plans.history import fill_order_totals, history_events
 from .plans.load import load_all, load_report, quarantine_load, scan_summary
 from .plans.pipeline import OrderPipeline
+from .plans.recovery import recover_batch
 from .session import fresh_location
 from .sinks.landing import bronze_rows, dead_letter_rows, Landing, silver_rows
 from .sources.events import decode_events, encode_events
@@ -367,6 +369,26 @@ def backfilled_orders(spark: SparkSession, root: str) -> DataFrame:
     return landing.read("silver").drop("batch_id")
 
 
+def recovered_events(spark: SparkSession, root: str) -> DataFrame:
+    """Repair rejected events, land those that now pass in silver and keep the
+    others as dead letters; return all with the reason that remains."""
+    p = OrderPipeline(spark, root)
+    decoded = decode_events(p.records, ["kafka_partition", "kafka_offset", "kafka_timestamp"])
+    repaired = recover_batch(split_valid(classify(decoded))[1], 0, read_table(spark, root, "warehouse_inventory"),
+                             p.enricher, _landing(spark, "recovery"))
+    return repaired.drop("received", "kafka_timestamp")
+
+
+def reserved_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Reserve stock for all orders as they arrived; write the reservations and
+    the units left in every stock row, and return the reservations."""
+    out = fresh_location(spark, "reserved")
+    served, left = reserve_stock(first_received_orders(spark, root), read_table(spark, root, "warehouse_inventory"))
+    left.write.parquet(f"{out}/stock_left")
+    served.write.parquet(f"{out}/reservations")
+    return spark.read.parquet(f"{out}/reservations")
+
+
 # Reports over orders --------------------------------------------------------
 
 def repeated_history_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -381,6 +403,11 @@ def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
     return insights.bought_together(read_table(spark, root, "order_items"), read_table(spark, root, "seller_products"))
 
 
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return insights.recommended_products(*[read_table(spark, root, t)
+                                           for t in ("order_history", "order_items", "seller_products")])
+
+
 def depleted_stock(spark: SparkSession, root: str) -> DataFrame:
     return insights.stock_depletion(first_received_orders(spark, root), read_table(spark, root, "warehouse_inventory"))
 

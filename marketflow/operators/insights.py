@@ -1,4 +1,5 @@
-"""Reports over orders: repeated rows, retention, baskets and stock depletion."""
+"""Reports over orders: repeated rows, retention, baskets, recommendations and
+stock depletion."""
 
 from __future__ import annotations
 
@@ -38,36 +39,86 @@ def customer_retention(order_history: DataFrame) -> DataFrame:
                     pct2(F.col("active_customers"), F.col("cohort_customers")).alias("retention_pct")))
 
 
+def order_baskets(order_items: DataFrame, seller_products: DataFrame) -> DataFrame:
+    """The distinct products of each order."""
+    listing = seller_products.where("product_id is not null").select("seller_product_id", "product_id")
+    return written(order_items.where("order_id is not null").join(listing, "seller_product_id")
+                   .select("order_id", "product_id").distinct(), "baskets")
+
+
+def shared_orders(baskets: DataFrame) -> DataFrame:
+    """Pairs of products with the number of orders that hold both.
+
+    The pairs come from joining the baskets with themselves on the order, so
+    an unusually large order can be split over tasks.
+    """
+    return (baskets.withColumnRenamed("product_id", "product_a")
+            .join(baskets.withColumnRenamed("product_id", "product_b"), "order_id")
+            .where("product_a < product_b")
+            .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")))
+
+
 def bought_together(order_items: DataFrame, seller_products: DataFrame) -> DataFrame:
     """Pairs of products that share orders, with their lift over chance.
 
-    A product counts once per order. The pairs come from joining the baskets
-    with themselves on the order, so an unusually large order can be split
-    over tasks.
+    A product counts once per order.
     """
-    listing = seller_products.where("product_id is not null").select("seller_product_id", "product_id")
-    baskets = written(order_items.where("order_id is not null").join(listing, "seller_product_id")
-                      .select("order_id", "product_id").distinct(), "baskets")
+    baskets = order_baskets(order_items, seller_products)
     orders = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     all_orders = baskets.select(F.count_distinct("order_id")).scalar()
-    pairs = (baskets.withColumnRenamed("product_id", "product_a")
-             .join(baskets.withColumnRenamed("product_id", "product_b"), "order_id")
-             .where("product_a < product_b")
-             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")))
     chance = F.col("orders_a").cast("double") * F.col("orders_b")
-    return (pairs.join(orders.toDF("product_a", "orders_a"), "product_a")
+    return (shared_orders(baskets).join(orders.toDF("product_a", "orders_a"), "product_a")
             .join(orders.toDF("product_b", "orders_b"), "product_b")
             .select("product_a", "product_b", "orders_together", "orders_a", "orders_b",
                     (F.col("orders_together").cast("double") * all_orders / chance).alias("lift")))
 
 
+def recommended_products(order_history: DataFrame, order_items: DataFrame, seller_products: DataFrame,
+                         most: int = 10) -> DataFrame:
+    """For each customer, the ``most`` products that share the most orders with
+    the products they have bought, without these themselves.
+
+    A product's score adds up the orders it shares with each distinct product
+    the customer has bought; on a tie the smaller product id comes first.
+    """
+    baskets = order_baskets(order_items, seller_products)
+    customers = order_history.where("customer_id is not null").select("order_id", "customer_id").distinct()
+    bought = written(baskets.join(customers, "order_id").select("customer_id", "product_id").distinct(), "purchases")
+    pairs = written(shared_orders(baskets), "product-pairs")
+    both_ways = pairs.toDF("product_id", "other", "n").union(pairs.select("product_b", "product_a", "orders_together"))
+    scores = (bought.join(both_ways, "product_id").groupBy("customer_id", F.col("other").alias("product_id"))
+              .agg(F.sum("n").alias("score")).join(bought, ["customer_id", "product_id"], "left_anti"))
+    place = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
+    return (scores.withColumn("rank", place).where(F.col("rank") <= most)
+            .select(F.col("customer_id").cast("long").alias("customer_id"), "rank",
+                    F.col("product_id").cast("long").alias("product_id"), "score"))
+
+
+def moment_reached(amounts: DataFrame, keys: list[str]) -> DataFrame:
+    """When the running total of ``units`` reaches ``needed``, for each ``keys``.
+
+    ``amounts`` has the keys, ``needed`` (one value per keys), ``at`` and
+    ``units``. The time is narrowed down from the day to the minute to the
+    exact moment: each step adds up units per span and goes on only within the
+    span in which the total is reached, so no task has to sort all rows of a
+    popular key. Keys that never reach it are left out.
+    """
+    within = amounts
+    for span in (F.date_trunc("day", "at"), F.date_trunc("minute", "at"), F.col("at")):
+        sums = within.groupBy(*keys, "needed", span.alias("span")).agg(F.sum("units").alias("n"))
+        upto = F.sum("n").over(Window.partitionBy(*keys).orderBy("span"))
+        reached = (sums.withColumn("upto", upto).where("upto >= needed").groupBy(*keys)
+                   .agg(F.min(F.struct("span", (F.col("needed") - F.col("upto") + F.col("n")).alias("needed")))
+                        .alias("first"))
+                   .select(*keys, "first.*"))
+        within = within.drop("needed").withColumn("span", span).join(reached, [*keys, "span"]).drop("span")
+    return reached.select(*keys, F.col("span").alias("reached_at"))
+
+
 def stock_depletion(orders: DataFrame, warehouse_inventory: DataFrame) -> DataFrame:
     """Units ordered from each stock row, and when its quantity was used up.
 
     ``orders`` are events with one row per order; cancelled ones don't count.
-    The time is narrowed down from the day to the minute to the exact moment:
-    each step adds up units per span and goes on only within the span in which
-    the stock ran out, so no task has to sort all orders of a popular row.
     """
     stock_id, quantity = "warehouse_inventory_id", "stock_quantity"
     sales = written(
@@ -79,16 +130,7 @@ def stock_depletion(orders: DataFrame, warehouse_inventory: DataFrame) -> DataFr
     keys = [stock_id, quantity]
     left = (warehouse_inventory.select(*keys).dropna().distinct()
             .withColumn("needed", F.col(quantity).cast("long")))
-    within = sales.join(left, stock_id)
-    for span in (F.date_trunc("day", "at"), F.date_trunc("minute", "at"), F.col("at")):
-        sums = within.groupBy(*keys, "needed", span.alias("span")).agg(F.sum("units").alias("n"))
-        upto = F.sum("n").over(Window.partitionBy(*keys).orderBy("span"))
-        reached = (sums.withColumn("upto", upto).where("upto >= needed").groupBy(*keys)
-                   .agg(F.min(F.struct("span", (F.col("needed") - F.col("upto") + F.col("n")).alias("needed")))
-                        .alias("first"))
-                   .select(*keys, "first.*"))
-        within = within.drop("needed").withColumn("span", span).join(reached, [*keys, "span"]).drop("span")
-    sold_out = reached.select(*keys, F.col("span").alias("sold_out_at"))
+    sold_out = moment_reached(sales.join(left, stock_id), keys).withColumnRenamed("reached_at", "sold_out_at")
     return (warehouse_inventory.join(totals, stock_id, "left").join(sold_out, keys, "left")
             .select(stock_id, "warehouse_id", "seller_product_id", quantity,
                     F.coalesce("units_ordered", F.lit(0)).cast("long").alias("units_ordered"), "sold_out_at"))

@@ -50,9 +50,8 @@ decoded AS (
   FROM obj
 )"""
 
-CLASSIFIED_CTE = DECODED_CTE + """,
-classified AS (
-  SELECT *, CASE
+# The first rule that an event breaks.
+_REASON = """CASE
     WHEN order_id IS NULL THEN 'INVALID_ORDER_ID'
     WHEN customer_id IS NULL OR customer_id <= 0 THEN 'INVALID_CUSTOMER_ID'
     WHEN seller_product_id IS NULL OR seller_product_id <= 0 THEN 'INVALID_SELLER_PRODUCT_ID'
@@ -65,9 +64,10 @@ classified AS (
     WHEN payment_status IS NOT NULL AND payment_status NOT IN ('PAID', 'PENDING', 'REFUNDED') THEN 'INVALID_PAYMENT_STATUS'
     WHEN (status = 'CANCELLED' AND payment_status = 'PAID') OR (status = 'PLACED' AND payment_status = 'REFUNDED')
       THEN 'INVALID_STATUS_PAYMENT_COMBINATION'
-  END AS reason
-  FROM decoded
-)"""
+  END"""
+
+CLASSIFIED_CTE = DECODED_CTE + f""",
+classified AS (SELECT *, {_REASON} AS reason FROM decoded)"""
 
 _EVENT_COLS = ("order_id, customer_id, seller_product_id, warehouse_inventory_id, quantity, "
                "selling_price, amount, status, payment_status, \"timestamp\"")
@@ -537,6 +537,22 @@ SELECT product_a, product_b, orders_together, a.n AS orders_a, b.n AS orders_b,
        orders_together * (SELECT COUNT(DISTINCT order_id) FROM baskets) / (a.n * b.n) AS lift
 FROM pairs JOIN counts a ON a.product_id = product_a JOIN counts b ON b.product_id = product_b"""
 
+PRODUCT_RECOMMENDATIONS_SQL = """
+WITH bought AS (
+  SELECT DISTINCT customer_id, product_id
+  FROM order_history JOIN order_items USING (order_id) JOIN seller_products USING (seller_product_id)
+  WHERE customer_id IS NOT NULL AND product_id IS NOT NULL
+),
+pairs AS (SELECT product_a, product_b, orders_together FROM (""" + PRODUCTS_BOUGHT_TOGETHER_SQL + """)),
+both_ways AS (FROM pairs UNION ALL SELECT product_b, product_a, orders_together FROM pairs)
+SELECT customer_id, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY SUM(orders_together) DESC, product_b)
+                         AS INTEGER) AS rank,
+       product_b AS product_id, CAST(SUM(orders_together) AS BIGINT) AS score
+FROM bought b JOIN both_ways ON product_a = b.product_id
+WHERE NOT EXISTS (FROM bought o WHERE o.customer_id = b.customer_id AND o.product_id = product_b)
+GROUP BY customer_id, product_b
+QUALIFY rank <= 10"""
+
 DEPLETED_STOCK_SQL = "WITH orders AS (" + ORDER_DEDUP_SQL + """),
 sales AS (
   SELECT warehouse_inventory_id AS id, "timestamp" AS moment, SUM(quantity) AS units FROM orders
@@ -558,3 +574,42 @@ decoded AS (
          h.status, h.payment_status, h.order_date AS "timestamp"
   FROM order_items i JOIN (SELECT DISTINCT * FROM order_history) h USING (order_id)
 )""")
+
+RECOVERED_EVENTS_SQL = "WITH " + CLASSIFIED_CTE + """,
+rejected AS (
+  SELECT *, COALESCE(seller_product_id <= 0, TRUE) AS no_listing, COALESCE(warehouse_inventory_id <= 0, TRUE) AS no_stock,
+         COALESCE(quantity <= 0, TRUE) AS no_units, COALESCE(selling_price <= 0, TRUE) AS no_price,
+         COALESCE(amount <= 0, TRUE) AS no_amount,
+         CAST(no_units AS INTEGER) + CAST(no_price AS INTEGER) + CAST(no_amount AS INTEGER) = 1 AS one_missing,
+         upper(trim(status, ' ')) AS plain_status, upper(trim(payment_status, ' ')) AS plain_payment
+  FROM classified WHERE reason IS NOT NULL
+),
+proposed AS (
+  SELECT r.*,
+    CASE WHEN no_listing THEN (SELECT MIN(seller_product_id) FROM warehouse_inventory w
+                               WHERE w.warehouse_inventory_id = r.warehouse_inventory_id) END AS listing,
+    CASE WHEN NOT no_listing AND no_stock THEN
+      (SELECT CASE WHEN COUNT(*) = 1 THEN MIN(warehouse_inventory_id) END FROM warehouse_inventory w
+       WHERE w.seller_product_id = r.seller_product_id) END AS stock,
+    CASE WHEN one_missing AND no_units AND abs(amount / selling_price - round(amount / selling_price)) <= 0.000001
+         THEN TRY_CAST(round(amount / selling_price) AS INTEGER) END AS units,
+    CASE WHEN one_missing AND no_price THEN amount / quantity END AS price,
+    CASE WHEN one_missing AND no_amount THEN quantity * selling_price END AS total
+  FROM rejected r
+),
+repaired AS (
+  SELECT kafka_partition, kafka_offset, order_id, customer_id,
+    CASE WHEN listing BETWEEN 1 AND 2147483647 THEN CAST(listing AS INTEGER) ELSE seller_product_id END
+      AS seller_product_id,
+    CASE WHEN stock BETWEEN 1 AND 2147483647 THEN CAST(stock AS INTEGER) ELSE warehouse_inventory_id END
+      AS warehouse_inventory_id,
+    CASE WHEN units > 0 THEN units ELSE quantity END AS quantity,
+    CASE WHEN price > 0 AND isfinite(price) THEN price ELSE selling_price END AS selling_price,
+    CASE WHEN total > 0 AND isfinite(total) THEN total ELSE amount END AS amount,
+    CASE WHEN plain_status IN ('PLACED', 'SHIPPED', 'DELIVERED', 'CANCELLED') THEN plain_status ELSE status END AS status,
+    CASE WHEN plain_payment IN ('PAID', 'PENDING', 'REFUNDED') THEN plain_payment ELSE payment_status END
+      AS payment_status,
+    "timestamp", reason
+  FROM proposed
+)
+SELECT *, """ + _REASON + " AS remaining_reason FROM repaired"

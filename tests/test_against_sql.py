@@ -51,6 +51,8 @@ CASES = {
     "repeated_history": (jobs.repeated_history_rows, sql.REPEATED_HISTORY_ROWS_SQL),
     "retention": (jobs.retention_by_month, sql.RETENTION_BY_MONTH_SQL),
     "bought_together": (jobs.products_bought_together, sql.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "recommendations": (jobs.product_recommendations, sql.PRODUCT_RECOMMENDATIONS_SQL),
+    "recovered": (jobs.recovered_events, sql.RECOVERED_EVENTS_SQL),
     "depletion": (jobs.depleted_stock, sql.DEPLETED_STOCK_SQL),
     "backfill": (jobs.backfilled_orders, sql.BACKFILLED_ORDERS_SQL),
     "master_data_load": (jobs.master_data_load, sql.MASTER_DATA_LOAD_SQL),
