@@ -241,19 +241,27 @@ BLOCK_COLUMNS = ["block", "doc_id", "row", "n_a", "n_b", "n_groups", "n_links",
                  "pairs", "holders", "word_links", "link_pairs", "link_times"]
 
 
+def flat(table: pa.Table, column: str) -> np.ndarray:
+    """All entries of a column of lists, one list after the other."""
+    return table[column].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+
+
+def run_sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sums over consecutive runs of the given sizes."""
+    return np.diff(np.concatenate(([0], np.cumsum(values)))[np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))])
+
+
 def total_links(documents: pa.Table, counted: pa.Table) -> pa.Table:
     """Sum the corpus-wide counts over the links of one block's documents."""
-    of_block = documents.filter(pc.is_valid(documents["pairs"])).to_pylist()[0]
+    of_block = documents.filter(pc.is_valid(documents["pairs"]))
     documents = documents.filter(pc.is_valid(documents["row"]))
-    holders, best = np.zeros((2, len(of_block["pairs"])), np.int64)
+    holders, best = np.zeros((2, len(flat(of_block, "pairs"))), np.int64)
     at = counted["pair_at"].to_numpy()
     holders[at], best[at] = counted["holders"].to_numpy(), counted["best"].to_numpy()
-    pair_of, times = (np.array(of_block[c], np.int64) for c in ("link_pairs", "link_times"))
-    upto = np.cumsum(of_block["word_links"], dtype=np.int64)
-    sums = [np.diff(np.concatenate(([0], np.cumsum(values[pair_of] * times)))[np.concatenate(([0], upto))])
-            for values in (holders, best)]
-    out = [[int(value[np.array(words, np.int64)] @ np.array(often, np.int64)) for words, often in
-            zip(documents["words"].to_pylist(), documents["times"].to_pylist(), strict=True)] for value in sums]
+    pair_of, times, links = (flat(of_block, c) for c in ("link_pairs", "link_times", "word_links"))
+    words, often = flat(documents, "words"), flat(documents, "times")
+    n_words = pc.list_value_length(documents["words"]).to_numpy()
+    out = [run_sums(run_sums(value[pair_of] * times, links)[words] * often, n_words) for value in (holders, best)]
     return documents.select(["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"]) \
         .append_column("count_sum", pa.array(out[0], pa.int64())).append_column("n_best", pa.array(out[1], pa.int64()))
 
