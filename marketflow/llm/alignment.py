@@ -26,7 +26,7 @@ from marketflow.llm.workers import kept
 from marketflow.tables import read_table
 
 PIECE = 256
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 1_500_000
 MAX_WORDS = 200_000
 SPACE = "▁"
 SPECIAL = b"<|endoftext|>"
@@ -195,7 +195,7 @@ def blocks(batches):
     """Rows in blocks of bounded text length."""
     for batch in batches:
         size, start = 0, 0
-        lengths = [len(t or "") for t in batch.column("text").to_pylist()]
+        lengths = pc.fill_null(pc.utf8_length(batch.column("text")), 0).to_pylist()
         for end, length in enumerate(lengths, 1):
             size += length
             if size >= BLOCK_CHARS or end == len(lengths):
@@ -203,37 +203,42 @@ def blocks(batches):
                 size, start = 0, end
 
 
+def align_block(aligned: Aligned, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """One row per document and one that lists its words' linked ids and in how
+    many of the documents they occur."""
+    numbers = aligned.of(batch.column("text").to_pylist())
+    numbers = [n if (aligned.counts[n, 0] >= 0).all() else n[:0] for n in numbers]
+    used, local = np.unique(np.concatenate(numbers), return_inverse=True)
+    at, sizes = runs_of(aligned.link_starts, used)
+    pairs, pair_of = np.unique(aligned.links[at], return_inverse=True)
+    starts = np.concatenate(([0], np.cumsum(sizes)))
+    holders = np.zeros(len(pairs), np.int64)
+    words, groups, first = [], [], 0
+    for part in numbers:
+        words.append(np.unique(local[first:first + len(part)], return_counts=True))
+        first += len(part)
+        holders[np.unique(pair_of[runs_of(starts, words[-1][0])[0]])] += 1
+        groups.append("".join(map(aligned.groups.__getitem__, part.tolist()))[:-1])
+    n = len(numbers)
+    totals = np.array([aligned.counts[part].sum(axis=0) for part in numbers]).T
+    of_block = [pairs, holders, sizes, pair_of, aligned.times[at]]
+    block = pa.array([batch.column("row")[0].as_py()] * (n + 1), pa.int64())
+    return pa.RecordBatch.from_arrays(
+        [block, *(pa.concat_arrays([c, pa.nulls(1, c.type)]) for c in (
+            batch.column("doc_id"), batch.column("row"), *(pa.array(t, pa.int64()) for t in totals),
+            pa.array(groups, pa.string()), *(listed(side, pa.int32()) for side in zip(*words, strict=True)))),
+         *(pa.concat_arrays([pa.nulls(n, pa.list_(t)), listed([c], t)])
+           for c, t in zip(of_block, [pa.int64(), *[pa.int32()] * 4], strict=True))], BLOCK_COLUMNS)
+
+
 def align_blocks(byte_level: str, pieces: bytes):
-    """One row per document and, for each block of documents, one row that
-    lists its words' linked ids and in how many of its documents they occur."""
     def run(batches):
         aligned = kept("alignment", hash((byte_level, pieces)), lambda: Aligned(byte_level, pieces))
         for batch in blocks(batches):
-            numbers = aligned.of(batch.column("text").to_pylist())
-            numbers = [n if (aligned.counts[n, 0] >= 0).all() else n[:0] for n in numbers]
-            used, local = np.unique(np.concatenate(numbers), return_inverse=True)
-            at, sizes = runs_of(aligned.link_starts, used)
-            pairs, pair_of = np.unique(aligned.links[at], return_inverse=True)
-            starts = np.concatenate(([0], np.cumsum(sizes)))
-            holders = np.zeros(len(pairs), np.int64)
-            words, groups, first = [], [], 0
-            for part in numbers:
-                words.append(np.unique(local[first:first + len(part)], return_counts=True))
-                first += len(part)
-                holders[np.unique(pair_of[runs_of(starts, words[-1][0])[0]])] += 1
-                groups.append("".join(map(aligned.groups.__getitem__, part.tolist()))[:-1])
-            n = len(numbers)
-            totals = np.array([aligned.counts[part].sum(axis=0) for part in numbers]).T
-            of_block = [pairs, holders, sizes, pair_of, aligned.times[at]]
-            block = pa.array([batch.column("row")[0].as_py()] * (n + 1), pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [block, *(pa.concat_arrays([c, pa.nulls(1, c.type)]) for c in (
-                    batch.column("doc_id"), batch.column("row"), *(pa.array(t, pa.int64()) for t in totals),
-                    pa.array(groups, pa.string()), *(listed(side, pa.int32()) for side in zip(*words, strict=True)))),
-                 *(pa.concat_arrays([pa.nulls(n, pa.list_(t)), listed([c], t)])
-                   for c, t in zip(of_block, [pa.int64(), *[pa.int32()] * 4], strict=True))], BLOCK_COLUMNS)
+            yield align_block(aligned, batch)
         # The worker waits for later stages with the tokenizers alone.
         aligned.clear()
+        pa.default_memory_pool().release_unused()
     return run
 
 
