@@ -1,23 +1,30 @@
 """Benchmark passages in training text.
 
-Every test item is cut into windows of consecutive words. All windows go into
-one Aho-Corasick automaton, so a document is read once however many items
-there are. Matching runs over normalised text; hits are mapped back to
-offsets in the original.
+Every test item is cut into windows of consecutive words. The windows go into
+an Aho-Corasick automaton over word numbers, so a document is read once however
+many items there are. Matching runs over normalised words; hits are mapped back
+to offsets in the original. A benchmark too large for one automaton is divided
+over several, and what each of them finds is put together.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import repeat
+
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketflow.llm.workers import kept
 from marketflow.tables import read_table
 
 WINDOW = 10
-BLOCK_BYTES = 64 * 1024 * 1024
+#: Words of benchmark text in one automaton. They take about 350 MB.
+PART_WORDS = 800_000
 
 # Lower-cases A-Z and turns every other ASCII character but digits and a-z
 # into a space.
@@ -25,54 +32,42 @@ NORMAL = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122
                for c in range(256))
 
 
-def padded(text: bytes) -> str:
-    """The normalised words, each with a space on both sides. Bytes stand as
-    Latin-1 characters, which keeps them one to one."""
-    return " " + b" ".join(text.translate(NORMAL).split()).decode("latin-1") + " "
-
-
-def windows(text: bytes, length: int = WINDOW) -> list[str]:
-    """All runs of ``length`` words, or the whole when there are fewer. Words
-    part at the plain space only: bytes such as 0xA0 and 0x85 belong to letters."""
-    line = padded(text).strip(" ")
-    if not line:
-        return []
-    words = line.split(" ")
-    length = min(length, len(words))
-    return [" " + " ".join(words[i:i + length]) + " " for i in range(len(words) - length + 1)]
-
-
-def build_automaton(items: list[tuple[str, bytes]], length: int = WINDOW) -> ahocorasick.Automaton:
-    found: dict[str, set[str]] = {}
-    for item, text in items:
-        for window in windows(text, length):
-            found.setdefault(window, set()).add(item)
-    automaton = ahocorasick.Automaton()
-    for window, of in found.items():
-        automaton.add_word(window, (len(window), tuple(sorted(of))))
-    if found:
-        automaton.make_automaton()
-    return automaton
-
-
-def scan(text: bytes, automaton: ahocorasick.Automaton) -> tuple[int, np.ndarray, set[str]]:
-    """Number of words, positions of the words hit, and the items found."""
-    line = padded(text)
-    n_words = 0 if len(line) < 3 else line.count(" ") - 1
-    items: set[str] = set()
-    spans = []
-    if n_words and len(automaton):
-        for end, (length, of) in automaton.iter(line):
-            spans.append((end - length + 1, end))
-            items.update(of)
-    if not spans:
-        return n_words, np.zeros(0, np.int64), items
-    blanks = np.flatnonzero(np.frombuffer(line.encode("latin-1"), np.uint8) == 32)
-    edges = np.searchsorted(blanks, np.array(sorted(set(spans))))
-    steps = np.zeros(n_words + 1, np.int64)
-    np.add.at(steps, edges[:, 0], 1)
-    np.add.at(steps, edges[:, 1], -1)
-    return n_words, np.flatnonzero(np.cumsum(steps)[:-1] > 0), items
+def normal_words(text: bytes) -> list[bytes]:
+    return text.translate(NORMAL).split()
+
+
+class Passages:
+    """Automaton over all runs of ``length`` words of the items, and whole
+    items where they have fewer. Words that no item has are number 0."""
+
+    def __init__(self, items: list[tuple[str, bytes]], length: int = WINDOW):
+        self.numbers: dict[bytes, int] = {}
+        found: dict[tuple[int, ...], set[str]] = {}
+        for item, text in items:
+            line = tuple(self.numbers.setdefault(w, len(self.numbers) + 1) for w in normal_words(text))
+            size = min(length, len(line))
+            for at in range(len(line) - size + 1 if line else 0):
+                found.setdefault(line[at:at + size], set()).add(item)
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+        holders: dict[frozenset[str], frozenset[str]] = {}
+        while found:
+            window, of = found.popitem()
+            of = frozenset(of)
+            self.automaton.add_word(window, (len(window), holders.setdefault(of, of)))
+        if len(self.automaton):
+            self.automaton.make_automaton()
+
+    def scan(self, text: bytes) -> tuple[int, np.ndarray, set[str]]:
+        """Number of words, positions of the words hit, and the items found."""
+        words = normal_words(text)
+        items: set[str] = set()
+        steps = np.zeros(len(words) + 1, np.int64)
+        if words and len(self.automaton):
+            for end, (length, of) in self.automaton.iter(tuple(map(self.numbers.get, words, repeat(0)))):
+                steps[end - length + 1] += 1
+                steps[end + 1] -= 1
+                items |= of
+        return len(words), np.flatnonzero(np.cumsum(steps)[:-1] > 0), items
 
 
 def original_spans(text: bytes, hit: np.ndarray) -> list[tuple[int, int]]:
@@ -88,43 +83,105 @@ def original_spans(text: bytes, hit: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(starts[hit[first]].tolist(), ends[hit[last]].tolist(), strict=True))
 
 
+FOUND = "hit array<bigint>, items array<string>, spans array<struct<start:bigint,end:bigint>>"
+FOUND_TYPES = [("hit", pa.list_(pa.int64())), ("items", pa.list_(pa.string())),
+               ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))]
+
+
 def scan_batches(items: list[tuple[str, bytes]], length: int):
+    version = xxhash.xxh3_128_hexdigest(repr((length, items)))
+
     def run(batches):
-        automaton = build_automaton(items, length)
+        passages = kept("passages", version, lambda: Passages(items, length))
         for batch in batches:
             rows = []
-            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                n_words, hit, of = scan(text or b"", automaton)
-                rows.append({"doc_id": doc, "n_words": n_words, "hit": hit.tolist(), "items": sorted(of),
-                             "spans": [{"start": a, "end": b} for a, b in original_spans(text or b"", hit)]})
-            yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([
-                batch.schema.field("doc_id"), ("n_words", pa.int64()), ("hit", pa.list_(pa.int64())),
-                ("items", pa.list_(pa.string())),
-                ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))]))
+            for text in batch.column("text"):
+                text = text.as_py() or b""
+                n_words, hit, of = passages.scan(text)
+                rows.append({"n_words": n_words, "hit": hit.tolist(), "items": sorted(of),
+                             "spans": [{"start": a, "end": b} for a, b in original_spans(text, hit)]})
+            found = pa.RecordBatch.from_pylist(rows, schema=pa.schema([("n_words", pa.int64()), *FOUND_TYPES]))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("of_text"), *found.columns],
+                ["doc_id", "of_text", *found.schema.names])
+    return run
+
+
+def merged(results: list[dict]) -> dict:
+    """One result from those of several automata over the same text."""
+    runs = []
+    for found in results:
+        cut = [i for i in range(1, len(found["hit"])) if found["hit"][i] > found["hit"][i - 1] + 1]
+        first, last = [0, *cut], [*cut, len(found["hit"])]
+        runs += [(found["hit"][a], found["hit"][b - 1], s["start"], s["end"])
+                 for a, b, s in zip(first, last, found["spans"], strict=False)]
+    joined: list[list[int]] = []
+    for low, high, start, end in sorted(runs):
+        if joined and low <= joined[-1][1] + 1:
+            joined[-1][1], joined[-1][3] = max(high, joined[-1][1]), max(end, joined[-1][3])
+        else:
+            joined.append([low, high, start, end])
+    return {"hit": [i for low, high, _, _ in joined for i in range(low, high + 1)],
+            "items": sorted({i for found in results for i in found["items"]}),
+            "spans": [{"start": start, "end": end} for _, _, start, end in joined]}
+
+
+def merge_batches(batches):
+    for batch in batches:
+        found = pa.RecordBatch.from_pylist([merged(r.as_py()) for r in batch.column("found")],
+                                           schema=pa.schema(FOUND_TYPES))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("n_words"), batch.column("copies"), *found.columns],
+            ["doc_id", "n_words", "copies", *found.schema.names])
+
+
+def cut_batches(most: int, length: int):
+    """Cut items into pieces that start ``most`` words apart and overlap, so
+    that every run of ``length`` words lies whole in one piece."""
+    def run(batches):
+        for batch in batches:
+            for item, text in zip(batch.column("item").to_pylist(), batch.column("text"), strict=True):
+                words = normal_words(text.as_py())
+                for at in range(0, max(1, len(words) - length + 1) if words else 0, most):
+                    piece = words[at:at + most + length - 1]
+                    yield pa.RecordBatch.from_pydict({"item": [item], "words": [len(piece)],
+                                                      "text": pa.array([b" ".join(piece)], pa.binary())})
     return run
 
 
-def find_benchmark(docs: DataFrame, benchmark: DataFrame, length: int = WINDOW) -> DataFrame:
+def find_benchmark(docs: DataFrame, benchmark: DataFrame, length: int = WINDOW,
+                   part_words: int = PART_WORDS) -> DataFrame:
     """Words of each document that lie inside any window of a benchmark item.
 
     ``benchmark`` has ``item_id`` and ``text``; rows without an id or a word
-    match nothing, and rows that share an id count as one item. The items
-    travel with the tasks, so their total size must stay below 64 MB; a
-    larger set raises an error and should be given in parts. Returns doc_id,
-    n_words, hit (word positions), items (ids as strings) and spans (byte
-    ranges in the original text). Null text has no words.
+    match nothing, and rows that share an id count as one item. About
+    ``part_words`` words of it travel with each task; for a larger benchmark
+    the documents are read once for each such part, and long items are cut
+    across parts. Returns, for every row of ``docs``, doc_id, n_words, hit
+    (word positions), items (ids as strings) and spans (byte ranges in the
+    original text). Null text has no words; documents may share an id.
     """
-    given = benchmark.where("item_id is not null and text is not null")
-    size = given.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > BLOCK_BYTES:
-        raise ValueError(f"benchmark text of {size} bytes is more than one automaton should hold")
-    items = [(r.item, bytes(r.text)) for r in given.select(
-        F.col("item_id").cast("string").alias("item"), F.col("text").cast("binary").alias("text")).collect()]
+    pieces = benchmark.where("item_id is not null and text is not null") \
+        .select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("binary").alias("text")) \
+        .mapInArrow(cut_batches(max(1, part_words // 16), length), "item string, words bigint, text binary")
+    n_parts = max(1, -(-(pieces.agg(F.sum("words")).first()[0] or 0) // part_words))
+    of_part = F.pmod(F.xxhash64("item", "text"), F.lit(n_parts))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
-        scan_batches(items, length),
-        f"doc_id {kind}, n_words bigint, hit array<bigint>, items array<string>, "
-        "spans array<struct<start:bigint,end:bigint>>")
+    texts = docs.select("doc_id", F.xxhash64("text").alias("of_text"), F.col("text").cast("binary").alias("text"))
+    scans = []
+    for part in range(n_parts):
+        items = sorted((r.item, bytes(r.text)) for r in pieces.where(of_part == part).collect())
+        scans.append(texts.mapInArrow(scan_batches(items, length),
+                                      f"doc_id {kind}, of_text bigint, n_words bigint, {FOUND}"))
+    if n_parts == 1:
+        return scans[0].drop("of_text")
+    # The first part counts the rows; of the others only hits matter.
+    parts = [scans[0].withColumn("copies", F.lit(1)),
+             *(s.where(F.size("hit") > 0).withColumn("copies", F.lit(0)) for s in scans[1:])]
+    together = reduce(DataFrame.unionByName, parts).groupBy("doc_id", "of_text", "n_words").agg(
+        F.sum("copies").alias("copies"), F.collect_set(F.struct("hit", "items", "spans")).alias("found"))
+    return together.mapInArrow(merge_batches, f"doc_id {kind}, n_words bigint, copies bigint, {FOUND}") \
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copy", "copies")
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, length: int = WINDOW) -> DataFrame:
