@@ -16,9 +16,13 @@ from marketflow.tables import read_table
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that fail the limits or are more likely bad than good.
-    A row without an id cannot be judged by it and stays."""
-    rejected = score_quality(docs).where("not kept").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    Rows are told apart by id and text, so a bad one takes no other with it."""
+    rows = docs.select(F.struct("doc_id", F.xxhash64("text").alias("of_text")).alias("doc_id"), "text")
+    rejected = score_quality(rows).where("not kept").select(
+        F.col("doc_id.doc_id").alias("rejected"), F.col("doc_id.of_text").alias("of_text")).alias("r")
+    return docs.alias("d").join(
+        rejected, F.col("d.doc_id").eqNullSafe(F.col("r.rejected")) & (F.xxhash64("d.text") == F.col("r.of_text")),
+        "left_anti").select(*docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
