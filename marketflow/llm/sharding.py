@@ -103,30 +103,37 @@ def shard_by_size(rows: DataFrame, n_shards: int, seed: int = 7) -> DataFrame:
     return ranked.withColumn("slot", F.col("place") - F.element_at(starts, F.col("shard") + 1)).drop("place")
 
 
-def document_shards(docs: DataFrame, n_shards: int = 24) -> DataFrame:
-    """Shard of every document, by UTF-8 bytes of text plus eight for the id.
+def document_rows(docs: DataFrame, *more: Column) -> DataFrame:
+    """Key and size of every document, and ``more`` of it.
 
     Documents are ordered by a hash of their text and then by id: equal texts
-    stand together, and a large group of them can still be divided. A null
-    text counts as no bytes. Columns: doc_id, size, text_crc32, law, shard,
-    slot, grown_shard (always null: adding a shard moves all boundaries).
+    stand together, and a large group of them can still be divided.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    rows = docs.select(
-        "doc_id",
+    return docs.select(
         (F.octet_length(text) + 8).cast("long").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"),
         F.concat(F.lpad(F.hex(F.xxhash64(text)), 16, "0"),
-                 F.lpad(F.hex(F.coalesce(F.col("doc_id"), F.lit(-1)).cast("long")), 16, "0")).alias("key"))
-    return shard_by_size(rows, n_shards).select(
+                 F.lpad(F.hex(F.coalesce(F.col("doc_id"), F.lit(-1)).cast("long")), 16, "0")).alias("key"), *more)
+
+
+def document_shards(docs: DataFrame, n_shards: int = 24) -> DataFrame:
+    """Shard of every document, by UTF-8 bytes of text plus eight for the id.
+
+    A null text counts as no bytes. Columns: doc_id, size, text_crc32, law,
+    shard, slot, grown_shard (always null: adding a shard moves all boundaries).
+    """
+    checksum = F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("text_crc32")
+    return shard_by_size(document_rows(docs, F.col("doc_id"), checksum), n_shards).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
 
 
-def write_shards(docs: DataFrame, shards: DataFrame, path: str) -> None:
-    """Write the documents into one folder per shard, each in slot order."""
-    placed = docs.join(shards.select("doc_id", "shard", "slot"), "doc_id")
-    placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot") \
+def write_shards(docs: DataFrame, path: str, n_shards: int = 24) -> None:
+    """Write every row of the documents into one folder per shard, in slot
+    order. A column of theirs called ``shard`` is left out."""
+    rows = shard_by_size(document_rows(docs, F.struct(*docs.columns).alias("document")), n_shards)
+    rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot") \
+        .select(*[F.col("document")[c].alias(c) for c in docs.columns if c.lower() != "shard"], "shard") \
         .write.partitionBy("shard").parquet(path)
 
 

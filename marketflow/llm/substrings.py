@@ -189,7 +189,8 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     texts lose nothing. Rows that share an id must hold the same text; their
     text then counts as repeated. Rows without an id are left out. Returns
     doc_id, removed (start and end of each maximal range) and kept (SHA-256 of
-    the remaining bytes), only for documents that share an anchor with others.
+    the remaining bytes), one row an id, only for documents that share an anchor
+    with others.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.where("doc_id is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
@@ -222,7 +223,8 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
         .unionByName(compare_windows(pieces.where("large")))
     spans = spans.groupBy(F.col("doc_id").alias("of")).agg(F.collect_set(F.struct("start", "end")).alias("found"))
     return marked.join(spans, F.col("doc_id") == F.col("of"), "left").drop("of").mapInArrow(
-        removal_batches, f"doc_id {kind}, removed array<struct<start:bigint,end:bigint>>, kept string")
+        removal_batches, f"doc_id {kind}, removed array<struct<start:bigint,end:bigint>>, kept string") \
+        .dropDuplicates(["doc_id"])
 
 
 def documents_without_repeats(spark, root: str) -> DataFrame:
