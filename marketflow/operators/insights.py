@@ -3,6 +3,8 @@ stock depletion."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,21 +75,82 @@ def bought_together(order_items: DataFrame, seller_products: DataFrame) -> DataF
                     (F.col("orders_together").cast("double") * all_orders / chance).alias("lift")))
 
 
+# So many neighbours of each product are looked at first, and so many times
+# more for the customers whose best products these leave open.
+FIRST_DEPTH = 64
+DEEPER = 8
+# Purchases whose neighbours one task adds up at the first depth.
+PURCHASES_PER_TASK = 10_000
+
+
+def nearest_candidates(bought: DataFrame, neighbours: DataFrame, depth: int, most: int, tasks: int) -> DataFrame:
+    """Products that may be among a customer's ``most`` best, judged by the
+    ``depth`` nearest neighbours of each product the customer has bought.
+
+    What lies beyond them adds at most the count of the next neighbour to a
+    score. So a product found has a least and a highest possible score, and one
+    not found has a highest score. A customer is ``settled`` when no product not
+    found can be among the best: then the rows are the candidates, ``exact`` if
+    ``score`` is final. Otherwise the rows are the customer's purchases.
+    """
+    entry = F.struct("other", "n")
+    lists = (neighbours.where(F.col("place") <= depth + 1).groupBy("product_id")
+             .agg(F.collect_list(F.when(F.col("place") <= depth, entry)).alias("near"),
+                  F.coalesce(F.max(F.when(F.col("place") > depth, F.col("n"))), F.lit(0)).alias("beyond")))
+    # Each purchase also lists itself, without a count.
+    itself = F.array(F.struct(F.col("product_id").alias("other"), F.lit(None).cast("long").alias("n")))
+    own = F.col("n").isNull()
+    # The lists travel whole and are unpacked where the customer's rows meet.
+    found = (bought.join(lists, "product_id").select("customer_id", "beyond", F.concat(itself, "near").alias("near"))
+             .repartition(tasks, "customer_id").select("customer_id", "beyond", F.inline("near"))
+             .groupBy("customer_id", F.col("other").alias("product_id"))
+             .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("score"), F.max(own).alias("own"),
+                  F.coalesce(F.sum(F.when(own, F.col("beyond"))), F.lit(0)).alias("beyond"),
+                  F.coalesce(F.sum(F.when(~own, F.col("beyond"))), F.lit(0)).alias("seen")))
+    customer = Window.partitionBy("customer_id")
+    place = F.row_number().over(customer.orderBy("own", F.desc("score"), "product_id"))
+    last = F.when((F.col("place") == most) & ~F.col("own"), F.struct("score", (-F.col("product_id")).alias("id")))
+    highest = F.struct((F.col("score") + F.col("open") - F.col("seen")).alias("score"),
+                       (-F.col("product_id")).alias("id"))
+    settled = (F.col("open") == 0) | F.coalesce(F.col("open") < F.col("last.score"), F.lit(False))
+    return (found.withColumn("place", place)
+            .withColumns({"open": F.sum("beyond").over(customer), "last": F.max(last).over(customer)})
+            .withColumn("settled", settled)
+            .where(F.when(F.col("settled"), ~F.col("own") & F.coalesce(highest >= F.col("last"), F.lit(True)))
+                   .otherwise(F.col("own")))
+            .select("customer_id", "product_id", "score", "settled", (F.col("open") == F.col("seen")).alias("exact")))
+
+
 def recommended_products(order_history: DataFrame, order_items: DataFrame, seller_products: DataFrame,
                          most: int = 10) -> DataFrame:
     """For each customer, the ``most`` products that share the most orders with
     the products they have bought, without these themselves.
 
     A product's score adds up the orders it shares with each distinct product
-    the customer has bought; on a tie the smaller product id comes first.
+    the customer has bought; on a tie the smaller product id comes first. Popular
+    products share orders with nearly all others, so only their nearest
+    neighbours are read, and more of them for customers who need it.
     """
     baskets = order_baskets(order_items, seller_products)
     customers = order_history.where("customer_id is not null").select("order_id", "customer_id").distinct()
     bought = written(baskets.join(customers, "order_id").select("customer_id", "product_id").distinct(), "purchases")
     pairs = written(shared_orders(baskets), "product-pairs")
     both_ways = pairs.toDF("product_id", "other", "n").union(pairs.select("product_b", "product_a", "orders_together"))
-    scores = (bought.join(both_ways, "product_id").groupBy("customer_id", F.col("other").alias("product_id"))
-              .agg(F.sum("n").alias("score")).join(bought, ["customer_id", "product_id"], "left_anti"))
+    nearest = Window.partitionBy("product_id").orderBy(F.desc("n"), "other")
+    neighbours = written(both_ways.withColumn("place", F.row_number().over(nearest)), "neighbours")
+
+    depth, rounds, left = FIRST_DEPTH, [], bought
+    while (purchases := left.count()) or not rounds:
+        tasks = 1 + purchases * depth // (PURCHASES_PER_TASK * FIRST_DEPTH)
+        found = written(nearest_candidates(left, neighbours, depth, most, tasks), "candidates")
+        rounds.append(found.where("settled"))
+        left = found.where("not settled").select("customer_id", "product_id")
+        depth *= DEEPER
+    candidates = reduce(DataFrame.union, rounds)
+    counted = (candidates.where("not exact").select("customer_id", F.col("product_id").alias("other"))
+               .join(bought, "customer_id").join(neighbours, ["product_id", "other"])
+               .groupBy("customer_id", F.col("other").alias("product_id")).agg(F.sum("n").alias("score")))
+    scores = candidates.where("exact").select("customer_id", "product_id", "score").union(counted)
     place = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
     return (scores.withColumn("rank", place).where(F.col("rank") <= most)
             .select(F.col("customer_id").cast("long").alias("customer_id"), "rank",
