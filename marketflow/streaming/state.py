@@ -110,7 +110,8 @@ class AllTimeMarts:
             known = self.spark.read.schema(schema).parquet(path).where(
                 (F.col("batch_id") < batch_id) & F.col("bucket").isin(touched[member])).drop("batch_id", "bucket")
             pairs = _join_null_safe(pairs, known, [*keys, "_member"], "left_anti")
-        pairs.write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/batch_id={batch_id}")
+        # One task writes a bucket, so their files don't multiply with the tasks.
+        pairs.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/batch_id={batch_id}")
         return self.spark.read.schema(pairs.schema).parquet(f"{path}/batch_id={batch_id}") \
             .groupBy(*keys).agg(F.count(F.lit(1)).alias(measure))
 

@@ -2,6 +2,7 @@
 whole-table marts however the records are split, and replaying a batch
 changes no landing table."""
 
+import glob
 import os
 import tempfile
 
@@ -14,6 +15,7 @@ from marketflow.plans.pipeline import OrderPipeline
 from marketflow.sinks.landing import Landing
 from marketflow.streaming.job import OrderStreamJob
 from marketflow.streaming.sources import record_files
+from marketflow.streaming.state import BUCKETS, AllTimeMarts
 from marketflow.tables import read_dimensions, read_records
 
 from .conftest import table_dir
@@ -56,3 +58,16 @@ def test_replayed_batch_changes_nothing(spark):
     metrics = landing.read("batch_metrics").first()
     assert (metrics["batch_id"], metrics["raw_events"], metrics["invalid_events"]) == \
         (7, first.raw, first.invalid)
+
+
+def test_members_of_a_bucket_lie_in_one_file(spark):
+    landing = Landing(spark, tempfile.mkdtemp(prefix="members-test-"))
+    rows = spark.range(3000).selectExpr("date '2025-03-01' as sales_date", "id as customer_id").repartition(8)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        gained = AllTimeMarts(landing)._new_members("sales", "unique_customers", 0, rows, {}).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert [row["unique_customers"] for row in gained] == [3000]
+    buckets = glob.glob(landing.path("state/members/sales/unique_customers/batch_id=0/bucket=*"))
+    assert len(buckets) == BUCKETS and all(len(glob.glob(f"{b}/*.parquet")) == 1 for b in buckets)
