@@ -190,16 +190,30 @@ SILVER_COLUMNS = EVENT_COLUMNS + [
     "category_name", "department", "warehouse_name", "warehouse_city", "warehouse_state"]
 
 
+def _with_attributes(profile: DataFrame, attributes: list[str] | None) -> DataFrame:
+    """The profile's key and, of its other columns, those in ``attributes`` (None: all)."""
+    if attributes is None:
+        return profile
+    key, *rest = profile.columns
+    return profile.select(key, *[c for c in rest if c in attributes])
+
+
 class Enricher:
-    """Holds the three prepared profiles so that many batches reuse them."""
+    """Holds the three prepared profiles so that many batches reuse them.
+
+    ``attributes`` limits the dimension columns that are added (all by
+    default). Narrow profiles can be broadcast with many more rows.
+    """
 
-    def __init__(self, dims: dict[str, DataFrame], budget_bytes: int = BROADCAST_BYTES):
+    def __init__(self, dims: dict[str, DataFrame], budget_bytes: int = BROADCAST_BYTES,
+                 attributes: list[str] | None = None):
         self.budget_bytes = budget_bytes
         self.broadcast: dict[str, bool] = {}
-        self.customers = customer_profile(dims["customers"])
-        self.listings = listing_profile(dims["seller_products"], dims["sellers"],
-                                        dims["products"], dims["brands"], dims["categories"])
-        self.stock = stock_profile(dims["warehouse_inventory"], dims["warehouses"])
+        self.customers = _with_attributes(customer_profile(dims["customers"]), attributes)
+        self.listings = _with_attributes(listing_profile(
+            dims["seller_products"], dims["sellers"], dims["products"], dims["brands"],
+            dims["categories"]), attributes)
+        self.stock = _with_attributes(stock_profile(dims["warehouse_inventory"], dims["warehouses"]), attributes)
 
     def _proven(self) -> list[bool]:
         """Which profiles are small enough to broadcast (decided once, in one job)."""
@@ -209,7 +223,8 @@ class Enricher:
         return list(self.broadcast.values())
 
     def enrich(self, valid: DataFrame, carry: list[str] | None = None) -> DataFrame:
-        """The 26 silver columns (after any ``carry`` columns) for valid events.
+        """The silver columns (after any ``carry`` columns) for valid events: all
+        26, or the event's own and the chosen ``attributes``.
 
         With large profiles the events are read twice: once to find hot keys,
         once for the joins (see ``left_lookups``).
@@ -218,7 +233,7 @@ class Enricher:
         out = left_lookups(valid.select(*carry, *EVENT_COLUMNS), [
             (self.customers, ["customer_id"]), (self.listings, ["seller_product_id"]),
             (self.stock, ["warehouse_inventory_id"])], self._proven())
-        return out.select(*carry, *SILVER_COLUMNS)
+        return out.select(*carry, *[c for c in SILVER_COLUMNS if c in out.columns])
 
 
 def enrich_events(valid: DataFrame, dims: dict[str, DataFrame],

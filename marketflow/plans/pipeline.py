@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.enrich import Enricher
-from ..operators.marts import MARTS, build_mart
+from ..operators.marts import MARTS, build_mart, distinct_members
 from ..operators.quality import data_quality_mart
 from ..operators.rules import classify, split_valid
 from ..sources.events import decode_events
@@ -64,4 +64,8 @@ class OrderPipeline:
     def mart(self, name: str, approx_lg_k: int | None = None) -> DataFrame:
         if name == "data_quality":
             return data_quality_mart(self.classified)
-        return build_mart(self.enriched, MARTS[name], approx_lg_k)
+        mart = MARTS[name]
+        # Only the attributes that the mart groups by or counts are looked up.
+        attributes = [*mart.keys, *distinct_members(mart).values()]
+        enriched = Enricher(self.dims, attributes=attributes).enrich(self.valid)
+        return build_mart(enriched, mart, approx_lg_k)

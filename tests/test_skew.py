@@ -1,9 +1,11 @@
 """Hot keys: the salted join returns exactly the plain left join's rows, and
 spreads a key that holds a third of the rows over many tasks."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketflow.operators.enrich import Enricher, frequent_values, salted_left_lookup
+from marketflow.operators.marts import build_mart
 from marketflow.plans.pipeline import OrderPipeline
 from marketflow.tables import read_dimensions
 
@@ -35,3 +37,19 @@ def test_enrichment_without_broadcast_matches(spark):
     b = large.enrich(p.valid).collect()
     assert large.broadcast == {"customers": False, "listings": False, "stock": False}
     assert sorted(map(repr, a)) == sorted(map(repr, b))
+
+
+@pytest.mark.parametrize("name", ["sales"])
+def test_mart_does_not_shuffle_for_attributes_it_leaves_out(spark, name):
+    # Made-up customers: too many to broadcast with their names and places,
+    # few enough for their ids alone, which marts need for the matches. Id 1 repeats.
+    root = table_dir("sf0.001")
+    customers = spark.range(300_000).select(
+        F.greatest("id", F.lit(1)).alias("customer_id"),
+        *[F.lit("x").alias(c) for c in ("first_name", "last_name", "city", "state", "membership")])
+    p = OrderPipeline(spark, root, dims=read_dimensions(spark, root) | {"customers": customers})
+    mart = p.mart(name)
+    assert "_salt" not in mart._jdf.queryExecution().executedPlan().toString()
+    whole = build_mart(p.enriched, name)
+    assert "_salt" in whole._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(repr, mart.collect())) == sorted(map(repr, whole.collect()))
