@@ -39,7 +39,7 @@ def test_enrichment_without_broadcast_matches(spark):
     assert sorted(map(repr, a)) == sorted(map(repr, b))
 
 
-@pytest.mark.parametrize("name", ["sales"])
+@pytest.mark.parametrize("name", ["sales", "product"])
 def test_mart_does_not_shuffle_for_attributes_it_leaves_out(spark, name):
     # Made-up customers: too many to broadcast with their names and places,
     # few enough for their ids alone, which marts need for the matches. Id 1 repeats.
