@@ -1,11 +1,11 @@
 """Snowflake enrichment of order events and the lookups built on it.
 
-Dimensions are pre-joined into two profiles, so a batch of events takes three
-left joins instead of eight:
+Dimensions are pre-joined into profiles, so a batch of events takes four left
+joins instead of eight:
 
     event -- customer_id ------------> customers
           -- seller_product_id ------> listing profile (listing, seller, product, brand, category)
-          -- warehouse_inventory_id -> stock profile (stock row, warehouse)
+          -- warehouse_inventory_id -> stock rows -- warehouse_id -> warehouses
 
 Left outer joins chained along foreign keys are associative, so the result
 equals the chain of eight joins: an unknown or null key keeps the event with
@@ -167,13 +167,16 @@ def listing_profile(seller_products: DataFrame, sellers: DataFrame, products: Da
                           "sku", "weight_kg", "brand_name", "category_name", "department")
 
 
-def stock_profile(warehouse_inventory: DataFrame, warehouses: DataFrame) -> DataFrame:
-    stock = warehouse_inventory.select(
+def stock_profile(warehouse_inventory: DataFrame) -> DataFrame:
+    """Each stock row's warehouse. The warehouses' own attributes are looked up
+    afterwards, so that many more stock rows can be broadcast."""
+    return warehouse_inventory.select(
         F.col("warehouse_inventory_id").cast("long").alias("warehouse_inventory_id"), "warehouse_id")
-    stock = left_lookup(stock, warehouses.select(
-        "warehouse_id", "warehouse_name", F.col("city").alias("warehouse_city"),
-        F.col("state").alias("warehouse_state")), ["warehouse_id"], False)
-    return stock.drop("warehouse_id")
+
+
+def warehouse_profile(warehouses: DataFrame) -> DataFrame:
+    return warehouses.select("warehouse_id", "warehouse_name", F.col("city").alias("warehouse_city"),
+                             F.col("state").alias("warehouse_state"))
 
 
 def customer_profile(customers: DataFrame) -> DataFrame:
@@ -199,7 +202,7 @@ def _with_attributes(profile: DataFrame, attributes: list[str] | None) -> DataFr
 
 
 class Enricher:
-    """Holds the three prepared profiles so that many batches reuse them.
+    """Holds the prepared profiles so that many batches reuse them.
 
     ``attributes`` limits the dimension columns that are added (all by
     default). Narrow profiles can be broadcast with many more rows.
@@ -213,7 +216,8 @@ class Enricher:
         self.listings = _with_attributes(listing_profile(
             dims["seller_products"], dims["sellers"], dims["products"], dims["brands"],
             dims["categories"]), attributes)
-        self.stock = _with_attributes(stock_profile(dims["warehouse_inventory"], dims["warehouses"]), attributes)
+        self.stock = stock_profile(dims["warehouse_inventory"])
+        self.warehouses = _with_attributes(warehouse_profile(dims["warehouses"]), attributes)
 
     def _proven(self) -> list[bool]:
         """Which profiles are small enough to broadcast (decided once, in one job)."""
@@ -230,9 +234,12 @@ class Enricher:
         once for the joins (see ``left_lookups``).
         """
         carry = carry or []
+        fits = dict(zip(["customers", "listings", "stock"], self._proven()))
+        # The widest attributes come last, since each shuffle carries those added before it.
         out = left_lookups(valid.select(*carry, *EVENT_COLUMNS), [
-            (self.customers, ["customer_id"]), (self.listings, ["seller_product_id"]),
-            (self.stock, ["warehouse_inventory_id"])], self._proven())
+            (self.stock, ["warehouse_inventory_id"]), (self.customers, ["customer_id"]),
+            (self.listings, ["seller_product_id"])], [fits["stock"], fits["customers"], fits["listings"]])
+        out = left_lookup(out, self.warehouses, ["warehouse_id"], False)
         return out.select(*carry, *[c for c in SILVER_COLUMNS if c in out.columns])
 
 

@@ -53,3 +53,20 @@ def test_mart_does_not_shuffle_for_attributes_it_leaves_out(spark, name):
     whole = build_mart(p.enriched, name)
     assert "_salt" in whole._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(repr, mart.collect())) == sorted(map(repr, whole.collect()))
+
+
+def test_many_stock_rows_are_broadcast(spark):
+    # Made-up stock: rows whose warehouse names would make them too large to
+    # broadcast. Row 1 lies twice in warehouse 1, and warehouse 0 is unknown.
+    stock = spark.range(500_000).select(F.greatest("id", F.lit(1)).alias("warehouse_inventory_id"),
+                                        F.when(F.col("id") < 2, 1).otherwise(F.col("id") % 2).alias("warehouse_id"))
+    warehouses = spark.createDataFrame([(1, "North", "Oslo", "Viken")],
+                                       "warehouse_id long, warehouse_name string, city string, state string")
+    enricher = Enricher(read_dimensions(spark, table_dir("sf0.001")) | {"warehouse_inventory": stock, "warehouses": warehouses})
+    event = {"order_id": "0", "customer_id": "-1", "seller_product_id": "-1", "quantity": "1", "selling_price": "1D",
+             "amount": "1D", "status": "'PLACED'", "payment_status": "'PAID'", "timestamp": "timestamp'2025-01-01'"}
+    events = spark.createDataFrame([(1,), (2,), (3,), (None,)], "warehouse_inventory_id int") \
+        .withColumns({name: F.expr(value) for name, value in event.items()})
+    found = enricher.enrich(events).select("warehouse_inventory_id", "warehouse_name").collect()
+    assert enricher.broadcast["stock"]
+    assert sorted(map(tuple, found), key=repr) == [(1, "North"), (1, "North"), (2, None), (3, "North"), (None, None)]
