@@ -58,9 +58,9 @@ def error_summary(classified: DataFrame) -> DataFrame:
 def batch_metrics_row(batch_id: int, raw_events: int, enriched_events: int, invalid_events: int,
                       spark) -> DataFrame:
     """One counter row for a processed batch."""
-    df = spark.createDataFrame(
-        [(batch_id, raw_events, enriched_events, invalid_events)],
-        "batch_id bigint, raw_events bigint, enriched_events bigint, invalid_events bigint")
+    counts = {"batch_id": batch_id, "raw_events": raw_events, "enriched_events": enriched_events,
+              "invalid_events": invalid_events}
+    df = spark.range(0, 1, 1, 1).select(*[F.lit(n).cast("long").alias(name) for name, n in counts.items()])
     return df.withColumn("enriched_pct", pct2(F.col("enriched_events"), F.col("raw_events")))
 
 

@@ -2,8 +2,8 @@
 
 ``process_batch`` lands one slice of topic records:
 
-1. decode and classify once, and keep the result for reuse (persisted for
-   micro-batches, or written to the shared folder for whole-table runs);
+1. decode and classify once, and keep the result for reuse (written to the
+   output's own folder, or cached in memory if asked for);
 2. append bronze (all events) and dead letters (rejected events) for this
    batch id, skipping empty outputs;
 3. enrich the valid events once and append silver; the marts read the
@@ -66,12 +66,14 @@ def publish_marts(landing: Landing, enriched: DataFrame, classified: DataFrame,
 class Stage:
     """Keeps an intermediate result for reuse within one batch.
 
-    ``"memory"`` persists it (bounded micro-batches); ``"table"`` writes it
-    to the shared folder and reads it back, which cuts the lineage and
-    survives lost executors (whole-table runs).
+    ``"table"`` writes it to the shared folder and reads it back: each later
+    step reads only the columns and rows that it needs, memory doesn't grow
+    with the batch, and lost executors cost nothing. ``"memory"`` caches it;
+    building the cache takes longer than decoding, so it suits small batches
+    on slow storage.
     """
 
-    def __init__(self, landing: Landing, batch_id: int, how: str = "memory"):
+    def __init__(self, landing: Landing, batch_id: int, how: str = "table"):
         self.landing, self.batch_id, self.how = landing, batch_id, how
         self.kept: list[DataFrame] = []
         self.written: list[str] = []
@@ -102,7 +104,7 @@ def process_batch(records: DataFrame, batch_id: int, enricher: Enricher, landing
 
 def process_events(events: DataFrame, batch_id: int, enricher: Enricher, landing: Landing,
                    received_at: Column | None = None, marts: str = "batch",
-                   state=None, stage: str = "memory") -> BatchCounts:
+                   state=None, stage: str = "table") -> BatchCounts:
     """Land one batch of decoded events; see the module docstring.
 
     ``marts``: "batch" rebuilds the marts from this batch alone, "state"

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from marketflow.functions.money import to_money
 from marketflow.operators.marts import build_mart, release
 from marketflow.operators.synth import dense_index, gen_products
-from marketflow.plans.batch import publish_marts
+from marketflow.plans.batch import process_batch, publish_marts
+from marketflow.plans.pipeline import OrderPipeline
+from marketflow.sinks.landing import Landing
 from marketflow.sources.events import decode_events
 from marketflow.streaming.dedup import emit_unique_orders
 from marketflow.streaming.job import OrderStreamJob
@@ -77,6 +79,24 @@ def test_finished_marts_leave_nothing_cached(spark):
     assert set(cached()) <= before
 
 
+def test_a_batch_is_not_held_in_memory(spark, tmp_path, monkeypatch):
+    held = []
+    write = Landing.write_batch
+    before = set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def watched(self, table, rows, batch_id):
+        write(self, table, rows, batch_id)
+        held.extend(set(spark.sparkContext._jsc.getPersistentRDDs()) - before)
+
+    monkeypatch.setattr(Landing, "write_batch", watched)
+    p = OrderPipeline(spark, table_dir("sf0.001"))
+    landing = Landing(spark, str(tmp_path))
+    counts = process_batch(p.records, 0, p.enricher, landing, marts="none")
+    assert not held
+    assert landing.read("bronze").count() == counts.raw == p.records.count()
+    assert landing.read("batch_metrics").first()[:4] == (0, counts.raw, counts.enriched, counts.invalid)
+
+
 def test_failed_refresh_and_dropped_marts_leave_nothing_cached(spark):
     from marketflow import jobs
     enriched = jobs.enriched_orders(spark, table_dir("sf0.001"))
