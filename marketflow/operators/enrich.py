@@ -226,9 +226,10 @@ class Enricher:
             self.broadcast = dict(zip(["customers", "listings", "stock"], fits))
         return list(self.broadcast.values())
 
-    def enrich(self, valid: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    def enrich(self, valid: DataFrame, carry: list[str] | None = None, listings: bool = True) -> DataFrame:
         """The silver columns (after any ``carry`` columns) for valid events: all
-        26, or the event's own and the chosen ``attributes``.
+        26, or the event's own and the chosen ``attributes``. Without ``listings``
+        the listing profile is left to the caller to join.
 
         With large profiles the events are read twice: once to find hot keys,
         once for the joins (see ``left_lookups``).
@@ -236,9 +237,10 @@ class Enricher:
         carry = carry or []
         fits = dict(zip(["customers", "listings", "stock"], self._proven()))
         # The widest attributes come last, since each shuffle carries those added before it.
-        out = left_lookups(valid.select(*carry, *EVENT_COLUMNS), [
-            (self.stock, ["warehouse_inventory_id"]), (self.customers, ["customer_id"]),
-            (self.listings, ["seller_product_id"])], [fits["stock"], fits["customers"], fits["listings"]])
+        names = ["stock", "customers", "listings"] if listings else ["stock", "customers"]
+        keys = {"stock": "warehouse_inventory_id", "customers": "customer_id", "listings": "seller_product_id"}
+        out = left_lookups(valid.select(*carry, *EVENT_COLUMNS), [(getattr(self, n), [keys[n]]) for n in names],
+                           [fits[n] for n in names])
         out = left_lookup(out, self.warehouses, ["warehouse_id"], False)
         return out.select(*carry, *[c for c in SILVER_COLUMNS if c in out.columns])
 

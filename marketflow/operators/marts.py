@@ -19,7 +19,7 @@ on the merged parts, so batch and streaming results agree exactly.
 from __future__ import annotations
 
 import weakref
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -161,6 +161,23 @@ def merge_partials(parts: DataFrame, mart: Mart) -> DataFrame:
     return parts.groupBy(*mart.keys).agg(*aggs)
 
 
+def listing_partials(enriched: DataFrame, listings: DataFrame, mart: Mart) -> DataFrame:
+    """``partials`` of a mart that has ``seller_product_id`` among its keys.
+
+    Events are grouped by the listing's id alone, and its attributes are joined
+    to the groups, so that no task holds them once for each customer of a
+    listing. ``enriched`` has no listing attributes yet. A listing stored k
+    times counts each event k times, but each customer once.
+    """
+    by_id = partials(prepare(enriched), replace(mart, keys=("seller_product_id",)))
+    how = _parts()
+    merge = {"sum": F.sum, "min": F.min, "max": F.max}
+    labelled = by_id.join(listings, "seller_product_id", "left")
+    return labelled.groupBy(*mart.keys).agg(
+        *[merge[how[p][1]](p).cast(by_id.schema[p].dataType).alias(p) for p in part_names(mart)],
+        *[F.max(measure).alias(measure) for measure in distinct_members(mart)])
+
+
 def finish(parts: DataFrame, mart: Mart) -> DataFrame:
     """Published columns from parts, in declared order; sorted by revenue.
 

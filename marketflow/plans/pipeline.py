@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.enrich import Enricher
-from ..operators.marts import MARTS, build_mart, distinct_members
+from ..operators.marts import MARTS, build_mart, distinct_members, finish, listing_partials
 from ..operators.quality import data_quality_mart
 from ..operators.rules import classify, split_valid
 from ..sources.events import decode_events
@@ -67,5 +67,8 @@ class OrderPipeline:
         mart = MARTS[name]
         # Only the attributes that the mart groups by or counts are looked up.
         attributes = [*mart.keys, *distinct_members(mart).values()]
-        enriched = Enricher(self.dims, attributes=attributes).enrich(self.valid)
-        return build_mart(enriched, mart, approx_lg_k)
+        enricher = Enricher(self.dims, attributes=attributes)
+        if "seller_product_id" in mart.keys and approx_lg_k is None:
+            enriched = enricher.enrich(self.valid, listings=False)
+            return finish(listing_partials(enriched, enricher.listings, mart), mart)
+        return build_mart(enricher.enrich(self.valid), mart, approx_lg_k)

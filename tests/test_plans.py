@@ -1,9 +1,12 @@
 """Physical plans stay on the JVM and avoid all-pairs joins; approximate
 marts stay within 5% of the exact distinct counts."""
 
+import re
+
 import pytest
 
 from marketflow import jobs
+from marketflow.operators.marts import MARTS, listing_partials, partials, prepare
 
 from .conftest import table_dir
 
@@ -41,6 +44,27 @@ def test_dimension_scans_are_pruned(spark):
     assert customer_scans and all("pincode" not in l for l in customer_scans)
 
 
+def test_customers_of_a_listing_are_counted_without_its_attributes(spark):
+    plan = plan_text(jobs.listing_sales(spark, ROOT))
+    keys = [re.search(r"keys=\[(.*?)\]", line)[1] for line in plan.splitlines() if "Aggregate(keys=[" in line]
+    counted = [k for k in keys if "customer_id" in k]
+    assert counted and not any("product_name" in k for k in counted)
+
+
+def test_a_listing_stored_twice_counts_events_twice_and_customers_once(spark):
+    events = spark.createDataFrame([(1, 7, 2, 1.5, 3.0), (1, 8, 1, 1.5, 1.5), (2, 7, 1, None, 4.0), (3, 7, 1, 2.0, 2.0)],
+                                   "seller_product_id int, customer_id int, quantity int, selling_price double, amount double") \
+        .selectExpr("*", "timestamp'2025-01-01' AS timestamp", "'PLACED' AS status", "'PAID' AS payment_status")
+    labels = ["product_name", "sku", "brand_name", "category_name", "department"]
+    listings = spark.createDataFrame([(1, *"abcde"), (1, *"abcde"), (2, *"abcde"), (2, *"xbcde")],
+                                     "seller_product_id long, " + ", ".join(f"{c} string" for c in labels))
+    joined = events.join(listings, "seller_product_id", "left")
+    want = partials(prepare(joined), MARTS["product"])
+    got = listing_partials(events, listings, MARTS["product"])
+    assert got.dtypes == want.dtypes
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+
+
 @pytest.mark.parametrize("exact,approx", [(jobs.daily_sales, jobs.daily_sales_approx),
                                           (jobs.category_sales, jobs.category_sales_approx)])
 def test_approximate_distincts_within_five_percent(spark, exact, approx):
