@@ -99,20 +99,24 @@ def left_lookup(facts: DataFrame, dim: DataFrame, keys: list[str],
 # So many of the most frequent values of a join column are treated as hot.
 # Every value with over 1% of the rows is among them.
 HOT_KEYS = 100
+# So many values of a column are counted at a time while looking for these; a
+# count is then wrong by less than 0.1% of the rows.
+TRACKED_KEYS = 10_000
 # Hot keys are spread over this many salted join tasks.
 HOT_KEY_SALTS = 32
 
 
 def frequent_values(facts: DataFrame, keys: list[str], most: int = HOT_KEYS) -> dict[str, list[int]]:
-    """The most frequent non-null values of the integer columns ``keys``, all
-    counted in one pass. At most ``most`` values per column on average are
-    returned, however large ``facts`` is."""
-    pairs = F.explode(F.array(*[F.struct(F.lit(k).alias("name"), F.col(k).cast("long").alias("value"))
-                                for k in keys]))
-    top = (facts.select(pairs.alias("x")).select("x.*").where("value is not null")
-           .groupBy("name", "value").agg(F.count(F.lit(1)).alias("n"))
-           .orderBy(F.desc("n")).limit(most * len(keys)).collect())
-    return {k: [r.value for r in top if r.name == k] for k in keys}
+    """The most frequent non-null values of the integer columns ``keys``, at
+    most ``most`` of each, all found in one pass.
+
+    Each task counts in a sketch of bounded size, so no values are shuffled
+    and a large number of different ones takes no memory. Values with nearly
+    equal counts may replace one another.
+    """
+    top = facts.agg(*[F.call_function("approx_top_k", F.col(k).cast("long"), F.lit(most + 1), F.lit(TRACKED_KEYS)).alias(k)
+                      for k in keys]).first()
+    return {k: [x["item"] for x in top[k] or [] if x["item"] is not None][:most] for k in keys}
 
 
 def salted_left_lookup(facts: DataFrame, dim: DataFrame, keys: list[str], hot: list[int],

@@ -6,8 +6,8 @@
    output's own folder, or cached in memory if asked for);
 2. append bronze (all events) and dead letters (rejected events) for this
    batch id, skipping empty outputs;
-3. enrich the valid events once and append silver; the marts read the
-   written silver rows back;
+3. meanwhile enrich the valid events once and append silver; the marts read
+   the written silver rows back;
 4. rebuild the marts from this batch (or hand the batch to an all-time
    state keeper) and overwrite the published tables;
 5. write the batch's counter row last, marking the batch complete.
@@ -33,8 +33,6 @@ from ..sinks.landing import Landing, bronze_rows, dead_letter_rows, silver_rows
 from ..session import remove_own_path
 from ..sources.events import decode_events
 
-RECORD_CARRY = ["kafka_partition", "kafka_offset", "kafka_timestamp"]
-
 
 @dataclass
 class BatchCounts:
@@ -99,7 +97,7 @@ class Stage:
 def process_batch(records: DataFrame, batch_id: int, enricher: Enricher, landing: Landing,
                   **options) -> BatchCounts:
     """Land one batch of topic records; for ``options`` see ``process_events``."""
-    return process_events(decode_events(records, RECORD_CARRY), batch_id, enricher, landing, **options)
+    return process_events(decode_events(records, []), batch_id, enricher, landing, **options)
 
 
 def process_events(events: DataFrame, batch_id: int, enricher: Enricher, landing: Landing,
@@ -120,23 +118,30 @@ def process_events(events: DataFrame, batch_id: int, enricher: Enricher, landing
                              F.count_if(F.col("reason").isNull()).alias("valid")).first()
         raw, valid_n = int(row["raw"]), int(row["valid"])
         invalid_n = raw - valid_n
-        if raw:
-            landing.write_batch("bronze", bronze_rows(classified), batch_id)
         valid, invalid = split_valid(classified)
-        if invalid_n:
-            landing.write_batch("dead_letter", dead_letter_rows(invalid, received_at), batch_id)
         enriched_n = 0
-        if valid_n:
-            # Left joins keep every valid event, so silver is empty exactly
-            # when there are no valid events; its row count comes from the
-            # write itself, and the marts read the written rows back.
-            seen = Observation("silver")
-            landing.write_batch("silver", silver_rows(enricher.enrich(valid)).observe(
-                seen, F.count(F.lit(1)).alias("rows")), batch_id)
-            enriched_n = int(seen.get["rows"])
-            enriched = landing.read_batch("silver", batch_id)
-        else:
-            enriched = enricher.enrich(valid)
+        # The landing tables don't depend on each other, so cores that one
+        # write leaves idle serve the next.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            landed = []
+            if raw:
+                landed.append(pool.submit(landing.write_batch, "bronze", bronze_rows(classified), batch_id))
+            if invalid_n:
+                landed.append(pool.submit(landing.write_batch, "dead_letter",
+                                          dead_letter_rows(invalid, received_at), batch_id))
+            if valid_n:
+                # Left joins keep every valid event, so silver is empty exactly
+                # when there are no valid events; its row count comes from the
+                # write itself, and the marts read the written rows back.
+                seen = Observation("silver")
+                landing.write_batch("silver", silver_rows(enricher.enrich(valid)).observe(
+                    seen, F.count(F.lit(1)).alias("rows")), batch_id)
+                enriched_n = int(seen.get["rows"])
+                enriched = landing.read_batch("silver", batch_id)
+            else:
+                enriched = enricher.enrich(valid)
+            for done in landed:
+                done.result()
         if marts == "batch":
             publish_marts(landing, enriched, classified)
         elif marts == "state":

@@ -3,6 +3,7 @@ records here are made up for the tests."""
 
 import gc
 import json
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -97,6 +98,23 @@ def test_a_batch_is_not_held_in_memory(spark, tmp_path, monkeypatch):
     assert landing.read("batch_metrics").first()[:4] == (0, counts.raw, counts.enriched, counts.invalid)
 
 
+def test_landing_tables_are_written_side_by_side(spark, tmp_path, monkeypatch):
+    write, silver_begun = Landing.write_batch, threading.Event()
+
+    def watched(self, table, rows, batch_id):
+        if table == "silver":
+            silver_begun.set()
+        assert table != "bronze" or silver_begun.wait(60)
+        write(self, table, rows, batch_id)
+
+    monkeypatch.setattr(Landing, "write_batch", watched)
+    p = OrderPipeline(spark, table_dir("sf0.001"))
+    landing = Landing(spark, str(tmp_path))
+    counts = process_batch(p.records, 0, p.enricher, landing, marts="none")
+    assert [landing.read(t).count() for t in ("bronze", "silver", "dead_letter")] == \
+        [counts.raw, counts.enriched, counts.invalid]
+
+
 def test_failed_refresh_and_dropped_marts_leave_nothing_cached(spark):
     from marketflow import jobs
     enriched = jobs.enriched_orders(spark, table_dir("sf0.001"))

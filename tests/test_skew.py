@@ -28,6 +28,23 @@ def test_salted_join_equals_plain_join(spark):
     assert "_salt" in plan
 
 
+def test_hot_keys_are_found_without_shuffling_values(spark, monkeypatch):
+    # Made-up facts: 5 holds a tenth of the rows, all others differ; half of ``b`` is null.
+    facts = spark.range(200_000).select(F.when(F.col("id") % 10 == 0, 5).otherwise(F.col("id") + 10).alias("a"),
+                                        F.when(F.col("id") % 2 == 0, F.col("id") % 4).cast("int").alias("b"))
+    plans, collect = [], type(facts).collect
+
+    def watched(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return collect(df)
+
+    monkeypatch.setattr(type(facts), "collect", watched)
+    found = frequent_values(facts, ["a", "b"], 3)
+    assert found["a"][0] == 5 and len(found["a"]) <= 3 and sorted(found["b"]) == [0, 2]
+    assert plans and not any("hashpartitioning" in plan for plan in plans)
+    assert frequent_values(facts.where("a < 0"), ["a"]) == {"a": []}
+
+
 def test_enrichment_without_broadcast_matches(spark):
     root = table_dir("odd")
     p = OrderPipeline(spark, root)
